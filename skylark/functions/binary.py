@@ -149,10 +149,8 @@ def pack_field(value: Column, letter: str, endian: str = "little") -> Column:
     width = LETTER_WIDTHS[letter]
     text = _int_text(value)
     dec = text.cast("decimal(38,0)")
-    if width <= 2:
-        in_range = dec.between(-(2 ** 31), 2 ** 31 - 1)
-    else:
-        in_range = dec.between(-(2 ** 63), 2 ** 64 - 1)
+    lo, hi = (-(2 ** 31), 2 ** 31 - 1) if width <= 2 else (-(2 ** 63), 2 ** 64 - 1)
+    in_range = dec.between(F.lit(str(lo)).cast("decimal(38,0)"), F.lit(str(hi)).cast("decimal(38,0)"))
     # conv(…, 10, 16) reads negatives as 64-bit two's complement.
     hex16 = F.lpad(F.conv(text, 10, 16), 16, "0")
     low = F.substring(hex16, 17 - 2 * width, 2 * width)
