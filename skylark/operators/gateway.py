@@ -61,7 +61,7 @@ def inbound_frames(packets: DataFrame, config_docs: DataFrame) -> DataFrame:
     header's spacecraft is not listed under its mission in the configuration
     in effect at ``received_at``; all other columns are null for a reject.
     """
-    df = decode_header(packets)
+    df = decode_header(packets.select("seq", "received_at", "data_protocol", "value"))
     df = C.with_config_version(df, config_docs)
     members = maybe_broadcast(C.mission_dim(config_docs).select(
         F.col("version").alias("config_version"), "mission", "spacecraft", F.lit(True).alias("_member")))
