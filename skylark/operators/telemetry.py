@@ -75,21 +75,31 @@ def with_configuration(frames: DataFrame, config_docs: DataFrame, formulas: Data
 
 # ------------------------------------------------------------ per parameter
 
-def calibrate_param(x: Column, formula: Column) -> Column:
-    """The parameter struct with ``raw``, ``value_number``, ``value_label`` and
-    ``failed`` added.
-
-    Bytes come from the bit text, eight characters each; ``x`` is their
-    unsigned big-endian value. Formula kinds: ``unsigned`` (x), ``signed``
-    (two's complement over all bytes), ``polynomial`` (c0 + c1 x + c2 x², a
-    missing coefficient is 0) and ``enumeration`` (the label of x, or x itself
-    when unlabelled). A missing formula, unreadable bits or an unknown kind fail.
+def _bytes_stage(x: Column) -> Column:
+    """Stage 1: the bit text cut into byte chunks."""
+    return x.withField("_chunks", B.bit_text_chunks(x["value_origin"]))
+
+
+def _value_stage(x: Column, formula: Column) -> Column:
+    """Stage 2: bytes, their unsigned big-endian value and the formula."""
+    chunks = x["_chunks"]
+    hex_bytes = F.transform(chunks, lambda c: F.lpad(F.conv(c, 2, 16), 2, "0"))
+    return (x.withField("raw", F.unhex(F.array_join(hex_bytes, "")))
+            .withField("_x", B.unsigned_big_endian(chunks))
+            .withField("_bits", F.size(chunks) * 8)
+            .withField("_formula", formula))
+
+
+def _calibrated_stage(x: Column) -> Column:
+    """Stage 3: the calibrated value and whether calibration failed.
+
+    Formula kinds: ``unsigned`` (x), ``signed`` (two's complement over all
+    bytes), ``polynomial`` (c0 + c1 x + c2 x², a missing coefficient is 0) and
+    ``enumeration`` (the label of x, or x itself when unlabelled). A missing
+    formula, unreadable bits or an unknown kind fail.
     """
-    chunks = B.bit_text_chunks(x["value_origin"])
-    raw = B.bit_text_to_bytes(x["value_origin"])
-    value = B.unsigned_big_endian(chunks)
-    bits = F.size(chunks) * 8
-    half = F.pow(F.lit(2.0), bits - 1)
+    value, formula = x["_x"], x["_formula"]
+    half = F.pow(F.lit(2.0), x["_bits"] - 1)
     signed = F.when(value >= half, value - 2 * half).otherwise(value)
     coef = formula["coefficients"]
 
@@ -104,11 +114,11 @@ def calibrate_param(x: Column, formula: Column) -> Column:
               .when(kind == "signed", signed)
               .when(kind == "polynomial", poly)
               .when((kind == "enumeration") & label.isNull(), value))
-    value_label = F.when(kind == "enumeration", label)
     known_kind = kind.isin("unsigned", "signed", "polynomial", "enumeration")
-    failed = formula.isNull() | raw.isNull() | ~F.coalesce(known_kind, F.lit(False))
-    return x.withField("raw", raw).withField("value_number", number) \
-        .withField("value_label", value_label).withField("failed", failed)
+    failed = formula.isNull() | x["raw"].isNull() | ~F.coalesce(known_kind, F.lit(False))
+    return (x.withField("value_number", number)
+            .withField("value_label", F.when(kind == "enumeration", label))
+            .withField("failed", failed))
 
 
 def limit_health(value: Column, lower: Column, upper: Column, health: Column) -> Column:
@@ -124,17 +134,42 @@ def limit_health(value: Column, lower: Column, upper: Column, health: Column) ->
     return F.when(both, checked).otherwise(health)
 
 
-def check_param(x: Column, limits: Column) -> Column:
+def _limits_stage(x: Column, limits: Column) -> Column:
+    """Stage 4: the limits of the parameter's code."""
     lim = F.try_element_at(limits, x["code"])
-    lower, upper = lim["lower_limit"], lim["upper_limit"]
+    return x.withField("lower_limit", lim["lower_limit"]).withField("upper_limit", lim["upper_limit"])
+
+
+def _health_stage(x: Column) -> Column:
+    """Stage 5: health, its class for reporting, and the value as text."""
+    lower, upper = x["lower_limit"], x["upper_limit"]
     health = limit_health(x["value_number"], lower, upper, x["health"])
     limit_class = (F.when(lower.isNotNull() & upper.isNotNull(), health)
                    .when(lower.isNotNull() | upper.isNotNull(), F.lit("unchecked_one_limit"))
                    .otherwise(F.lit("unchecked_no_limits")))
-    value_text = F.coalesce(x["value_label"], x["value_number"].cast("string"))
-    return (x.withField("lower_limit", lower).withField("upper_limit", upper)
-            .withField("value", value_text).withField("health", health)
-            .withField("health_class", limit_class))
+    return (x.withField("value", F.coalesce(x["value_label"], x["value_number"].cast("string")))
+            .withField("health", health).withField("health_class", limit_class))
+
+
+def _per_param(df: DataFrame, fn) -> DataFrame:
+    return df.withColumn("packages", F.transform("packages", lambda p: p.withField(
+        "params", F.transform(p["params"], fn))))
+
+
+def calibrate_and_check(frames: DataFrame) -> DataFrame:
+    """Calibrate every parameter and check it against its limits.
+
+    Each stage is its own ``transform`` over the arrays the previous stage
+    produced, so every intermediate value is computed once per parameter:
+    expressions inside a lambda are not shared, and one large lambda would
+    recompute the bit parsing for every field that reads it.
+    """
+    df = _per_param(frames, _bytes_stage)
+    df = _per_param(df, lambda x: _value_stage(x, F.try_element_at(F.col("formulas"), x["id"])))
+    df = _per_param(df, _calibrated_stage)
+    df = _per_param(df, lambda x: _limits_stage(x, F.col("limits")))
+    df = _per_param(df, _health_stage)
+    return _per_param(df, lambda x: x.dropFields("_chunks", "_x", "_bits", "_formula"))
 
 
 def last_per_code(params: Column) -> Column:
@@ -167,10 +202,7 @@ def process_frames(frames: DataFrame) -> DataFrame:
     ``processed``), ``out_topic``, ``n_params`` and, for every package, the
     checked ``params`` and a ``params_map`` keeping each code's last entry.
     """
-    calibrated = F.transform("packages", lambda p: p.withField(
-        "params", F.transform(p["params"], lambda x: check_param(
-            calibrate_param(x, F.try_element_at(F.col("formulas"), x["id"])), F.col("limits")))))
-    df = frames.withColumn("packages", calibrated)
+    df = calibrate_and_check(frames)
     df = df.withColumn("failed", F.coalesce(F.exists("packages", lambda p: F.exists(
         p["params"], lambda x: x["failed"])), F.lit(False)))
     df = df.withColumn("packages", F.transform("packages", lambda p: p.withField(
@@ -187,10 +219,16 @@ def process_frames(frames: DataFrame) -> DataFrame:
             .withColumn("n_params", F.coalesce(n_params, F.lit(0).cast("bigint"))))
 
 
-def flatten(frames: DataFrame, *frame_cols: str) -> DataFrame:
+def flatten(frames: DataFrame, *frame_cols: str, where: Column | None = None) -> DataFrame:
     """One row per parameter: ``pkg`` and ``pos`` from 0, in frame order.
-    Empty packages and frames without packages give no rows."""
-    return (frames.select("seq", *frame_cols, F.posexplode("packages").alias("pkg", "package"))
+    Empty packages and frames without packages give no rows.
+
+    ``where`` keeps only the frames it holds for. It is applied inside the
+    explode rather than as a filter, so the optimizer cannot push it below
+    (and re-evaluate) the per-parameter expressions that produced the frame.
+    """
+    packages = F.col("packages") if where is None else F.when(where, F.col("packages"))
+    return (frames.select("seq", *frame_cols, F.posexplode(packages).alias("pkg", "package"))
             .select("seq", *frame_cols, "pkg", F.posexplode("package.params").alias("pos", "param"))
             .select("seq", *frame_cols, F.col("pkg").cast("int").alias("pkg"),
                     F.col("pos").cast("int").alias("pos"), "param.*"))

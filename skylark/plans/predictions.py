@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skylark.operators import predictions as P
 from skylark.operators import tracking as TR
+from skylark.session import materialize
 from skylark.sources import config as C
 from skylark.sources.tables import one_per_seq, read_table
 
@@ -53,9 +54,14 @@ def parsed_replies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def series_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every valid, resolvable reply as a version of its key's series."""
+    """Every valid, resolvable reply as a version of its key's series.
+
+    One row per reply document, so the result is far smaller than the frame
+    tables; it is checkpointed because the residual jobs read it from several
+    branches and XML parsing should run once.
+    """
     config = _config(spark, base_dir)
-    return P.series_versions(P.resolve_ids(parsed_replies(spark, base_dir), config))
+    return materialize(P.series_versions(P.resolve_ids(parsed_replies(spark, base_dir), config)))
 
 
 def prediction_points(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -63,9 +63,10 @@ def attach_limits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _processed_params(spark: SparkSession, base_dir: str) -> DataFrame:
-    frames = processed_frames(spark, base_dir).filter(F.col("outcome") == "processed")
+    frames = processed_frames(spark, base_dir)
     return TM.flatten(frames.withColumn("spacecraft", F.col("head.spacecraft"))
-                      .withColumn("time", F.col("head.time")), "spacecraft", "time")
+                      .withColumn("time", F.col("head.time")), "spacecraft", "time",
+                      where=F.col("outcome") == "processed")
 
 
 def calibrate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,8 +75,8 @@ def calibrate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def calibration_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Side output of calibration: rejected frames with each failing parameter."""
-    frames = processed_frames(spark, base_dir).filter(F.col("outcome") == "rejected")
-    return (TM.flatten(frames).filter("failed")
+    frames = processed_frames(spark, base_dir)
+    return (TM.flatten(frames, where=F.col("outcome") == "rejected").filter("failed")
             .select("seq", "pkg", "pos", "id", "code", "value_origin"))
 
 
@@ -90,8 +91,9 @@ def telemetry_health_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rebuild_frames(spark: SparkSession, base_dir: str) -> DataFrame:
-    frames = processed_frames(spark, base_dir).filter(F.col("outcome") == "processed")
-    return (frames.select("seq", F.posexplode("packages").alias("pkg", "p"))
+    frames = processed_frames(spark, base_dir)
+    packages = F.when(F.col("outcome") == "processed", F.col("packages"))
+    return (frames.select("seq", F.posexplode(packages).alias("pkg", "p"))
             .select("seq", F.col("pkg").cast("int").alias("pkg"),
                     F.coalesce(F.size("p.params"), F.lit(0)).cast("int").alias("n_params"),
                     F.transform("p.params", lambda x: x["code"]).alias("codes"),

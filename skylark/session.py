@@ -58,3 +58,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/skylark/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Cut the lineage of a small, reused intermediate result: a reliable
+    checkpoint into the shared folder, so later branches read it instead of
+    re-running (for example) document parsing, and a lost executor does not
+    force a recomputation from the source tables."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
