@@ -39,27 +39,49 @@ def interval_join(probe: DataFrame, intervals: DataFrame, keys: list[str], probe
                   how: str = "left", broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join each probe row to the interval ``[start, end)`` of its key holding ``probe_ts``.
 
-    ``end`` may be null for an interval that is still open; it is closed at
-    the latest probe time for the bucketing only. Interval columns other than
-    the keys keep their names, so rename them beforehand if they collide.
-    The probe side is never broadcast.
+    Intervals of one key must not overlap. A null ``start`` or ``end`` leaves
+    that side open. Bounded intervals are repeated once per time bucket they
+    overlap and matched on (keys, bucket); open intervals (at most one at
+    each end of a key's history) are matched on the keys alone. Each probe
+    row meets only a handful of candidates either way, the probe is read
+    once and never broadcast, and the interval sides are broadcast only when
+    a row count proves them small. Interval columns other than the keys keep
+    their names, so rename them beforehand if they collide.
     """
     step = bucket_seconds * 1_000_000
-    bounds = probe.agg(F.max(micros(F.col(probe_ts))).alias("hi"),
-                       F.min(micros(F.col(probe_ts))).alias("lo"))
-    # Open ends close at the last probe time; starts before the first probe
-    # time are clamped to it so old intervals repeat over few buckets.
-    iv = (intervals.crossJoin(F.broadcast(bounds))
-          .withColumn("_s", F.greatest(micros(F.col(start)), F.col("lo")))
-          .withColumn("_e", F.coalesce(micros(F.col(end)) - 1, F.col("hi")))
-          .filter(F.col("_s") <= F.col("_e"))
-          .withColumn("_bucket", F.explode(F.sequence(F.floor(F.col("_s") / step),
-                                                      F.floor(F.col("_e") / step))))
-          .drop("_s", "_e", "lo", "hi"))
-    iv = maybe_broadcast(iv, broadcast_limit)
-    p = probe.withColumn("_bucket", F.floor(micros(F.col(probe_ts)) / step))
-    cond = [p["_bucket"] == iv["_bucket"]] + [p[k] == iv[k] for k in keys]
-    cond.append(p[probe_ts] >= iv[start])
-    cond.append(iv[end].isNull() | (p[probe_ts] < iv[end]))
-    joined = p.join(iv, on=cond, how=how)
-    return joined.drop(iv["_bucket"]).drop(p["_bucket"]).drop(*[iv[k] for k in keys])
+    values = [c for c in intervals.columns if c not in keys]
+    bounded = intervals.filter(F.col(start).isNotNull() & F.col(end).isNotNull())
+    bounded = (bounded.filter(F.col(start) < F.col(end))
+               .withColumn("_bucket", F.explode(F.sequence(
+                   F.floor(micros(F.col(start)) / step),
+                   F.floor((micros(F.col(end)) - 1) / step)))))
+    open_ = intervals.filter(F.col(start).isNull() | F.col(end).isNull())
+
+    ts = F.col(probe_ts)
+    p = probe.withColumn("_bucket", F.floor(micros(ts) / step))
+    b = maybe_broadcast(bounded.select(*[F.col(k).alias(f"_bk_{k}") for k in keys], "_bucket",
+                                       *[F.col(v).alias(f"_b_{v}") for v in values],
+                                       F.lit(True).alias("_b_hit")), broadcast_limit)
+    o = maybe_broadcast(open_.select(*[F.col(k).alias(f"_ok_{k}") for k in keys],
+                                     *[F.col(v).alias(f"_o_{v}") for v in values],
+                                     F.lit(True).alias("_o_hit")), broadcast_limit)
+    cond_b = [p["_bucket"] == b["_bucket"]] + [p[k] == b[f"_bk_{k}"] for k in keys]
+    cond_b.append((b[f"_b_{start}"].isNull() | (ts >= b[f"_b_{start}"])) & (ts < b[f"_b_{end}"]))
+    joined = p.join(b, on=cond_b, how="left").drop(b["_bucket"])
+    cond_o = [joined[k] == o[f"_ok_{k}"] for k in keys]
+    cond_o.append((o[f"_o_{start}"].isNull() | (ts >= o[f"_o_{start}"]))
+                  & (o[f"_o_{end}"].isNull() | (ts < o[f"_o_{end}"])))
+    cond = cond_o[0]
+    for c in cond_o[1:]:
+        cond = cond & c
+    joined = joined.join(o, on=cond, how="left")
+    matched_b = F.coalesce(F.col("_b_hit"), F.lit(False))
+    out = joined.select(
+        *[F.col(c) for c in probe.columns],
+        *[F.when(matched_b, F.col(f"_b_{v}")).otherwise(F.col(f"_o_{v}")).alias(v) for v in values],
+        (matched_b | F.coalesce(F.col("_o_hit"), F.lit(False))).alias("_hit"))
+    if how == "inner":
+        out = out.filter("_hit")
+    elif how != "left":
+        raise ValueError(f"how must be 'left' or 'inner', got {how!r}")
+    return out.drop("_hit")

@@ -55,9 +55,6 @@ ID_LIST = T.StructType([T.StructField("data", T.ArrayType(T.StructType([
     T.StructField("id", T.StringType()),
 ])))])
 
-EARLIEST = "0001-01-01 00:00:00"
-
-
 def hex_to_long(text: Column) -> Column:
     """Hexadecimal text (either case, surrounding blanks ignored) as a number;
     null when it is not hexadecimal or does not fit 63 bits."""
@@ -80,12 +77,12 @@ def config_versions(config_docs: DataFrame) -> DataFrame:
     is fetched; records received before the first snapshot use the smallest
     version."""
     firsts = config_docs.groupBy("version").agg(F.min("fetched_at").alias("valid_from"))
+    # One row per snapshot, so ordering them globally is cheap. The first
+    # snapshot is open towards the past, the last one towards the future.
     w = Window.orderBy("version")
     return (firsts
             .withColumn("valid_to", F.lead("valid_from").over(w))
-            .withColumn("valid_from", F.when(F.row_number().over(w) == 1,
-                                             F.to_timestamp(F.lit(EARLIEST)))
-                        .otherwise(F.col("valid_from"))))
+            .withColumn("valid_from", F.when(F.row_number().over(w) > 1, F.col("valid_from"))))
 
 
 def with_config_version(df: DataFrame, config_docs: DataFrame, ts_col: str = "received_at",
