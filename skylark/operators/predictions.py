@@ -222,7 +222,8 @@ def predict_at(samples: DataFrame, versions: DataFrame, ts_col: str = "sample_ti
     equi-join on (version, time bucket) plus a range predicate.
     """
     step = SEGMENT_BUCKET_SECONDS * 1_000_000
-    seg = segments(versions)
+    # Segments grow with the number of replies: broadcast only when counted small.
+    seg = maybe_broadcast(segments(versions))
     s = samples.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts_col)) / step))
     t = F.col(ts_col)
     cond = ((s["series_version"] == seg["series_version"]) & (s["_bucket"] == seg["_bucket"])
