@@ -66,4 +66,10 @@ def materialize(df):
     re-running (for example) document parsing, and a lost executor does not
     force a recomputation from the source tables."""
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without a persisted copy the checkpoint job would compute the lineage a
+    # second time after the counting job.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -154,14 +154,19 @@ def run_tracking(spark: SparkSession, source_dir: str, out_dir: str,
     run_prediction_table(spark, source_dir, out_dir, max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        lo, hi = batch.agg(F.min("received_at"), F.max("received_at")).first()
         versions = read_prediction_versions(spark, out_dir)
-        records = _persisted(tracking_records(batch.persist(), versions))
+        if lo is not None:
+            versions = P.versions_for_window(versions, lo, hi)
+        records = _persisted(tracking_records(batch, versions))
         S.write_batch(records, f"{out_dir}/records", batch_id, ["out_topic"])
         errors = records.filter(F.col("reject_reason").isNotNull()).select(
             "seq", F.col("head.spacecraft").alias("spacecraft"), F.col("head.source").alias("source"),
             F.col("head.type").alias("bid"), F.lit(1).cast("bigint").alias("error_count"))
         S.write_batch(error_json(errors), f"{out_dir}/error_topic", batch_id)
         records.unpersist()
+        batch.unpersist()
 
     stream = distinct_stream(spark, source_dir, "tracking_frames", max_files_per_trigger)
     run_available(stream, handle, out_dir, "tracking")

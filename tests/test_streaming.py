@@ -77,3 +77,35 @@ def test_config_switch_applies_to_later_batches_only(spark, small_dir, scratch):
     assert rows_of(paired.filter(F.col("seq").isin(list(first_seqs))), "seq", "config_version", "configured") == before
     assert {r.config_version for r in paired.filter(~F.col("seq").isin(list(first_seqs))).collect()} == {2}
     assert spark.read.parquet(f"{out}/config_log").select("batch_id").distinct().count() == 2
+
+
+def test_tracking_job_matches_batch_residuals(spark, small_dir):
+    from skylark.streaming.jobs import read_tracking_records
+    from skylark.session import run_dir
+    out = run_dir(spark, "tracking_test")
+    J.run_tracking(spark, small_dir, out)
+    rec = read_tracking_records(spark, out).filter("variant = 'range'").select(
+        "seq", F.round("range_residual_km", 9).alias("r"))
+    batch = PP.range_residuals(spark, small_dir).select("seq", F.round("residual_km", 9).alias("r"))
+    assert rows_of(rec, "seq", "r") == rows_of(batch, "seq", "r")
+
+
+def test_tracking_job_over_two_slices_with_restart(spark, small_dir, scratch):
+    import os
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    os.makedirs(src)
+    for t in ("prediction_replies", "config_docs"):
+        pq.write_table(pq.read_table(f"{small_dir}/{t}.parquet"), f"{src}/{t}.parquet")
+    frames = pq.read_table(f"{small_dir}/tracking_frames.parquet")
+    order = frames.column("received_at").to_pandas().sort_values().index.tolist()
+    half = len(order) // 2
+    pq.write_table(frames.take(order[:half]), f"{src}/tracking_frames-0001.parquet")
+    J.run_tracking(spark, src, out)
+    pq.write_table(frames.take(order[half:]), f"{src}/tracking_frames-0002.parquet")
+    J.run_tracking(spark, src, out)
+    rec = J.read_tracking_records(spark, out)
+    assert rec.select("batch_id").distinct().count() == 2
+    assert rec.count() == rec.select("seq").distinct().count() == frames.to_pandas().seq.nunique()
+    got = rec.filter("variant = 'range'").select("seq", F.round("range_residual_km", 9).alias("r"))
+    want = PP.range_residuals(spark, small_dir).select("seq", F.round("residual_km", 9).alias("r"))
+    assert rows_of(got, "seq", "r") == rows_of(want, "seq", "r")
