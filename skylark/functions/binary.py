@@ -206,3 +206,25 @@ def unsigned_big_endian(chunks: Column) -> Column:
     """Unsigned big-endian value of byte chunks as ``double`` (exact to 2^53)."""
     return F.aggregate(chunks, F.lit(0.0),
                        lambda acc, c: acc * F.lit(256.0) + F.conv(c, 2, 10).cast("double"))
+
+
+def decode_records(df, column: str, layout: str, names: list[str] | None = None,
+                   endian: str = "little", reject_col: str = "reject_reason"):
+    """``df`` with one typed column per field of ``layout`` read from the binary
+    ``column``, and ``reject_col`` set to ``'truncated'`` for records that end
+    inside a field (their fields are null). A record ending between fields
+    keeps the fields it holds; the rest are null."""
+    hex_name = f"_{column}_hex"
+    fields = unpack(F.col(column), layout, names, endian, hex_col=F.col(hex_name))
+    check = unpack_check(F.col(column), layout)
+    truncated = check == "truncated"
+    out = df.withColumn(hex_name, F.hex(column)).select(
+        "*", *[F.when(~F.coalesce(truncated, F.lit(False)), c).alias(n) for n, c in fields.items()],
+        F.when(truncated, F.lit("truncated")).alias(reject_col))
+    return out.drop(hex_name)
+
+
+def encode_records(df, columns: list[str], layout: str, endian: str = "little", out: str = "record"):
+    """``df`` with ``out`` holding ``columns`` packed in ``layout`` (null when a
+    value cannot be packed)."""
+    return df.withColumn(out, pack([F.col(c) for c in columns], layout, endian))

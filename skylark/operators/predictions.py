@@ -196,52 +196,71 @@ def attach_series(frames: DataFrame, versions: DataFrame, ts_col: str = "receive
                          "valid_from", "valid_to").drop("valid_from", "valid_to")
 
 
-def segments(versions: DataFrame) -> DataFrame:
+def segments(versions: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS,
+             method: str = "linear") -> DataFrame:
     """One row per point of every series version with its successor, the range
     of times it can predict, and the time buckets that range touches.
 
-    A point predicts its own epoch exactly, and the open interval up to its
-    successor when the two are at most ``MAX_GAP_SECONDS`` apart. Each range
-    spans at most two buckets, so a sample meets only a handful of rows.
+    A point always predicts its own epoch. With ``linear`` it also predicts the
+    open interval up to its successor when the two are at most ``max_gap``
+    apart; with ``previous`` it predicts, with its own values, the times
+    before its successor that are at most ``max_gap`` after it. Each range
+    spans at most a few buckets, so a sample meets only a handful of rows.
     """
+    if method not in ("linear", "previous"):
+        raise ValueError(f"method must be 'linear' or 'previous', got {method!r}")
     step = SEGMENT_BUCKET_SECONDS * 1_000_000
-    gap = MAX_GAP_SECONDS * 1_000_000
+    gap = max_gap_seconds * 1_000_000
     seg = (versions.select("version", F.col("points"),
                            F.posexplode("points").alias("i", "p"))
            .select("version", "p",
                    F.try_element_at(F.col("points"), F.col("i") + 2).alias("q")))
     t0 = F.unix_micros(F.col("p.epoch"))
     t1 = F.unix_micros(F.col("q.epoch"))
+    if method == "linear":
+        reach = F.coalesce((t1 - t0) <= gap, F.lit(False))
+        last = F.when(reach, t1 - 1).otherwise(t0)
+    else:
+        reach = F.lit(True)
+        last = F.least(F.coalesce(t1 - 1, t0 + gap), t0 + gap)
     seg = seg.select(
         F.col("version").alias("series_version"), F.col("p.epoch").alias("t0"),
         F.col("q.epoch").alias("t1"), F.col("p").alias("p"), F.col("q").alias("q"),
-        F.coalesce((t1 - t0) <= gap, F.lit(False)).alias("interpolate"),
-        t0.alias("_s"), F.when(F.coalesce((t1 - t0) <= gap, F.lit(False)), t1).otherwise(t0).alias("_e"))
+        reach.alias("interpolate"), F.timestamp_micros(last).alias("t_last"),
+        t0.alias("_s"), last.alias("_e"))
     return (seg.withColumn("_bucket", F.explode(F.sequence(F.floor(F.col("_s") / step),
                                                            F.floor(F.col("_e") / step))))
             .drop("_s", "_e"))
 
 
-def predict_at(samples: DataFrame, versions: DataFrame, ts_col: str = "sample_time") -> DataFrame:
+def predict_at(samples: DataFrame, versions: DataFrame, ts_col: str = "sample_time",
+               method: str = "linear", max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """Adds predicted ``pred_range``, ``pred_range_rate``, ``pred_azimuth``,
     ``pred_elevation`` at ``ts_col`` from the sample's ``series_version``.
 
-    An exact epoch matches; otherwise values are interpolated linearly between
-    neighbouring points at most ``MAX_GAP_SECONDS`` apart, azimuth along the
-    shorter arc. No extrapolation; no match gives nulls. Implemented as an
-    equi-join on (version, time bucket) plus a range predicate.
+    An exact epoch always matches. ``linear`` interpolates between neighbouring
+    points at most ``max_gap_seconds`` apart, azimuth along the shorter arc;
+    ``previous`` takes the last point at most ``max_gap_seconds`` old. No
+    extrapolation; no match gives nulls. Implemented as an equi-join on
+    (version, time bucket) plus a range predicate.
     """
     step = SEGMENT_BUCKET_SECONDS * 1_000_000
     # Segments grow with the number of replies: broadcast only when counted small.
-    seg = maybe_broadcast(segments(versions))
+    seg = maybe_broadcast(segments(versions, max_gap_seconds, method))
     s = samples.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts_col)) / step))
     t = F.col(ts_col)
     cond = ((s["series_version"] == seg["series_version"]) & (s["_bucket"] == seg["_bucket"])
-            & ((t == seg["t0"]) | (seg["interpolate"] & (t > seg["t0"]) & (t < seg["t1"]))))
+            & ((t == seg["t0"]) | (seg["interpolate"] & (t > seg["t0"]) & (t <= seg["t_last"]))))
     joined = s.join(seg, cond, "left")
+    exact = t == F.col("t0")
+    if method == "previous":
+        return (joined.select(s["*"], F.col("p.range").alias("pred_range"),
+                              F.col("p.range_rate").alias("pred_range_rate"),
+                              F.col("p.azimuth").alias("pred_azimuth"),
+                              F.col("p.elevation").alias("pred_elevation"))
+                .drop("_bucket"))
     frac = ((F.unix_micros(t) - F.unix_micros(F.col("t0")))
             / (F.unix_micros(F.col("t1")) - F.unix_micros(F.col("t0"))))
-    exact = t == F.col("t0")
 
     def lin(field: str) -> Column:
         p, q = F.col("p")[field], F.col("q")[field]

@@ -286,3 +286,26 @@ def override_header(frames: DataFrame) -> DataFrame:
     last = F.try_element_at(proposals, F.lit(-1))
     return (frames.withColumn("proposed_head", last)
             .withColumn("head", F.coalesce(F.col("proposed_head"), F.col("head"))))
+
+
+def regroup_frames(params: DataFrame, package_counts: DataFrame) -> DataFrame:
+    """Rebuild frames from flattened parameters (the inverse of :func:`flatten`).
+
+    ``params`` has ``seq, pkg, pos`` and the parameter fields; ``package_counts``
+    has ``seq, n_packages`` so that empty packages come back too. Packages and
+    parameters return to their positions, and each package gets a map by code
+    keeping the last entry of a repeated code. Each group is one frame's
+    content, gathered with map-side partial aggregation.
+    """
+    fields = [c for c in params.columns if c not in ("seq", "pkg", "pos")]
+    per_package = (params.groupBy("seq", "pkg")
+                   .agg(F.array_sort(F.collect_list(F.struct("pos", F.struct(*fields).alias("p")))).alias("_e"))
+                   .select("seq", "pkg", F.transform("_e", lambda e: e["p"]).alias("params")))
+    slots = package_counts.select("seq", F.explode(F.sequence(F.lit(0), F.col("n_packages") - 1)).alias("pkg")) \
+        .filter(F.col("pkg") >= 0)
+    full = (slots.join(per_package, ["seq", "pkg"], "left")
+            .withColumn("params", F.coalesce("params", F.array().cast(per_package.schema["params"].dataType))))
+    by_pkg = (full.groupBy("seq")
+              .agg(F.array_sort(F.collect_list(F.struct("pkg", "params"))).alias("_k")))
+    return by_pkg.select("seq", F.transform("_k", lambda e: F.struct(
+        e["params"].alias("params"), last_per_code(e["params"]).alias("params_map"))).alias("packages"))

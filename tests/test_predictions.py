@@ -89,3 +89,24 @@ def test_interval_join_matches_brute_force(spark):
         cands = [(s, v) for kk, v, s in ivs if kk == k and s <= ts]
         want[seq] = max(cands)[1] if cands else None
     assert got == want
+
+
+def test_previous_method_and_gap(spark):
+    v = _versions(spark, [(1, 2, 10, T0, [pt(0, 100.0, 10.0), pt(10, 200.0, 20.0), pt(60, 300.0, 30.0)])])
+    samples = spark.createDataFrame(
+        [(1, T0 + dt.timedelta(seconds=5)), (2, T0 + dt.timedelta(seconds=45)),
+         (3, T0 + dt.timedelta(seconds=61)), (4, T0 + dt.timedelta(seconds=95))],
+        "seq bigint, sample_time timestamp").withColumn("series_version", F.lit(10).cast("bigint"))
+    got = {r.seq: r.pred_range for r in P.predict_at(samples, v, method="previous", max_gap_seconds=30).collect()}
+    assert got == {1: 100.0, 2: None, 3: 300.0, 4: None}
+    wide = {r.seq: r.pred_range for r in P.predict_at(samples, v, max_gap_seconds=60).collect()}
+    assert wide[2] == 200.0 + 100.0 * 35 / 50 and wide[3] is None
+
+
+def test_decode_records_marks_truncated(spark):
+    from skylark.functions import binary as B
+    df = spark.createDataFrame([(bytearray(bytes.fromhex("0100")),), (bytearray(bytes.fromhex("010002")),)], "b binary")
+    rows = B.decode_records(df, "b", "HH", ["x", "y"]).orderBy(F.length("b")).collect()
+    assert [(r.x, r.y, r.reject_reason) for r in rows] == [(1, None, None), (None, None, "truncated")]
+    enc = B.encode_records(spark.createDataFrame([(1, 2)], "x int, y int"), ["x", "y"], "HH", "big").first()
+    assert bytes(enc.record).hex() == "00010002"

@@ -97,3 +97,17 @@ def test_episodes_match_brute_force(spark):
     want = sorted((run[0][0], run[0][2], run[-1][2], len(run),
                    "HIGH" if any(x[6] == "HIGH" for x in run) else "LOW") for run in want)
     assert got == want
+
+
+def test_flatten_then_regroup_round_trips(spark):
+    def p(i, code):
+        return (i, code, "0001", None, None)
+    frames = _frames(spark, {1: [([p(1, "A"), p(2, "B"), p(3, "A")],), ([],), ([p(4, "C")],)],
+                             2: [([],)]})
+    flat = TM.flatten(frames)
+    counts = frames.select("seq", F.size("packages").alias("n_packages"))
+    back = {r.seq: r.packages for r in TM.regroup_frames(flat, counts).collect()}
+    orig = {r.seq: r.packages for r in frames.collect()}
+    for seq in orig:
+        assert [[tuple(x) for x in pk.params] for pk in back[seq]] == [[tuple(x) for x in pk.params] for pk in orig[seq]]
+    assert back[1][0].params_map["A"].id == 3 and len(back[1][0].params_map) == 2
