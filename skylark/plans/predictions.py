@@ -88,12 +88,6 @@ def ordered_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ frames × series
 
-def _keyed_frames(frames: DataFrame) -> DataFrame:
-    return frames.select("seq", "received_at", "head", "payload_type", "payload",
-                         F.col("head.spacecraft").alias("spacecraft"),
-                         F.col("head.source").alias("source"))
-
-
 def attach_series(spark: SparkSession, base_dir: str) -> DataFrame:
     frames = one_per_seq(read_table(spark, base_dir, "tracking_frames")
                          .select("seq", "received_at", F.col("head.spacecraft").alias("spacecraft"),

@@ -132,18 +132,3 @@ def one_per_seq(df: DataFrame) -> DataFrame:
     shuffle on ``seq`` carries only those."""
     return df.dropDuplicates(["seq"])
 
-
-class Tables:
-    """Lazy access to the tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
-
-    def distinct(self, name: str) -> DataFrame:
-        return one_per_seq(read_table(self.spark, self.base_dir, name))

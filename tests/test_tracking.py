@@ -3,7 +3,6 @@
 import datetime as dt
 import struct
 
-from pyspark.sql import functions as F
 
 from skylark.operators import tracking as TR
 from skylark.sources.tables import SCHEMAS
