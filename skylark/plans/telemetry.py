@@ -44,7 +44,7 @@ def configured_frames(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("version").alias("config_version"), F.col("spacecraft").alias("_sc"),
         F.lit(True).alias("configured")))
     return (with_v.join(sc, ["config_version", "_sc"], "left")
-            .select("seq", "config_version", F.coalesce("configured", F.lit(False)).alias("configured")))
+            .select("seq", F.coalesce("configured", F.lit(False)).alias("configured")))
 
 
 def attach_limits(spark: SparkSession, base_dir: str) -> DataFrame:
