@@ -13,15 +13,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that may be broadcast to every task. Dimensions
-# built from configuration replies stay far below this; anything larger goes
+# Largest side that may be broadcast to every task, in rows and in bytes of
+# its JSON form (a generous stand-in for its in-memory size). Dimensions built
+# from configuration replies stay far below both; anything larger goes
 # through a shuffle join planned by Spark.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
+def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                 byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` has at most ``limit`` rows and its rows serialize to at
+    most ``byte_limit`` bytes. One job that reads at most ``limit + 1`` rows."""
+    probe = df.limit(limit + 1).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))),
+                   F.lit(0)).alias("bytes")).first()
+    return probe["n"] <= limit and probe["bytes"] <= byte_limit
 
 
 def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

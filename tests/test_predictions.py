@@ -110,3 +110,11 @@ def test_decode_records_marks_truncated(spark):
     assert [(r.x, r.y, r.reject_reason) for r in rows] == [(1, None, None), (None, None, "truncated")]
     enc = B.encode_records(spark.createDataFrame([(1, 2)], "x int, y int"), ["x", "y"], "HH", "big").first()
     assert bytes(enc.record).hex() == "00010002"
+
+
+def test_broadcast_guard(spark):
+    from skylark.operators.joins import bounded_rows
+    df = spark.range(10).withColumn("s", F.lit("x" * 100))
+    assert bounded_rows(df, limit=10)
+    assert not bounded_rows(df, limit=9)
+    assert not bounded_rows(df, limit=10, byte_limit=500)
