@@ -167,12 +167,25 @@ def version_intervals(versions: DataFrame) -> DataFrame:
 
     A version is current from its receipt until a later reply for the same key
     arrives; of two replies received at the same instant the greater ``seq``
-    wins. The window runs over reply rows only (one per document), never points.
+    wins. Successors are found per (key, day) in parallel; the last reply of a
+    day takes the first reply of the key's next day with replies, found over a
+    per-day summary. No task ever sorts a key's whole history, however many
+    replies one key receives.
     """
-    w = Window.partitionBy("spacecraft", "source").orderBy("received_at", "version")
-    return (versions.select("spacecraft", "source", "version", "received_at")
-            .withColumn("valid_to", F.lead("received_at").over(w))
-            .withColumnRenamed("received_at", "valid_from")
+    day = F.floor(F.unix_seconds("received_at") / 86400)
+    heads = (versions.select("spacecraft", "source", "version", "received_at")
+             .withColumn("_day", day))
+    in_day = Window.partitionBy("spacecraft", "source", "_day").orderBy("received_at", "version")
+    heads = heads.withColumn("_next", F.lead("received_at").over(in_day))
+    firsts = (heads.groupBy("spacecraft", "source", "_day")
+              .agg(F.min("received_at").alias("_first")))
+    by_day = Window.partitionBy("spacecraft", "source").orderBy("_day")
+    following = (firsts.withColumn("_next_day_first", F.lead("_first").over(by_day))
+                 .select("spacecraft", "source", "_day", "_next_day_first"))
+    return (heads.join(following, ["spacecraft", "source", "_day"], "left")
+            .select("spacecraft", "source", "version",
+                    F.col("received_at").alias("valid_from"),
+                    F.coalesce("_next", "_next_day_first").alias("valid_to"))
             .filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
 
 

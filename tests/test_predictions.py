@@ -118,3 +118,12 @@ def test_broadcast_guard(spark):
     assert bounded_rows(df, limit=10)
     assert not bounded_rows(df, limit=9)
     assert not bounded_rows(df, limit=10, byte_limit=500)
+
+
+def test_version_intervals_across_days(spark):
+    day = dt.timedelta(days=1)
+    rows = [(1, 2, 10, T0, []), (1, 2, 11, T0 + dt.timedelta(hours=2), []), (1, 2, 12, T0 + 3 * day, []),
+            (1, 2, 13, T0 + 3 * day, []), (3, 4, 20, T0, [])]
+    iv = {r.version: (r.valid_from, r.valid_to) for r in P.version_intervals(_versions(spark, rows)).collect()}
+    assert iv == {10: (T0, T0 + dt.timedelta(hours=2)), 11: (T0 + dt.timedelta(hours=2), T0 + 3 * day),
+                  13: (T0 + 3 * day, None), 20: (T0, None)}
