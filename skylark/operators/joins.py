@@ -21,10 +21,30 @@ BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
+_PROVEN: dict[tuple, bool] = {}
+
+
 def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
                  byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
     """True when ``df`` has at most ``limit`` rows and its rows serialize to at
-    most ``byte_limit`` bytes. One job that reads at most ``limit + 1`` rows."""
+    most ``byte_limit`` bytes. One job that reads at most ``limit + 1`` rows.
+
+    The answer is remembered for the same canonical plan over the same input
+    files, so a dimension that several joins of one job use is checked once.
+    """
+    try:
+        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit, byte_limit)
+    except Exception:
+        key = None
+    if key is not None and key in _PROVEN:
+        return _PROVEN[key]
+    result = _measure(df, limit, byte_limit)
+    if key is not None:
+        _PROVEN[key] = result
+    return result
+
+
+def _measure(df: DataFrame, limit: int, byte_limit: int) -> bool:
     probe = df.limit(limit + 1).agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))),
