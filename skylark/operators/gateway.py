@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylark.functions import binary as B
-from skylark.operators.joins import maybe_broadcast
 from skylark.sources import config as C
 
 # Packet header fields in byte order.
@@ -63,8 +62,8 @@ def inbound_frames(packets: DataFrame, config_docs: DataFrame) -> DataFrame:
     """
     df = decode_header(packets.select("seq", "received_at", "data_protocol", "value"))
     df = C.with_config_version(df, config_docs)
-    members = maybe_broadcast(C.mission_dim(config_docs).select(
-        F.col("version").alias("config_version"), "mission", "spacecraft", F.lit(True).alias("_member")))
+    members = C.broadcast_dim(C.mission_dim(config_docs).select(
+        F.col("version").alias("config_version"), "mission", "spacecraft", F.lit(True).alias("_member")), config_docs)
     df = df.join(members, ["config_version", "mission", "spacecraft"], "left")
     reason = (F.when(~F.coalesce(F.col("data_protocol").isin(list(PROTOCOL_ENDIAN)), F.lit(False)),
                      F.lit("protocol"))
@@ -122,11 +121,11 @@ def outbound_packets(frames: DataFrame, config_docs: DataFrame) -> DataFrame:
     spacecraft, else 0; time in epoch milliseconds) followed by the payload.
     """
     df = C.with_config_version(frames, config_docs).withColumn("destination", F.col("head.destination"))
-    stations = maybe_broadcast(station_protocols(config_docs))
-    missions = maybe_broadcast(C.mission_dim(config_docs)
+    stations = C.broadcast_dim(station_protocols(config_docs), config_docs)
+    missions = C.broadcast_dim(C.mission_dim(config_docs)
                                .groupBy("version", "spacecraft").agg(F.min("mission").alias("_mission"))
                                .select(F.col("version").alias("config_version"),
-                                       F.col("spacecraft").alias("_sc"), "_mission"))
+                                       F.col("spacecraft").alias("_sc"), "_mission"), config_docs)
     df = (df.join(stations, ["config_version", "destination"], "left")
           .withColumn("_sc", F.col("head.spacecraft"))
           .join(missions, ["config_version", "_sc"], "left"))

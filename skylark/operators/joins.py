@@ -52,6 +52,25 @@ def _measure(df: DataFrame, limit: int, byte_limit: int) -> bool:
     return probe["n"] <= limit and probe["bytes"] <= byte_limit
 
 
+def small_source(source: DataFrame, text_col: str, byte_limit: int) -> bool:
+    """True when the text in ``text_col`` of ``source`` totals at most
+    ``byte_limit`` bytes (one aggregate, remembered like :func:`bounded_rows`).
+
+    Tables derived by parsing that text hold at most one row per entry and
+    each entry takes several bytes of text, so this bounds all of them."""
+    try:
+        key = ("text", source.semanticHash(), tuple(sorted(source.inputFiles())), text_col, byte_limit)
+    except Exception:
+        key = None
+    if key is not None and key in _PROVEN:
+        return _PROVEN[key]
+    total = source.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
+    result = total <= byte_limit
+    if key is not None:
+        _PROVEN[key] = result
+    return result
+
+
 def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after proving the side is small; otherwise leave the
     choice to Spark (sort-merge, or adaptive re-planning from runtime sizes)."""
@@ -64,7 +83,8 @@ def micros(ts: Column) -> Column:
 
 def interval_join(probe: DataFrame, intervals: DataFrame, keys: list[str], probe_ts: str,
                   start: str, end: str, bucket_seconds: int = 86_400,
-                  how: str = "left", broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                  how: str = "left", broadcast_limit: int = BROADCAST_ROW_LIMIT,
+                  intervals_small: bool = False) -> DataFrame:
     """Join each probe row to the interval ``[start, end)`` of its key holding ``probe_ts``.
 
     Intervals of one key must not overlap. A null ``start`` or ``end`` leaves
@@ -87,12 +107,15 @@ def interval_join(probe: DataFrame, intervals: DataFrame, keys: list[str], probe
 
     ts = F.col(probe_ts)
     p = probe.withColumn("_bucket", F.floor(micros(ts) / step))
-    b = maybe_broadcast(bounded.select(*[F.col(k).alias(f"_bk_{k}") for k in keys], "_bucket",
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if intervals_small else maybe_broadcast(df, broadcast_limit)
+
+    b = side(bounded.select(*[F.col(k).alias(f"_bk_{k}") for k in keys], "_bucket",
                                        *[F.col(v).alias(f"_b_{v}") for v in values],
-                                       F.lit(True).alias("_b_hit")), broadcast_limit)
-    o = maybe_broadcast(open_.select(*[F.col(k).alias(f"_ok_{k}") for k in keys],
-                                     *[F.col(v).alias(f"_o_{v}") for v in values],
-                                     F.lit(True).alias("_o_hit")), broadcast_limit)
+                                       F.lit(True).alias("_b_hit")))
+    o = side(open_.select(*[F.col(k).alias(f"_ok_{k}") for k in keys],
+                          *[F.col(v).alias(f"_o_{v}") for v in values],
+                          F.lit(True).alias("_o_hit")))
     cond_b = [p["_bucket"] == b["_bucket"]] + [p[k] == b[f"_bk_{k}"] for k in keys]
     cond_b.append((b[f"_b_{start}"].isNull() | (ts >= b[f"_b_{start}"])) & (ts < b[f"_b_{end}"]))
     joined = p.join(b, on=cond_b, how="left").drop(b["_bucket"])

@@ -112,10 +112,10 @@ def resolve_ids(parsed: DataFrame, config_docs: DataFrame) -> DataFrame:
     """Adds ``spacecraft`` and ``source`` from the catalogue and device maps of
     the configuration version in effect when the reply was received."""
     with_v = C.with_config_version(parsed, config_docs, "received_at", "_v")
-    cat = maybe_broadcast(C.satellite_catalog_dim(config_docs)
-                          .withColumnRenamed("version", "_v").withColumnRenamed("name", "sat_id"))
-    dev = maybe_broadcast(C.device_dim(config_docs)
-                          .withColumnRenamed("version", "_v").withColumnRenamed("name", "station_name"))
+    cat = C.broadcast_dim(C.satellite_catalog_dim(config_docs)
+                          .withColumnRenamed("version", "_v").withColumnRenamed("name", "sat_id"), config_docs)
+    dev = C.broadcast_dim(C.device_dim(config_docs)
+                          .withColumnRenamed("version", "_v").withColumnRenamed("name", "station_name"), config_docs)
     return (with_v.join(cat, ["_v", "sat_id"], "left")
             .join(dev, ["_v", "station_name"], "left")
             .drop("_v"))

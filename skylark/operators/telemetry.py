@@ -58,13 +58,13 @@ def with_configuration(frames: DataFrame, config_docs: DataFrame, formulas: Data
     never shuffled for them.
     """
     df = C.with_config_version(frames, config_docs)
-    sc = maybe_broadcast(C.spacecraft_dim(config_docs)
+    sc = C.broadcast_dim(C.spacecraft_dim(config_docs)
                          .select(F.col("version").alias("config_version"),
-                                 F.col("spacecraft").alias("_sc"), F.lit(True).alias("configured")))
+                                 F.col("spacecraft").alias("_sc"), F.lit(True).alias("configured")), config_docs)
     fm = maybe_broadcast(formula_maps(formulas).withColumnRenamed("spacecraft", "_sc"))
-    lm = maybe_broadcast(limit_maps(C.parameter_limits_dim(config_docs))
+    lm = C.broadcast_dim(limit_maps(C.parameter_limits_dim(config_docs))
                          .withColumnRenamed("version", "config_version")
-                         .withColumnRenamed("spacecraft", "_sc"))
+                         .withColumnRenamed("spacecraft", "_sc"), config_docs)
     df = df.withColumn("_sc", F.col("head.spacecraft"))
     return (df.join(sc, ["config_version", "_sc"], "left")
             .join(fm, ["_sc"], "left")

@@ -13,10 +13,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skylark.operators.joins import interval_join
+from skylark.operators.joins import interval_join, maybe_broadcast, small_source
 
 HEX = r"^[0-9A-Fa-f]+$"
 
+# Total reply text below which every dimension parsed from it may be broadcast:
+# each dimension row comes from a JSON entry of at least a few bytes, so this
+# caps them at a few million rows and a small multiple of this size in memory.
+CONFIG_TEXT_LIMIT = 16 * 1024 * 1024
+
+
+def config_is_small(config_docs: DataFrame) -> bool:
+    return small_source(config_docs, "body", CONFIG_TEXT_LIMIT)
+
+
+def broadcast_dim(dim: DataFrame, config_docs: DataFrame) -> DataFrame:
+    """Broadcast a dimension parsed from ``config_docs`` when the replies are
+    provably small; otherwise check the dimension itself."""
+    return F.broadcast(dim) if config_is_small(config_docs) else maybe_broadcast(dim)
+
 SPACECRAFT_LIST = T.StructType([T.StructField("data", T.StructType([
     T.StructField("list", T.ArrayType(T.StructType([
         T.StructField("spacecraftId", T.StringType()),
@@ -89,7 +104,8 @@ def with_config_version(df: DataFrame, config_docs: DataFrame, ts_col: str = "re
                         out: str = "config_version") -> DataFrame:
     """Attach the configuration version in effect at ``ts_col``."""
     versions = config_versions(config_docs).withColumnRenamed("version", out)
-    return interval_join(df, versions, [], ts_col, "valid_from", "valid_to").drop("valid_from", "valid_to")
+    return interval_join(df, versions, [], ts_col, "valid_from", "valid_to",
+                         intervals_small=config_is_small(config_docs)).drop("valid_from", "valid_to")
 
 
 # ---------------------------------------------------------------- dimensions
