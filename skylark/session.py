@@ -60,16 +60,36 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/skylark/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
+_MATERIALIZED: dict[tuple, list] = {}
+
+
+def materialize(df, reuse: bool = False):
     """Cut the lineage of a small, reused intermediate result: a reliable
     checkpoint into the shared folder, so later branches read it instead of
     re-running (for example) document parsing, and a lost executor does not
-    force a recomputation from the source tables."""
+    force a recomputation from the source tables.
+
+    With ``reuse``, a checkpoint taken earlier in this session of the same
+    plan over the same input files is returned instead of a new one (the plan
+    hash narrows the search, ``sameSemantics`` confirms the match).
+    """
+    key = None
+    if reuse:
+        try:
+            key = (df.semanticHash(), tuple(sorted(df.inputFiles())))
+        except Exception:
+            key = None
+        for source, done in _MATERIALIZED.get(key, []) if key is not None else []:
+            if source.sameSemantics(df):
+                return done
     shared_dir(df.sparkSession)
     # Without a persisted copy the checkpoint job would compute the lineage a
     # second time after the counting job.
     df.persist()
     try:
-        return df.checkpoint(eager=True)
+        done = df.checkpoint(eager=True)
     finally:
         df.unpersist()
+    if key is not None:
+        _MATERIALIZED.setdefault(key, []).append((df, done))
+    return done
