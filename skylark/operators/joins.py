@@ -1,11 +1,12 @@
 """Join helpers: size-checked broadcasts and interval (as-of) lookups.
 
 Spark has no as-of join. An interval lookup here is an equi-join on the key
-and a time bucket: each interval row is repeated once per bucket it overlaps,
-each probe row lands in exactly one bucket, and a range predicate keeps the
-interval that contains the probe time. Probe rows are never replicated and no
-key ever meets all intervals of its history, so the join stays linear in its
-inputs however long the history grows.
+and a time bucket: each bounded interval is repeated once per bucket it
+overlaps, each probe row lands in exactly one bucket, and a range predicate
+keeps the interval that contains the probe time. Intervals open at one end
+(at most one at each end of a key's history) join on the key alone. Probe
+rows are never replicated and no key ever meets all intervals of its history,
+so the join stays linear in its inputs however long the history grows.
 """
 
 from __future__ import annotations
@@ -21,29 +22,33 @@ BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-_PROVEN: dict[tuple, bool] = {}
+_PROVEN: dict[tuple, list] = {}
 
 
-def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
-                 byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows and its rows serialize to at
-    most ``byte_limit`` bytes. One job that reads at most ``limit + 1`` rows.
-
-    The answer is remembered for the same canonical plan over the same input
-    files, so a dimension that several joins of one job use is checked once.
-    """
+def _remembered(df: DataFrame, tag: tuple, compute) -> bool:
+    """``compute()``, remembered for the same plan over the same input files
+    (the plan hash narrows the search, ``sameSemantics`` confirms a match)."""
     try:
-        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit, byte_limit)
+        key = (df.semanticHash(), tuple(sorted(df.inputFiles()))) + tag
     except Exception:
-        key = None
-    if key is not None and key in _PROVEN:
-        return _PROVEN[key]
-    result = _measure(df, limit, byte_limit)
-    if key is not None:
-        _PROVEN[key] = result
+        return compute()
+    for seen, result in _PROVEN.get(key, []):
+        if seen.sameSemantics(df):
+            return result
+    result = compute()
+    _PROVEN.setdefault(key, []).append((df, result))
     return result
 
 
+def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                 byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` has at most ``limit`` rows and its rows serialize to at
+    most ``byte_limit`` bytes. One job that reads at most ``limit + 1`` rows,
+    remembered for the same plan over the same input files, so a dimension that
+    several joins use is checked once."""
+    return _remembered(df, ("rows", limit, byte_limit), lambda: _measure(df, limit, byte_limit))
+
+
 def _measure(df: DataFrame, limit: int, byte_limit: int) -> bool:
     probe = df.limit(limit + 1).agg(
         F.count(F.lit(1)).alias("n"),
@@ -58,17 +63,11 @@ def small_source(source: DataFrame, text_col: str, byte_limit: int) -> bool:
 
     Tables derived by parsing that text hold at most one row per entry and
     each entry takes several bytes of text, so this bounds all of them."""
-    try:
-        key = ("text", source.semanticHash(), tuple(sorted(source.inputFiles())), text_col, byte_limit)
-    except Exception:
-        key = None
-    if key is not None and key in _PROVEN:
-        return _PROVEN[key]
-    total = source.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
-    result = total <= byte_limit
-    if key is not None:
-        _PROVEN[key] = result
-    return result
+    def total_ok() -> bool:
+        total = source.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
+        return total <= byte_limit
+
+    return _remembered(source, ("text", text_col, byte_limit), total_ok)
 
 
 def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

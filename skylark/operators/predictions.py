@@ -79,30 +79,41 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 
 def points_rows(parsed: DataFrame) -> DataFrame:
-    """One row per point of every valid reply, in document order."""
-    return (parsed.filter("valid")
-            .select("seq", "sat_id", "station_name", F.explode("points").alias("p"))
+    """One row per point of every valid reply, in document order.
+
+    Validity is applied inside the explode rather than as a filter, so the
+    optimizer cannot push it below (and repeat) the document parsing."""
+    return (parsed.select("seq", "sat_id", "station_name",
+                          F.explode(F.when(F.col("valid"), F.col("points"))).alias("p"))
             .select("seq", F.col("p.pos").alias("pos"), "sat_id", "station_name",
                     F.col("p.epoch").alias("epoch"), F.col("p.range").alias("range"),
                     F.col("p.range_rate").alias("range_rate"),
                     F.col("p.azimuth").alias("azimuth"), F.col("p.elevation").alias("elevation")))
 
 
-def series_points(points: Column) -> Column:
-    """The points of one reply sorted by epoch, a repeated epoch keeping the
-    later point in the document. Sorting is O(n log n) inside the row."""
-    by_epoch = F.array_sort(points, lambda a, b: F.when(a["epoch"] < b["epoch"], -1)
-                            .when(a["epoch"] > b["epoch"], 1)
-                            .when(a["pos"] < b["pos"], -1)
-                            .when(a["pos"] > b["pos"], 1).otherwise(0))
-    n = F.size(by_epoch)
-    return F.filter(by_epoch, lambda p, i: (i == n - 1) | (by_epoch[i + 1]["epoch"] != p["epoch"]))
+def with_series_points(df: DataFrame, points: str = "points", out: str = "points") -> DataFrame:
+    """Adds ``out``: the points of each reply sorted by epoch, a repeated epoch
+    keeping the later point in the document.
+
+    The sort runs once per reply in its own projection; the de-duplicating
+    filter then reads the sorted array as a column, so a reply of n points
+    costs O(n log n), not a sort per element.
+    """
+    def order(a: Column, b: Column) -> Column:
+        return (F.when(a["epoch"] < b["epoch"], -1).when(a["epoch"] > b["epoch"], 1)
+                .when(a["pos"] < b["pos"], -1).when(a["pos"] > b["pos"], 1).otherwise(0))
+
+    df = df.withColumn("_by_epoch", F.array_sort(F.col(points), order))
+    n = F.size("_by_epoch")
+    last_of_epoch = F.filter("_by_epoch", lambda p, i: (i == n - 1)
+                             | (F.col("_by_epoch")[i + 1]["epoch"] != p["epoch"]))
+    return df.withColumn(out, last_of_epoch).drop("_by_epoch")
 
 
 def dedupe_epochs(parsed: DataFrame) -> DataFrame:
     """One point per (reply, epoch), the later one in the document."""
-    return (parsed.filter("valid")
-            .select("seq", F.explode(series_points(F.col("points"))).alias("p"))
+    return (with_series_points(parsed)
+            .select("seq", F.explode(F.when(F.col("valid"), F.col("points"))).alias("p"))
             .select("seq", F.col("p.epoch").alias("epoch"), F.col("p.range").alias("range"),
                     F.col("p.range_rate").alias("range_rate"),
                     F.col("p.azimuth").alias("azimuth"), F.col("p.elevation").alias("elevation")))
@@ -121,16 +132,20 @@ def resolve_ids(parsed: DataFrame, config_docs: DataFrame) -> DataFrame:
             .drop("_v"))
 
 
-def series_versions(resolved: DataFrame) -> DataFrame:
+def series_versions(resolved: DataFrame, materialize=None) -> DataFrame:
     """Every valid reply that names a known key, as a series version.
 
     ``version`` is the reply ``seq``; ``points`` the reply's points sorted by
-    epoch with repeated epochs removed.
+    epoch with repeated epochs removed. When ``materialize`` is given, it is
+    applied before invalid replies are dropped, so the validity filter reads
+    the stored rows instead of being pushed down into the document parsing.
     """
-    return (resolved.filter(F.col("valid") & F.col("spacecraft").isNotNull()
-                            & F.col("source").isNotNull())
-            .select("spacecraft", "source", F.col("seq").alias("version"), "received_at",
-                    series_points(F.col("points")).alias("points")))
+    rows = (with_series_points(resolved)
+            .select("spacecraft", "source", F.col("seq").alias("version"), "received_at", "points", "valid"))
+    if materialize is not None:
+        rows = materialize(rows)
+    return (rows.filter(F.col("valid") & F.col("spacecraft").isNotNull() & F.col("source").isNotNull())
+            .drop("valid"))
 
 
 def latest_series(versions: DataFrame) -> DataFrame:

@@ -172,19 +172,31 @@ def calibrate_and_check(frames: DataFrame) -> DataFrame:
     return _per_param(df, lambda x: x.dropFields("_chunks", "_x", "_bits", "_formula"))
 
 
-def last_per_code(params: Column) -> Column:
-    """Map from code to parameter; a repeated code keeps its last entry and
-    entries under other codes stay. Sorting keeps this O(n log n)."""
+def _by_code(params: Column) -> Column:
+    """Parameters with a code, sorted by code and then position."""
     indexed = F.transform(params, lambda p, i: F.struct(i.alias("i"), p["code"].alias("code"), p.alias("p")))
     keyed = F.filter(indexed, lambda e: e["code"].isNotNull())
-    ordered = F.array_sort(keyed, lambda a, b: F.when(a["code"] < b["code"], -1)
-                           .when(a["code"] > b["code"], 1)
-                           .when(a["i"] < b["i"], -1).when(a["i"] > b["i"], 1).otherwise(0))
+    return F.array_sort(keyed, lambda a, b: F.when(a["code"] < b["code"], -1)
+                        .when(a["code"] > b["code"], 1)
+                        .when(a["i"] < b["i"], -1).when(a["i"] > b["i"], 1).otherwise(0))
+
+
+def _last_per_code(ordered: Column) -> Column:
+    """Map from code to parameter from a materialized :func:`_by_code` array: a
+    repeated code keeps its last entry and entries under other codes stay."""
     n = F.size(ordered)
     last = F.filter(ordered, lambda e, i: (i == n - 1) | (ordered[i + 1]["code"] != e["code"]))
     return F.map_from_entries(F.transform(last, lambda e: F.struct(e["code"], e["p"])))
 
 
+def with_code_maps(df: DataFrame) -> DataFrame:
+    """Adds each package's ``params_map``. The sort by code runs in its own
+    projection, so the map is built from a materialized array in O(n log n)."""
+    df = df.withColumn("packages", F.transform("packages", lambda p: p.withField("_by_code", _by_code(p["params"]))))
+    return df.withColumn("packages", F.transform("packages", lambda p: p.withField(
+        "params_map", _last_per_code(p["_by_code"])).dropFields("_by_code")))
+
+
 # -------------------------------------------------------------- per frame
 
 def result_topic() -> Column:
@@ -205,8 +217,7 @@ def process_frames(frames: DataFrame) -> DataFrame:
     df = calibrate_and_check(frames)
     df = df.withColumn("failed", F.coalesce(F.exists("packages", lambda p: F.exists(
         p["params"], lambda x: x["failed"])), F.lit(False)))
-    df = df.withColumn("packages", F.transform("packages", lambda p: p.withField(
-        "params_map", last_per_code(p["params"]))))
+    df = with_code_maps(df)
     valid = F.coalesce(F.col("payload_type") == TELEMETRY_PAYLOAD, F.lit(False))
     outcome = (F.when(~valid, F.lit("dropped"))
                .when(~F.col("configured"), F.lit("forwarded"))
@@ -307,5 +318,6 @@ def regroup_frames(params: DataFrame, package_counts: DataFrame) -> DataFrame:
             .withColumn("params", F.coalesce("params", F.array().cast(per_package.schema["params"].dataType))))
     by_pkg = (full.groupBy("seq")
               .agg(F.array_sort(F.collect_list(F.struct("pkg", "params"))).alias("_k")))
-    return by_pkg.select("seq", F.transform("_k", lambda e: F.struct(
-        e["params"].alias("params"), last_per_code(e["params"]).alias("params_map"))).alias("packages"))
+    frames = by_pkg.select("seq", F.transform("_k", lambda e: F.struct(e["params"].alias("params")))
+                           .alias("packages"))
+    return with_code_maps(frames)

@@ -61,7 +61,8 @@ def series_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     branches and XML parsing should run once.
     """
     config = _config(spark, base_dir)
-    return materialize(P.series_versions(P.resolve_ids(parsed_replies(spark, base_dir), config)), reuse=True)
+    return P.series_versions(P.resolve_ids(parsed_replies(spark, base_dir), config),
+                             materialize=lambda df: materialize(df, reuse=True))
 
 
 def prediction_points(spark: SparkSession, base_dir: str) -> DataFrame:
