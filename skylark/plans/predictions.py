@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylark.functions.rows import rows_where
 from skylark.operators import predictions as P
 from skylark.operators import tracking as TR
 from skylark.session import materialize
@@ -74,7 +75,7 @@ def dedupe_epochs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resolve_prediction_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed = parsed_replies(spark, base_dir).filter("parses")
+    parsed = rows_where(parsed_replies(spark, base_dir), F.col("parses"))
     return (P.resolve_ids(parsed, _config(spark, base_dir))
             .select("seq", "sat_id", "station_name", "spacecraft", "source"))
 

@@ -360,9 +360,9 @@ def run_parameter_latest(spark: SparkSession, source_dir: str, out_dir: str,
         config = read_table(spark, source_dir, "config_docs")
         formulas = read_table(spark, source_dir, "formulas")
         done = TM.process_frames(TM.with_configuration(batch, config, formulas))
-        params = TM.flatten(done.filter(F.col("outcome") == "processed")
-                            .withColumn("spacecraft", F.col("head.spacecraft"))
-                            .withColumn("time", F.col("head.time")), "spacecraft", "time")
+        params = TM.flatten(done.withColumn("spacecraft", F.col("head.spacecraft"))
+                            .withColumn("time", F.col("head.time")), "spacecraft", "time",
+                            where=F.col("outcome") == "processed")
         order = F.struct("time", "seq", "pkg", "pos")
         latest = (params.groupBy("spacecraft", "code")
                   .agg(F.max_by(F.struct("time", "seq", "pkg", "pos", "value_number",
