@@ -29,11 +29,11 @@ from skylark.sources import config as C
 from skylark.sources.tables import read_table, stream_table
 from skylark.streaming import sinks as S
 
-# How far behind the newest receive time an archive copy of a record may
-# still arrive; de-duplication state older than this is dropped.
+# How long (in processing time) an archive copy of a record may trail the first
+# copy and still be recognised; de-duplication state older than this is dropped.
 DEDUP_DELAY = "1 hour"
-# How far behind the newest frame time a delayed frame may arrive and still be
-# counted in its hour; delayed telemetry and tracking arrive up to two days late.
+# How far behind the newest event time a record may arrive and still be counted
+# in its hourly window; delayed frames arrive up to two days late.
 LATE_DELAY = "72 hours"
 
 
@@ -55,14 +55,21 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 def distinct_stream(spark: SparkSession, source_dir: str, table: str,
                     max_files_per_trigger: int | None = None, landing: bool = False,
-                    event_time: str = "received_at", delay: str = DEDUP_DELAY) -> DataFrame:
+                    event_time: str | None = None, delay: str = DEDUP_DELAY) -> DataFrame:
     """The table as a stream with archive copies removed.
 
-    Copies of a record are identical rows, so they share ``event_time``; the
-    watermark on it bounds the de-duplication state. Jobs that aggregate by
-    another time pass that column (one watermark serves the whole query).
+    By default the de-duplication state is bounded by arrival (processing)
+    time, so no record is ever treated as late: results do not depend on the
+    order in which records arrive. Windowed jobs pass ``event_time`` (a
+    column, or a field of ``head``) instead; one watermark serves the whole
+    query, and records later than ``delay`` behind it are dropped.
     """
     stream = stream_table(spark, source_dir, table, max_files_per_trigger, landing)
+    if event_time is None:
+        return (stream.withColumn("_arrival", F.current_timestamp())
+                .withWatermark("_arrival", delay)
+                .dropDuplicatesWithinWatermark(["seq"])
+                .drop("_arrival"))
     if event_time not in stream.columns:
         stream = stream.withColumn(event_time, F.col(f"head.{event_time}"))
     return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(["seq"])
@@ -236,7 +243,8 @@ def read_hourly_errors(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_station_traffic(spark: SparkSession, source_dir: str, out_dir: str,
                         max_files_per_trigger: int | None = None) -> None:
     """Frames per station, output topic and hour of arrival."""
-    frames = distinct_stream(spark, source_dir, "tracking_frames", max_files_per_trigger, delay=LATE_DELAY)
+    frames = distinct_stream(spark, source_dir, "tracking_frames", max_files_per_trigger,
+                             event_time="received_at", delay=LATE_DELAY)
     counts = (frames.select("received_at", F.col("head.source").alias("source"),
                             TR.out_topic().alias("out_topic"))
               .groupBy(F.window("received_at", "1 hour").alias("w"), "source", "out_topic")

@@ -109,3 +109,49 @@ def test_tracking_job_over_two_slices_with_restart(spark, small_dir, scratch):
     got = rec.filter("variant = 'range'").select("seq", F.round("range_residual_km", 9).alias("r"))
     want = PP.range_residuals(spark, small_dir).select("seq", F.round("residual_km", 9).alias("r"))
     assert rows_of(got, "seq", "r") == rows_of(want, "seq", "r")
+
+
+def _two_slices(small_dir, src, table, reverse=False):
+    data = pq.read_table(f"{small_dir}/{table}.parquet")
+    order = data.column("received_at").to_pandas().sort_values(ascending=not reverse).index.tolist()
+    half = len(order) // 2
+    return [(f"{src}/{table}-0001.parquet", data.take(order[:half])),
+            (f"{src}/{table}-0002.parquet", data.take(order[half:]))]
+
+
+def _run_in_slices(small_dir, scratch, tables, run, reverse=False):
+    import os
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    os.makedirs(src)
+    for t in ("config_docs", "formulas"):
+        pq.write_table(pq.read_table(f"{small_dir}/{t}.parquet"), f"{src}/{t}.parquet")
+    slices = [_two_slices(small_dir, src, t, reverse) for t in tables]
+    for i in range(2):
+        for per_table in slices:
+            path, part = per_table[i]
+            pq.write_table(part, path)
+        run(src, out)
+    return out
+
+
+def test_error_totals_survive_restart(spark, small_dir, scratch):
+    from skylark.plans import tracking
+    out = _run_in_slices(small_dir, scratch, ["tracking_frames"], lambda s, o: J.run_error_feed(spark, s, o))
+    cols = ("spacecraft", "source", "bid", "error_count")
+    assert rows_of(J.read_error_totals(spark, out), *cols) == rows_of(tracking.error_statistics(spark, small_dir), *cols)
+
+
+def test_last_seen_ignores_arrival_order(spark, small_dir, scratch):
+    out = _run_in_slices(small_dir, scratch, ["tracking_frames", "telemetry_frames"],
+                         lambda s, o: J.run_last_seen(spark, s, o), reverse=True)
+    want = streams.spacecraft_last_seen(spark, small_dir)
+    cols = ("spacecraft", "last_time", "last_source", "frames")
+    assert rows_of(J.read_last_seen(spark, out), *cols) == rows_of(want, *cols)
+
+
+def test_latest_values_ignore_late_arrivals(spark, small_dir, scratch):
+    out = _run_in_slices(small_dir, scratch, ["telemetry_frames"],
+                         lambda s, o: J.run_parameter_latest(spark, s, o), reverse=True)
+    want = telemetry.parameter_latest_values(spark, small_dir)
+    cols = ("spacecraft", "code", "time", "value_number", "value_label", "health")
+    assert rows_of(J.read_parameter_latest(spark, out), *cols) == rows_of(want, *cols)
