@@ -93,3 +93,18 @@ def producer_repeat_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     groups = (frames.groupBy("head", "payload")
               .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies")))
     return groups.filter(F.col("copies") > 1).select("first_seq", "copies")
+
+
+def station_error_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of bad tracking frames per station and UTC day of frame time:
+    ``frames``, ``errors`` (wrong payload type or too short for a known type)
+    and ``error_rate``. Both counts combine map-side before the shuffle."""
+    frames = one_per_seq(_frames(spark, base_dir).select("seq", "head", "payload_type", "payload"))
+    t = F.col("head.time")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(t) / 86400).cast("int"))
+    rows = frames.filter(t.isNotNull()).select(
+        day.alias("day"), F.col("head.source").alias("source"),
+        TR.reject_reason().isNotNull().cast("int").alias("bad"))
+    return (rows.groupBy("day", "source")
+            .agg(F.count(F.lit(1)).alias("frames"), F.sum("bad").cast("bigint").alias("errors"))
+            .withColumn("error_rate", F.col("errors") / F.col("frames")))
