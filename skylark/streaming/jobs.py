@@ -114,10 +114,42 @@ _VERSIONS_SCHEMA = T.StructType([
 ])
 
 
-def read_prediction_versions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All stored series versions (the restartable state of the table)."""
+def _version_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stored series versions with the batch that wrote them: the newest
+    compacted snapshot, if any, plus every batch written after it."""
     empty = spark.createDataFrame([], _VERSIONS_SCHEMA)
-    return S.read_batches(spark, f"{out_dir}/prediction_versions", empty).drop(S.BATCH_COL)
+    log = S.read_batches(spark, f"{out_dir}/prediction_versions", empty)
+    try:
+        snapshots = spark.read.parquet(f"{out_dir}/prediction_snapshots")
+    except Exception:
+        return log
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return log
+    snap = snapshots.filter(F.col("upto") == upto).drop("upto")
+    return snap.unionByName(log.filter(F.col(S.BATCH_COL) > upto))
+
+
+def read_prediction_versions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All stored series versions that can still matter (the restartable state
+    of the table)."""
+    return _version_log(spark, out_dir).drop(S.BATCH_COL)
+
+
+def compact_prediction_versions(spark: SparkSession, out_dir: str, keep_after) -> None:
+    """Fold the version log into a snapshot that keeps, per key, only the
+    versions still current at or after ``keep_after`` (every later record
+    finds its series in it). Readers switch to the snapshot; nothing is
+    deleted, and compacting again for the same batches rewrites the same
+    snapshot folder."""
+    log = _version_log(spark, out_dir)
+    upto = log.agg(F.max(S.BATCH_COL)).first()[0]
+    if upto is None:
+        return
+    heads = P.version_intervals(log.drop(S.BATCH_COL)).filter(
+        F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(keep_after)))
+    keep = log.join(heads.select("version"), "version", "left_semi")
+    (keep.write.mode("overwrite").parquet(f"{out_dir}/prediction_snapshots/upto={upto}"))
 
 
 def read_prediction_table(spark: SparkSession, out_dir: str) -> DataFrame:

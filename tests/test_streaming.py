@@ -155,3 +155,27 @@ def test_latest_values_ignore_late_arrivals(spark, small_dir, scratch):
     want = telemetry.parameter_latest_values(spark, small_dir)
     cols = ("spacecraft", "code", "time", "value_number", "value_label", "health")
     assert rows_of(J.read_parameter_latest(spark, out), *cols) == rows_of(want, *cols)
+
+
+def test_compacted_prediction_log_gives_same_residuals(spark, small_dir, scratch):
+    import os
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    os.makedirs(src)
+    pq.write_table(pq.read_table(f"{small_dir}/config_docs.parquet"), f"{src}/config_docs.parquet")
+    replies = pq.read_table(f"{small_dir}/prediction_replies.parquet")
+    frames = pq.read_table(f"{small_dir}/tracking_frames.parquet")
+    cut = sorted(frames.column("received_at").to_pylist())[len(frames) // 2]
+    early = [i for i, t in enumerate(frames.column("received_at").to_pylist()) if t < cut]
+    late = [i for i, t in enumerate(frames.column("received_at").to_pylist()) if t >= cut]
+    pq.write_table(replies, f"{src}/prediction_replies.parquet")
+    pq.write_table(frames.take(early), f"{src}/tracking_frames-0001.parquet")
+    J.run_tracking(spark, src, out)
+    before = J.read_prediction_versions(spark, out).count()
+    J.compact_prediction_versions(spark, out, cut)
+    assert J.read_prediction_versions(spark, out).count() <= before
+    pq.write_table(frames.take(late), f"{src}/tracking_frames-0002.parquet")
+    J.run_tracking(spark, src, out)
+    got = J.read_tracking_records(spark, out).filter("variant = 'range'").select(
+        "seq", F.round("range_residual_km", 9).alias("r"))
+    want = PP.range_residuals(spark, small_dir).select("seq", F.round("residual_km", 9).alias("r"))
+    assert rows_of(got, "seq", "r") == rows_of(want, "seq", "r")
