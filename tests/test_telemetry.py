@@ -111,3 +111,29 @@ def test_flatten_then_regroup_round_trips(spark):
     for seq in orig:
         assert [[tuple(x) for x in pk.params] for pk in back[seq]] == [[tuple(x) for x in pk.params] for pk in orig[seq]]
     assert back[1][0].params_map["A"].id == 3 and len(back[1][0].params_map) == 2
+
+
+def test_handlers_rewrite_values_and_last_header_wins(spark):
+    def p(i, code, bits):
+        return (i, code, bits, None, None)
+    frames = _frames(spark, {1: [([p(1, "PWR", "00001010"), p(1, "FLG", "00000011")],),
+                                 ([p(1, "DST", "00000111"), p(1, "OFS", "00000001")],)],
+                             2: [([p(1, "PWR", "00000100")],)]})
+    done = TM.process_frames(_with_lookups(frames))
+    # Made-up handler rules for the test: one per action; DST applies to any spacecraft.
+    rules = spark.createDataFrame(
+        [(7, "PWR", "scale", 0.5), (7, "FLG", "set_flag", None), (None, "DST", "set_destination", None),
+         (7, "OFS", "offset", 100.0)],
+        "spacecraft bigint, code string, action string, argument double")
+    handled = TM.apply_handlers(done, rules)
+    params = {(r.seq, r.pkg, r.pos): r for r in TM.flatten(handled).collect()}
+    assert params[(1, 0, 0)].value_number == 5.0 and params[(1, 0, 0)].value == "5.0"
+    assert params[(1, 1, 1)].value_number == 101.0
+    heads = {r.seq: r for r in handled.select("seq", "head", "proposed_head").collect()}
+    # Two handlers propose headers in frame 1: the later one (destination 7) wins,
+    # and every handler saw the original header (flag 0).
+    assert heads[1].proposed_head.destination == 7 and heads[1].head.destination == 7
+    assert heads[1].head.flag == 0
+    assert heads[2].proposed_head is None and heads[2].head.destination == 257 + 511
+    identity = TM.apply_handlers(done)
+    assert identity.filter(F.col("proposed_head").isNotNull()).count() == 0
