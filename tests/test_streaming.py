@@ -179,3 +179,19 @@ def test_compacted_prediction_log_gives_same_residuals(spark, small_dir, scratch
         "seq", F.round("range_residual_km", 9).alias("r"))
     want = PP.range_residuals(spark, small_dir).select("seq", F.round("residual_km", 9).alias("r"))
     assert rows_of(got, "seq", "r") == rows_of(want, "seq", "r")
+
+
+def test_telemetry_and_gateway_jobs_resume_after_restart(spark, small_dir, scratch):
+    from skylark.plans import gateway
+    out = _run_in_slices(small_dir, f"{scratch}/t", ["telemetry_frames"], lambda s, o: J.run_telemetry(spark, s, o))
+    cols = ("seq", "outcome", "out_topic", "n_params")
+    assert rows_of(J.read_telemetry_outcomes(spark, out), *cols) == \
+        rows_of(telemetry.telemetry_outcomes(spark, small_dir), *cols)
+    out = _run_in_slices(small_dir, f"{scratch}/i", ["inbound_packets"],
+                         lambda s, o: J.run_inbound_gateway(spark, s, o))
+    assert rows_of(J.read_inbound_gateway(spark, out), "seq", "reject_reason", "head_spacecraft") == \
+        rows_of(gateway.inbound_frames(spark, small_dir), "seq", "reject_reason", "head_spacecraft")
+    out = _run_in_slices(small_dir, f"{scratch}/o", ["uplink_frames"],
+                         lambda s, o: J.run_outbound_gateway(spark, s, o))
+    assert rows_of(J.read_outbound_gateway(spark, out), "seq", "reject_reason", "data_protocol", "packet") == \
+        rows_of(gateway.outbound_packets(spark, small_dir), "seq", "reject_reason", "data_protocol", "packet")
