@@ -59,3 +59,14 @@ def test_parameter_quartiles_rank(spark, mid_dir):
     got = telemetry.parameter_value_quantiles(spark, mid_dir).collect()
     assert {(r.spacecraft, r.code) for r in got} == set(groups)
     assert all(_rank_ok(groups[(r.spacecraft, r.code)], r.q, r.value) for r in got)
+
+
+def test_residual_quantiles_rank(spark, mid_dir):
+    from skylark.plans import predictions
+    groups = {}
+    for r in predictions.range_residual_rows(spark, mid_dir).collect():
+        if r.residual_km is not None:
+            groups.setdefault(r.source, []).append(abs(r.residual_km))
+    got = predictions.residual_quantiles(spark, mid_dir).collect()
+    assert {r.source for r in got} == set(groups)
+    assert all(_rank_ok(groups[r.source], r.q, r.abs_residual_km) for r in got)
