@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from skylark.llm.storage import saved
 
 CAPACITY = 1024
+# The last, shorter part of a document is cut at a multiple of this. Whole documents of 600 tokens
+# would leave 400 free in each sequence; round pieces fit together and the short ends fill what is left.
+GRAIN = 128
 SEPARATOR = 0
 # How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,8 +40,20 @@ def byte_encoding(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(ranks_file, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def cuts(tokens: int, capacity: int = CAPACITY, grain: int = GRAIN) -> list[tuple[int, int]]:
+    """Start and length of each piece of a document."""
+    whole, rest = tokens // capacity, tokens % capacity
+    pieces = [(k * capacity, capacity) for k in range(whole)]
+    short = rest % grain
+    if rest - short:
+        pieces.append((whole * capacity, rest - short))
+    if short:
+        pieces.append((tokens - short, short))
+    return pieces
+
+
 def cut_pieces(docs: DataFrame, ranks_file: str, key: str = "doc_id", capacity: int = CAPACITY) -> DataFrame:
-    """Token pieces of at most ``capacity``: each document's ids and a separator, cut only where a piece is full.
+    """Token pieces of at most ``capacity``: each document's ids and a separator.
 
     ``part`` and ``place`` identify a piece; ``rank`` numbers the pieces of one
     length within a part. Null and empty texts give the separator alone. The
@@ -54,8 +69,7 @@ def cut_pieces(docs: DataFrame, ranks_file: str, key: str = "doc_id", capacity:
                 for row, text in enumerate(rows.column("text")):
                     tokens = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype(np.int32)
                     ids += [tokens, np.array([SEPARATOR], np.int32)]
-                    for first in range(0, len(tokens) + 1, capacity):
-                        size = min(capacity, len(tokens) + 1 - first)
+                    for first, size in cuts(len(tokens) + 1, capacity):
                         owner.append(row)
                         start.append(first)
                         length.append(size)
