@@ -288,3 +288,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     found = connected(nodes, links)
     return (signed.join(found, (signed["set_id"] == found["node"]) & (signed["n"] > 0), "left")
             .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("label", "key").alias("component_id")))
+
+
+def keep_first(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` with one row of each component of near copies, the one with the smallest key.
+
+    Rows without words are kept unless another row has the same key. Of rows
+    that repeat a key, one stays; rows without a key all stay.
+    """
+    found = near_duplicates(docs, key)
+    first = found.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    named = docs.join(first, key, "left_semi").dropDuplicates([key])
+    return named.select(*docs.columns).unionByName(docs.where(F.col(key).isNull()))

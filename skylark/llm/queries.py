@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylark.llm import chat, contamination, html, jaccard, packing, quality, secrets
+from skylark.llm import chat, contamination, html, jaccard, language, packing, quality, secrets, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,3 +112,20 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     narrow = pieces.mapInArrow(check, pieces.drop("tokens").schema.add("ids_crc32", "long"))
     return packing.place_pieces(pieces, narrow).select(
         F.col("key").alias("doc_id"), "start", F.col("length").cast("long"), "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic; a third of the labels is held out to test the scores."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    fold = lambda key: F.crc32(F.col(key).cast("string")) % 3
+    model = toxicity.fit(docs, table(spark, folder, "labels"), learn=fold("_key") != 1)
+    scored = toxicity.with_toxicity(docs, model, "score")
+    return scored.select("doc_id", (fold("doc_id") == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The language of every document; a fifth of them is held out to test the choice."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.fit(docs, ~held_out, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
