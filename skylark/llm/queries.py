@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylark.llm import chat, contamination, html, jaccard, language, packing, quality, secrets, toxicity
+from skylark.llm import chat, contamination, html, jaccard, language, packing, passages, quality, secrets, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -129,3 +129,8 @@ def language_ids(spark: SparkSession, folder: str, tokenizers: str | None = None
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = language.fit(docs, ~held_out, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with another one."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
