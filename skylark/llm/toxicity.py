@@ -27,6 +27,7 @@ SPREAD = 7                  # bytes that a triple may span
 PIECE, STEP = 24, 16        # longer words are scored in overlapping pieces
 LANDMARKS = 256
 LABELLED_ROWS = 4_000
+CLEAN_WORDS = 30_000        # clean words that a machine is trained on, the hardest ones and others by hash
 LABELLED_CHARS = 20_000     # longer labelled texts are not used for training
 
 # Numbers of a to z, then 13 more for the last byte of letters with accents or of other scripts; other bytes are 0.
@@ -71,7 +72,7 @@ def letters_of(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
 
 def triple_sums(letters: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Sum of ``table`` over each row's triples, weighted by spread, over the length of its weights."""
-    total, square = np.zeros((len(letters), *table.shape[1:])), np.zeros(len(letters))
+    total, square = np.zeros((len(letters), *table.shape[1:]), table.dtype), np.zeros(len(letters), table.dtype)
     for at in range(PIECE - 1):
         first = letters[:, at]
         rows = np.flatnonzero(first)
@@ -112,7 +113,7 @@ def _support_vectors(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: flo
 
 def _triples_of(words: list[str]) -> np.ndarray:
     """Normalised triple vectors, one column per word."""
-    codes = np.zeros((KINDS ** 3, len(words)))
+    codes = np.zeros((KINDS ** 3, len(words)), np.float32)
     for k, word in enumerate(words):
         row = letters_of(np.frombuffer(word.encode(), np.uint8), np.array([0]), np.array([len(word.encode())]))[0]
         for at in range(PIECE - 1):
@@ -144,23 +145,29 @@ def train(rows: pd.DataFrame, landmarks: int = LANDMARKS, passes: int = 3) -> Mo
     values, vectors = np.linalg.eigh(basis.T @ basis)
     kept = values > 1e-3
     project = basis @ (vectors[:, kept] / np.sqrt(values[kept]))
+    project = project.astype(np.float32)
     known = sorted(odds)
     raw, bounds = wb.utf8(pa.array(known, pa.string()))
-    x = word_scores(raw, bounds[:-1], bounds[1:], project)
-    x = np.hstack((x, np.ones((len(x), 1))))
     number = {w: k for k, w in enumerate(known)}
-    bags = [np.array([number[w] for w in b], dtype=np.int64) for b in bags]
-    clean = np.array(sorted({k for b, t in zip(bags, toxic) if not t for k in b}))
+    suspects = [np.array([number[w] for w in b], dtype=np.int64) for b, t in zip(bags, toxic) if t and b]
+    clean = np.array([number[w] for w in good], dtype=np.int64)
+    clean = clean[np.argsort(wb.mix(clean.astype(np.uint64)), kind="stable")]
     score = np.array([odds[w] * (bad[w] > 2) for w in known])
-    for _ in range(passes):
-        worst = np.array([b[score[b].argmax()] for b, t in zip(bags, toxic) if t and len(b) and score[b].max() > 0], dtype=np.int64)
+    for done in range(passes):
+        worst = np.array([b[score[b].argmax()] for b in suspects if score[b].max() > 0], dtype=np.int64)
         if not len(worst):
             break
-        y = np.concatenate((np.ones(len(worst)), -np.ones(len(clean))))
+        hard = clean[np.argsort(-score[clean], kind="stable")][:CLEAN_WORDS // 2] if done else clean[:0]
+        others = np.unique(np.concatenate((hard, clean[:CLEAN_WORDS - len(hard)])))
+        # Each word enters once, with the weight of all the sentences it stands for.
+        worst, times = np.unique(worst, return_counts=True)
+        chosen = np.concatenate((worst, others))
+        x = word_scores(raw, bounds[chosen], bounds[chosen + 1], project).astype(float)
+        x = np.hstack((x, np.ones((len(x), 1))))
+        y = np.concatenate((np.ones(len(worst)), -np.ones(len(others))))
         # There are far more clean words, and one mistaken for an insult spoils a document: they weigh more in all.
-        weight = np.concatenate((np.full(len(worst), 1 / len(worst)), np.full(len(clean), 30 / len(clean)))) * 1000
-        w = _support_vectors(x[np.concatenate((worst, clean))], y, weight)
-        score = x @ w
+        w = _support_vectors(x, y, np.concatenate((times / times.sum(), np.full(len(others), 30 / len(others)))) * 1000)
+        score = word_scores(raw, bounds[:-1], bounds[1:], project @ w[:-1]) + w[-1]
     model = Model(project @ w[:-1], float(w[-1]), np.zeros(4))
     x = text_features(pa.array(rows["text"], pa.string()), model)
     return model._replace(verdict=_logistic(x, toxic.astype(float)))
