@@ -138,7 +138,7 @@ def score_texts(column: pa.Array, model: Model, tables: list[np.ndarray]) -> np.
         sums = forward(text[rows, :size[rows].max()], tables, model.chances)
         np.add.at(of_word, owner[rows], np.log(np.maximum(sums[size[rows], np.arange(len(rows))], 1e-300)))
     scores = [np.bincount(words.text, of_word[which, k], minlength=len(column)) for k in range(len(model.languages))]
-    return np.stack(scores, axis=1) if scores else np.zeros((len(column), 0))
+    return np.stack(scores, axis=1).astype(float) if scores else np.zeros((len(column), 0))
 
 
 def identify(docs: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:

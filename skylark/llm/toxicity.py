@@ -174,11 +174,19 @@ def train(rows: pd.DataFrame, landmarks: int = LANDMARKS, passes: int = 3) -> Mo
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    w = np.zeros(x.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(len(w)), x.T @ (y - p) - 1e-3 * w)
-    return w
+    """Weights of a logistic model; those of all columns but the last may not be negative, so that a
+    worse word never makes a text look better."""
+    used = np.ones(x.shape[1], dtype=bool)
+    while True:
+        w, part = np.zeros(used.sum()), x[:, used]
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(part @ w, -30, 30)))
+            w += np.linalg.solve((part * (p * (1 - p))[:, None]).T @ part + 1e-2 * np.eye(len(w)), part.T @ (y - p) - 1e-2 * w)
+        full = np.zeros(x.shape[1])
+        full[used] = w
+        if (full[:-1] >= 0).all():
+            return full
+        used[full[:-1].argmin()] = False
 
 
 def text_features(column: pa.Array, model: Model) -> np.ndarray:
@@ -198,7 +206,7 @@ def text_features(column: pa.Array, model: Model) -> np.ndarray:
     highest = np.full(len(column), -1.0)
     np.maximum.at(highest, owner, scores)
     bad = np.bincount(owner, np.maximum(scores, 0), minlength=len(column))
-    size = np.maximum(np.bincount(owner, minlength=len(column)), 1)
+    size = np.bincount(owner, minlength=len(column)) + 20  # a short text is not condemned by half a word
     return np.stack((np.clip(highest, -1, 3), np.log1p(bad), np.sqrt(bad / size), np.ones(len(column))), axis=1)
 
 
