@@ -62,8 +62,8 @@ def inbound_frames(packets: DataFrame, config_docs: DataFrame) -> DataFrame:
     """
     df = decode_header(packets.select("seq", "received_at", "data_protocol", "value"))
     df = C.with_config_version(df, config_docs)
-    members = C.broadcast_dim(C.mission_dim(config_docs).select(
-        F.col("version").alias("config_version"), "mission", "spacecraft", F.lit(True).alias("_member")), config_docs)
+    members = (C.mission_dim(config_docs).select(
+        F.col("version").alias("config_version"), "mission", "spacecraft", F.lit(True).alias("_member")))
     df = df.join(members, ["config_version", "mission", "spacecraft"], "left")
     reason = (F.when(~F.coalesce(F.col("data_protocol").isin(list(PROTOCOL_ENDIAN)), F.lit(False)),
                      F.lit("protocol"))
@@ -84,7 +84,9 @@ def inbound_frames(packets: DataFrame, config_docs: DataFrame) -> DataFrame:
         keep(F.col("type")).alias("head_type"),
         keep(F.col("flag")).alias("head_flag"),
         keep(F.col("transfer_type")).alias("head_transfer_type"),
-        keep(F.timestamp_millis(F.col("time_ms"))).alias("head_time"),
+        # A time beyond the year 9999 or before the year 1 is no time.
+        keep(F.when(F.col("time_ms").between(-62135596800000, 253402300799999),
+                    F.timestamp_millis("time_ms"))).alias("head_time"),
         keep(F.substring(F.col("value"), HEADER_SIZE + 1, F.length("value") - HEADER_SIZE)).alias("body"))
 
 
@@ -121,11 +123,11 @@ def outbound_packets(frames: DataFrame, config_docs: DataFrame) -> DataFrame:
     spacecraft, else 0; time in epoch milliseconds) followed by the payload.
     """
     df = C.with_config_version(frames, config_docs).withColumn("destination", F.col("head.destination"))
-    stations = C.broadcast_dim(station_protocols(config_docs), config_docs)
-    missions = C.broadcast_dim(C.mission_dim(config_docs)
+    stations = (station_protocols(config_docs))
+    missions = (C.mission_dim(config_docs)
                                .groupBy("version", "spacecraft").agg(F.min("mission").alias("_mission"))
                                .select(F.col("version").alias("config_version"),
-                                       F.col("spacecraft").alias("_sc"), "_mission"), config_docs)
+                                       F.col("spacecraft").alias("_sc"), "_mission"))
     df = (df.join(stations, ["config_version", "destination"], "left")
           .withColumn("_sc", F.col("head.spacecraft"))
           .join(missions, ["config_version", "_sc"], "left"))

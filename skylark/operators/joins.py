@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and interval (as-of) lookups.
+"""Interval (as-of) lookups.
 
 Spark has no as-of join. An interval lookup here is an equi-join on the key
 and a time bucket: each bounded interval is repeated once per bucket it
@@ -14,67 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side that may be broadcast to every task, in rows and in bytes of
-# its JSON form (a generous stand-in for its in-memory size). Dimensions built
-# from configuration replies stay far below both; anything larger goes
-# through a shuffle join planned by Spark.
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
-
-
-_PROVEN: dict[tuple, list] = {}
-
-
-def _remembered(df: DataFrame, tag: tuple, compute) -> bool:
-    """``compute()``, remembered for the same plan over the same input files
-    (the plan hash narrows the search, ``sameSemantics`` confirms a match)."""
-    try:
-        key = (df.semanticHash(), tuple(sorted(df.inputFiles()))) + tag
-    except Exception:
-        return compute()
-    for seen, result in _PROVEN.get(key, []):
-        if seen.sameSemantics(df):
-            return result
-    result = compute()
-    _PROVEN.setdefault(key, []).append((df, result))
-    return result
-
-
-def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
-                 byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows and its rows serialize to at
-    most ``byte_limit`` bytes. One job that reads at most ``limit + 1`` rows,
-    remembered for the same plan over the same input files, so a dimension that
-    several joins use is checked once."""
-    return _remembered(df, ("rows", limit, byte_limit), lambda: _measure(df, limit, byte_limit))
-
-
-def _measure(df: DataFrame, limit: int, byte_limit: int) -> bool:
-    probe = df.limit(limit + 1).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))),
-                   F.lit(0)).alias("bytes")).first()
-    return probe["n"] <= limit and probe["bytes"] <= byte_limit
-
-
-def small_source(source: DataFrame, text_col: str, byte_limit: int) -> bool:
-    """True when the text in ``text_col`` of ``source`` totals at most
-    ``byte_limit`` bytes (one aggregate, remembered like :func:`bounded_rows`).
-
-    Tables derived by parsing that text hold at most one row per entry and
-    each entry takes several bytes of text, so this bounds all of them."""
-    def total_ok() -> bool:
-        total = source.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
-        return total <= byte_limit
-
-    return _remembered(source, ("text", text_col, byte_limit), total_ok)
-
-
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after proving the side is small; otherwise leave the
-    choice to Spark (sort-merge, or adaptive re-planning from runtime sizes)."""
-    return F.broadcast(df) if bounded_rows(df, limit) else df
-
 
 def micros(ts: Column) -> Column:
     return F.unix_micros(ts)
@@ -82,17 +21,15 @@ def micros(ts: Column) -> Column:
 
 def interval_join(probe: DataFrame, intervals: DataFrame, keys: list[str], probe_ts: str,
                   start: str, end: str, bucket_seconds: int = 86_400,
-                  how: str = "left", broadcast_limit: int = BROADCAST_ROW_LIMIT,
-                  intervals_small: bool = False) -> DataFrame:
+                  how: str = "left") -> DataFrame:
     """Join each probe row to the interval ``[start, end)`` of its key holding ``probe_ts``.
 
     Intervals of one key must not overlap. A null ``start`` or ``end`` leaves
     that side open. Bounded intervals are repeated once per time bucket they
     overlap and matched on (keys, bucket); open intervals (at most one at
     each end of a key's history) are matched on the keys alone. Each probe
-    row meets only a handful of candidates either way, the probe is read
-    once and never broadcast, and the interval sides are broadcast only when
-    a row count proves them small. Interval columns other than the keys keep
+    row meets only a handful of candidates either way, and the probe is read
+    once. Which side is broadcast is left to Spark. Interval columns other than the keys keep
     their names, so rename them beforehand if they collide.
     """
     step = bucket_seconds * 1_000_000
@@ -106,13 +43,10 @@ def interval_join(probe: DataFrame, intervals: DataFrame, keys: list[str], probe
 
     ts = F.col(probe_ts)
     p = probe.withColumn("_bucket", F.floor(micros(ts) / step))
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if intervals_small else maybe_broadcast(df, broadcast_limit)
-
-    b = side(bounded.select(*[F.col(k).alias(f"_bk_{k}") for k in keys], "_bucket",
+    b = (bounded.select(*[F.col(k).alias(f"_bk_{k}") for k in keys], "_bucket",
                                        *[F.col(v).alias(f"_b_{v}") for v in values],
                                        F.lit(True).alias("_b_hit")))
-    o = side(open_.select(*[F.col(k).alias(f"_ok_{k}") for k in keys],
+    o = (open_.select(*[F.col(k).alias(f"_ok_{k}") for k in keys],
                           *[F.col(v).alias(f"_o_{v}") for v in values],
                           F.lit(True).alias("_o_hit")))
     cond_b = [p["_bucket"] == b["_bucket"]] + [p[k] == b[f"_bk_{k}"] for k in keys]

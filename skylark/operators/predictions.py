@@ -16,15 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skylark.operators.joins import interval_join, maybe_broadcast
+from skylark.operators.joins import interval_join
 from skylark.sources import config as C
 
 POINT = T.StructType([
     T.StructField("time", T.StringType()),
-    T.StructField("range", T.DoubleType()),
-    T.StructField("rangeRate", T.DoubleType()),
-    T.StructField("azimuth", T.DoubleType()),
-    T.StructField("elevation", T.DoubleType()),
+    # Read as text: a value that is no number makes that value null, not the document unreadable.
+    T.StructField("range", T.StringType()),
+    T.StructField("rangeRate", T.StringType()),
+    T.StructField("azimuth", T.StringType()),
+    T.StructField("elevation", T.StringType()),
 ])
 PREDICTION_XML = T.StructType([
     T.StructField("satellite", T.StructType([
@@ -50,7 +51,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """One row per reply with ``valid``, trimmed ids and its points as an array.
 
     A reply is valid when its XML parses and it has at least one point, every
-    point time being a parseable ISO 8601 time. ``points`` keeps document order,
+    point time being a parseable ISO 8601 time. It is ``usable`` as a series when
+    its XML parses and any point has such a time. ``points`` keeps document order,
     each point with its position ``pos`` and ``epoch``.
     """
     doc = F.from_xml("data_str", PREDICTION_XML, {"rowTag": "prediction", "mode": "PERMISSIVE"})
@@ -59,10 +61,10 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     points = F.transform(raw_points, lambda p, i: F.struct(
         i.alias("pos"),
         F.try_to_timestamp(p["time"]).alias("epoch"),
-        p["range"].alias("range"),
-        p["rangeRate"].alias("range_rate"),
-        p["azimuth"].alias("azimuth"),
-        p["elevation"].alias("elevation"),
+        p["range"].try_cast("double").alias("range"),
+        p["rangeRate"].try_cast("double").alias("range_rate"),
+        p["azimuth"].try_cast("double").alias("azimuth"),
+        p["elevation"].try_cast("double").alias("elevation"),
         p["time"].alias("time_text"),
     ))
     parsed = parsed.select(
@@ -72,6 +74,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         (F.col("x").isNotNull() & F.col("x._corrupt_record").isNull()).alias("parses"),
         points.alias("points"))
     all_times = F.forall("points", lambda p: p["epoch"].isNotNull())
+    some_time = F.exists("points", lambda p: p["epoch"].isNotNull())
+    parsed = parsed.withColumn("usable", F.col("parses") & F.coalesce(some_time, F.lit(False)))
     return parsed.withColumn(
         "valid",
         F.col("parses") & F.coalesce(F.size("points") > 0, F.lit(False))
@@ -123,29 +127,30 @@ def resolve_ids(parsed: DataFrame, config_docs: DataFrame) -> DataFrame:
     """Adds ``spacecraft`` and ``source`` from the catalogue and device maps of
     the configuration version in effect when the reply was received."""
     with_v = C.with_config_version(parsed, config_docs, "received_at", "_v")
-    cat = C.broadcast_dim(C.satellite_catalog_dim(config_docs)
-                          .withColumnRenamed("version", "_v").withColumnRenamed("name", "sat_id"), config_docs)
-    dev = C.broadcast_dim(C.device_dim(config_docs)
-                          .withColumnRenamed("version", "_v").withColumnRenamed("name", "station_name"), config_docs)
+    cat = (C.satellite_catalog_dim(config_docs)
+                          .withColumnRenamed("version", "_v").withColumnRenamed("name", "sat_id"))
+    dev = (C.device_dim(config_docs)
+                          .withColumnRenamed("version", "_v").withColumnRenamed("name", "station_name"))
     return (with_v.join(cat, ["_v", "sat_id"], "left")
             .join(dev, ["_v", "station_name"], "left")
             .drop("_v"))
 
 
 def series_versions(resolved: DataFrame, materialize=None) -> DataFrame:
-    """Every valid reply that names a known key, as a series version.
+    """Every usable reply that names a known key, as a series version.
 
-    ``version`` is the reply ``seq``; ``points`` the reply's points sorted by
-    epoch with repeated epochs removed. When ``materialize`` is given, it is
+    ``version`` is the reply ``seq``; ``points`` the reply's points that have a
+    time, sorted by epoch with repeated epochs removed. When ``materialize`` is given, it is
     applied before invalid replies are dropped, so the validity filter reads
     the stored rows instead of being pushed down into the document parsing.
     """
-    rows = (with_series_points(resolved)
-            .select("spacecraft", "source", F.col("seq").alias("version"), "received_at", "points", "valid"))
+    timed = resolved.withColumn("points", F.filter("points", lambda p: p["epoch"].isNotNull()))
+    rows = (with_series_points(timed)
+            .select("spacecraft", "source", F.col("seq").alias("version"), "received_at", "points", "usable"))
     if materialize is not None:
         rows = materialize(rows)
-    return (rows.filter(F.col("valid") & F.col("spacecraft").isNotNull() & F.col("source").isNotNull())
-            .drop("valid"))
+    return (rows.filter(F.col("usable") & F.col("spacecraft").isNotNull() & F.col("source").isNotNull())
+            .drop("usable"))
 
 
 def latest_series(versions: DataFrame) -> DataFrame:
@@ -273,8 +278,7 @@ def predict_at(samples: DataFrame, versions: DataFrame, ts_col: str = "sample_ti
     (version, time bucket) plus a range predicate.
     """
     step = SEGMENT_BUCKET_SECONDS * 1_000_000
-    # Segments grow with the number of replies: broadcast only when counted small.
-    seg = maybe_broadcast(segments(versions, max_gap_seconds, method))
+    seg = segments(versions, max_gap_seconds, method)
     s = samples.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts_col)) / step))
     t = F.col(ts_col)
     cond = ((s["series_version"] == seg["series_version"]) & (s["_bucket"] == seg["_bucket"])

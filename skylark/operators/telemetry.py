@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylark.functions import binary as B
-from skylark.operators.joins import maybe_broadcast
 from skylark.sources import config as C
 
 TELEMETRY_PAYLOAD = "ttc.TelemeterFrame"
@@ -58,13 +57,13 @@ def with_configuration(frames: DataFrame, config_docs: DataFrame, formulas: Data
     never shuffled for them.
     """
     df = C.with_config_version(frames, config_docs)
-    sc = C.broadcast_dim(C.spacecraft_dim(config_docs)
+    sc = (C.spacecraft_dim(config_docs)
                          .select(F.col("version").alias("config_version"),
-                                 F.col("spacecraft").alias("_sc"), F.lit(True).alias("configured")), config_docs)
-    fm = maybe_broadcast(formula_maps(formulas).withColumnRenamed("spacecraft", "_sc"))
-    lm = C.broadcast_dim(limit_maps(C.parameter_limits_dim(config_docs))
+                                 F.col("spacecraft").alias("_sc"), F.lit(True).alias("configured")))
+    fm = (formula_maps(formulas).withColumnRenamed("spacecraft", "_sc"))
+    lm = (limit_maps(C.parameter_limits_dim(config_docs))
                          .withColumnRenamed("version", "config_version")
-                         .withColumnRenamed("spacecraft", "_sc"), config_docs)
+                         .withColumnRenamed("spacecraft", "_sc"))
     df = df.withColumn("_sc", F.col("head.spacecraft"))
     return (df.join(sc, ["config_version", "_sc"], "left")
             .join(fm, ["_sc"], "left")
@@ -262,7 +261,7 @@ def apply_handlers(frames: DataFrame, rules: DataFrame | None = None) -> DataFra
     keyed = (rules.groupBy("spacecraft")
              .agg(F.map_from_entries(F.collect_list(F.struct(
                  "code", F.struct("action", "argument")))).alias("_rules")))
-    per_sc = maybe_broadcast(keyed.filter(F.col("spacecraft").isNotNull())
+    per_sc = (keyed.filter(F.col("spacecraft").isNotNull())
                              .withColumnRenamed("spacecraft", "_sc"))
     # A global aggregate yields exactly one row, even with no such rules.
     any_sc = (rules.filter(F.col("spacecraft").isNull())
@@ -278,8 +277,8 @@ def apply_handlers(frames: DataFrame, rules: DataFrame | None = None) -> DataFra
         v = x["value_number"]
         new_v = (F.when(action == "scale", v * arg).when(action == "offset", v + arg).otherwise(v))
         head = F.col("head")
-        new_head = (F.when(action == "set_flag", head.withField("flag", v.cast("int")))
-                    .when(action == "set_destination", head.withField("destination", v.cast("bigint"))))
+        new_head = (F.when(action == "set_flag", head.withField("flag", v.try_cast("int")))
+                    .when(action == "set_destination", head.withField("destination", v.try_cast("bigint"))))
         return (x.withField("value_number", new_v)
                 .withField("value", F.coalesce(x["value_label"], new_v.cast("string")))
                 .withField("new_head", new_head))

@@ -30,8 +30,8 @@ def mission_membership(spark: SparkSession, base_dir: str) -> DataFrame:
     valid = packets.filter(F.col("data_protocol").isin(1, 2) & (F.length("value") >= G.HEADER_SIZE))
     dec = one_per_seq(G.decode_header(valid).select("seq", "received_at", "mission", "spacecraft"))
     dec = C.with_config_version(dec, config)
-    members = C.broadcast_dim(C.mission_dim(config).select(
-        F.col("version").alias("config_version"), "mission", "spacecraft", F.lit(True).alias("member")), config)
+    members = (C.mission_dim(config).select(
+        F.col("version").alias("config_version"), "mission", "spacecraft", F.lit(True).alias("member")))
     return (dec.join(members, ["config_version", "mission", "spacecraft"], "left")
             .select("seq", F.coalesce("member", F.lit(False)).alias("member")))
 
@@ -47,7 +47,7 @@ def resolve_destination(spark: SparkSession, base_dir: str) -> DataFrame:
                          .filter(F.col("head.type") == G.COMMAND)
                          .select("seq", "received_at", F.col("head.destination").alias("destination")))
     df = C.with_config_version(frames, config)
-    stations = C.broadcast_dim(G.station_protocols(config), config)
+    stations = (G.station_protocols(config))
     df = df.join(stations, ["config_version", "destination"], "left")
     usable = F.col("station_protocol").isNotNull()
     return df.select("seq", F.when(usable, F.col("station_protocol")).cast("int").alias("data_protocol"),

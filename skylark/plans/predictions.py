@@ -63,7 +63,7 @@ def series_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     config = _config(spark, base_dir)
     return P.series_versions(P.resolve_ids(parsed_replies(spark, base_dir), config),
-                             materialize=lambda df: materialize(df, reuse=True))
+                             materialize=materialize)
 
 
 def prediction_points(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,9 +39,9 @@ def configured_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     frames = one_per_seq(read_table(spark, base_dir, "telemetry_frames")
                          .select("seq", "received_at", F.col("head.spacecraft").alias("_sc")))
     with_v = C.with_config_version(frames, config)
-    sc = C.broadcast_dim(C.spacecraft_dim(config).select(
+    sc = (C.spacecraft_dim(config).select(
         F.col("version").alias("config_version"), F.col("spacecraft").alias("_sc"),
-        F.lit(True).alias("configured")), config)
+        F.lit(True).alias("configured")))
     return (with_v.join(sc, ["config_version", "_sc"], "left")
             .select("seq", F.coalesce("configured", F.lit(False)).alias("configured")))
 
@@ -54,9 +54,9 @@ def attach_limits(spark: SparkSession, base_dir: str) -> DataFrame:
                          .select("seq", "received_at", "head", "packages"))
     with_v = C.with_config_version(frames, config)
     params = TM.flatten(with_v.withColumn("_sc", F.col("head.spacecraft")), "config_version", "_sc")
-    limits = C.broadcast_dim(C.parameter_limits_dim(config).select(
+    limits = (C.parameter_limits_dim(config).select(
         F.col("version").alias("config_version"), F.col("spacecraft").alias("_sc"),
-        "code", "lower_limit", "upper_limit"), config)
+        "code", "lower_limit", "upper_limit"))
     return (params.join(limits, ["config_version", "_sc", "code"], "left")
             .select("seq", "pkg", "pos", "code", "lower_limit", "upper_limit"))
 

@@ -38,20 +38,20 @@ def build_session(master: str | None = None, app_name: str = "skylark",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local run or a test), a private folder is
-    created and registered, so ``DataFrame.checkpoint`` and the jobs below work.
+    A local session that names none gets a private folder, so
+    ``DataFrame.checkpoint`` and the jobs below work. On a cluster the folder
+    must be set: executors and driver share no local one.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="skylark-")
         spark.conf.set("spark.checkpoint.dir", base)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(base)
-    except Exception:
-        pass
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
@@ -60,36 +60,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/skylark/{job}/{uuid.uuid4().hex}"
 
 
-_MATERIALIZED: dict[tuple, list] = {}
-
-
-def materialize(df, reuse: bool = False):
+def materialize(df):
     """Cut the lineage of a small, reused intermediate result: a reliable
     checkpoint into the shared folder, so later branches read it instead of
     re-running (for example) document parsing, and a lost executor does not
-    force a recomputation from the source tables.
-
-    With ``reuse``, a checkpoint taken earlier in this session of the same
-    plan over the same input files is returned instead of a new one (the plan
-    hash narrows the search, ``sameSemantics`` confirms the match).
-    """
-    key = None
-    if reuse:
-        try:
-            key = (df.semanticHash(), tuple(sorted(df.inputFiles())))
-        except Exception:
-            key = None
-        for source, done in _MATERIALIZED.get(key, []) if key is not None else []:
-            if source.sameSemantics(df):
-                return done
+    force a recomputation from the source tables."""
     shared_dir(df.sparkSession)
     # Without a persisted copy the checkpoint job would compute the lineage a
     # second time after the counting job.
     df.persist()
     try:
-        done = df.checkpoint(eager=True)
+        return df.checkpoint(eager=True)
     finally:
         df.unpersist()
-    if key is not None:
-        _MATERIALIZED.setdefault(key, []).append((df, done))
-    return done

@@ -13,25 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skylark.operators.joins import interval_join, maybe_broadcast, small_source
+from skylark.operators.joins import interval_join
 
 HEX = r"^[0-9A-Fa-f]+$"
 
-# Total reply text below which every dimension parsed from it may be broadcast:
-# each dimension row comes from a JSON entry of at least a few bytes, so this
-# caps them at a few million rows and a small multiple of this size in memory.
-CONFIG_TEXT_LIMIT = 16 * 1024 * 1024
-
-
-def config_is_small(config_docs: DataFrame) -> bool:
-    return small_source(config_docs, "body", CONFIG_TEXT_LIMIT)
-
-
-def broadcast_dim(dim: DataFrame, config_docs: DataFrame) -> DataFrame:
-    """Broadcast a dimension parsed from ``config_docs`` when the replies are
-    provably small; otherwise check the dimension itself."""
-    return F.broadcast(dim) if config_is_small(config_docs) else maybe_broadcast(dim)
-
 SPACECRAFT_LIST = T.StructType([T.StructField("data", T.StructType([
     T.StructField("list", T.ArrayType(T.StructType([
         T.StructField("spacecraftId", T.StringType()),
@@ -74,7 +59,7 @@ def hex_to_long(text: Column) -> Column:
     """Hexadecimal text (either case, surrounding blanks ignored) as a number;
     null when it is not hexadecimal or does not fit 63 bits."""
     t = F.trim(text)
-    return F.when(t.rlike(HEX) & (F.length(F.regexp_replace(t, "^0+", "")) <= 15),
+    return F.when(t.rlike(HEX) & F.regexp_replace(t, "^0+", "").rlike("^([0-7]?.{0,15})$"),
                   F.conv(t, 16, 10).cast("bigint"))
 
 
@@ -89,14 +74,15 @@ def _replies(config_docs: DataFrame, endpoint: str, schema: T.StructType) -> Dat
 def config_versions(config_docs: DataFrame) -> DataFrame:
     """One row per snapshot: ``version`` and the interval ``[valid_from, valid_to)``
     of receive times it governs. A snapshot takes effect when its first reply
-    is fetched; records received before the first snapshot use the smallest
-    version."""
+    is fetched and gives way to the first fetch of any later version, whatever
+    the order of fetches; records received before the first snapshot use the
+    smallest version."""
     firsts = config_docs.groupBy("version").agg(F.min("fetched_at").alias("valid_from"))
     # One row per snapshot, so ordering them globally is cheap. The first
     # snapshot is open towards the past, the last one towards the future.
     w = Window.orderBy("version")
     return (firsts
-            .withColumn("valid_to", F.lead("valid_from").over(w))
+            .withColumn("valid_to", F.min("valid_from").over(w.rowsBetween(1, Window.unboundedFollowing)))
             .withColumn("valid_from", F.when(F.row_number().over(w) > 1, F.col("valid_from"))))
 
 
@@ -104,8 +90,7 @@ def with_config_version(df: DataFrame, config_docs: DataFrame, ts_col: str = "re
                         out: str = "config_version") -> DataFrame:
     """Attach the configuration version in effect at ``ts_col``."""
     versions = config_versions(config_docs).withColumnRenamed("version", out)
-    return interval_join(df, versions, [], ts_col, "valid_from", "valid_to",
-                         intervals_small=config_is_small(config_docs)).drop("valid_from", "valid_to")
+    return interval_join(df, versions, [], ts_col, "valid_from", "valid_to").drop("valid_from", "valid_to")
 
 
 # ---------------------------------------------------------------- dimensions

@@ -51,7 +51,7 @@ def encode_message(df: DataFrame, message: str, fields: dict, topic, key=None) -
 def decode(records: DataFrame, message: str) -> DataFrame:
     """Typed rows of ``message`` records plus ``valid``; malformed values are
     kept with ``valid = false`` so callers can quarantine them."""
-    schema = MESSAGES[message].add("_corrupt_record", T.StringType())
+    schema = T.StructType([*MESSAGES[message].fields, T.StructField("_corrupt_record", T.StringType())])
     text = F.decode(F.col("value"), "UTF-8")
     parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     df = records.withColumn("m", parsed)

@@ -114,16 +114,14 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None, landing: bool = False) -> DataFrame:
     """The same table as a file stream.
 
-    In an archive folder every new file named after the table is a new slice
-    of the broker topic; in a landing folder (``landing=True``) the table has
+    In an archive folder every new file named after the table, and every new
+    file in a folder of that name, is a new slice of the broker topic; in a landing folder (``landing=True``) the table has
     its own sub-folder and every new file in it is a new slice.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if not landing:
-        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{base_dir.rstrip('/')}/{name}" if landing else base_dir)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}" + ("" if landing else "*.parquet"))
 
 
 def one_per_seq(df: DataFrame) -> DataFrame:

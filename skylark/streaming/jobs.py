@@ -1,9 +1,9 @@
 """Structured Streaming jobs.
 
 Every job reads its broker table as a file stream (a new file in the source
-folder is a new slice of the topic), removes archive copies with a bounded
-watermark de-duplication on ``seq``, and writes through ``foreachBatch`` into
-idempotent sinks (see :mod:`skylark.streaming.sinks`). Configuration tables
+folder is a new slice of the topic), takes every record once however late or
+often it arrives, and writes through ``foreachBatch`` into idempotent sinks
+(see :mod:`skylark.streaming.sinks`). Configuration tables
 are read again inside every micro-batch, so a new snapshot applies to later
 records and never revises output already written.
 
@@ -29,50 +29,50 @@ from skylark.sources import config as C
 from skylark.sources.tables import read_table, stream_table
 from skylark.streaming import sinks as S
 
-# How long (in processing time) an archive copy of a record may trail the first
-# copy and still be recognised; de-duplication state older than this is dropped.
-DEDUP_DELAY = "1 hour"
-# How far behind the newest event time a record may arrive and still be counted
-# in its hourly window; delayed frames arrive up to two days late.
-LATE_DELAY = "72 hours"
-
 
 def _checkpoint(out_dir: str, name: str) -> str:
     return f"{out_dir}/_checkpoints/{name}"
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], out_dir: str,
-                  name: str, output_mode: str = "append") -> None:
-    """Process everything available now through ``handler`` and stop."""
+                  name: str, once: list[str] | None = None) -> None:
+    """Process everything available now through ``handler`` and stop.
+
+    ``once``: the columns that identify a record; the handler then gets only
+    records that no earlier batch had.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not once:
+            return handler(batch, batch_id)
+        fresh = S.first_copies(batch, f"{out_dir}/_taken/{name}", batch_id, once)
+        try:
+            handler(fresh.drop("_day"), batch_id)
+        finally:
+            fresh.unpersist()
+
     query = (stream.writeStream.queryName(f"{name}_{abs(hash(out_dir)) % 10**8}")
-             .outputMode(output_mode)
-             .foreachBatch(handler)
+             .foreachBatch(handle)
              .option("checkpointLocation", _checkpoint(out_dir, name))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
-def distinct_stream(spark: SparkSession, source_dir: str, table: str,
-                    max_files_per_trigger: int | None = None, landing: bool = False,
-                    event_time: str | None = None, delay: str = DEDUP_DELAY) -> DataFrame:
-    """The table as a stream with archive copies removed.
+def config_of_batch(spark: SparkSession, config_dir: str, out_dir: str, name: str, batch_id: int) -> DataFrame:
+    """The configuration replies known when this batch first ran.
 
-    By default the de-duplication state is bounded by arrival (processing)
-    time, so no record is ever treated as late: results do not depend on the
-    order in which records arrive. Windowed jobs pass ``event_time`` (a
-    column, or a field of ``head``) instead; one watermark serves the whole
-    query, and records later than ``delay`` behind it are dropped.
+    The newest version is logged before any output is written, so a replay
+    after a new snapshot decides as the first attempt did.
     """
-    stream = stream_table(spark, source_dir, table, max_files_per_trigger, landing)
-    if event_time is None:
-        return (stream.withColumn("_arrival", F.current_timestamp())
-                .withWatermark("_arrival", delay)
-                .dropDuplicatesWithinWatermark(["seq"])
-                .drop("_arrival"))
-    if event_time not in stream.columns:
-        stream = stream.withColumn(event_time, F.col(f"head.{event_time}"))
-    return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(["seq"])
+    config, path = read_table(spark, config_dir, "config_docs"), f"{out_dir}/_config/{name}"
+    logged = None
+    if S.exists(spark, path):
+        logged = spark.read.parquet(path).where(F.col(S.BATCH_COL) == batch_id).agg(F.max("newest")).first()[0]
+    if logged is None:
+        newest = config.agg(F.max("version").alias("newest"))
+        S.write_batch(newest, path, batch_id)
+        logged = newest.first()[0]
+    return config.where(F.col("version") <= F.lit(logged))
 
 
 def _persisted(batch: DataFrame) -> DataFrame:
@@ -90,17 +90,17 @@ def run_prediction_table(spark: SparkSession, source_dir: str, out_dir: str,
     config_dir = config_dir or source_dir
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        config = read_table(spark, config_dir, "config_docs")
+        config = config_of_batch(spark, config_dir, out_dir, "prediction_table", batch_id)
         parsed = _persisted(P.parse_replies(batch))
         resolved = P.resolve_ids(parsed, config)
         S.write_batch(P.series_versions(resolved), f"{out_dir}/prediction_versions", batch_id)
-        invalid = parsed.filter(~F.col("valid")).select(
+        invalid = parsed.filter(~F.col("usable")).select(
             "seq", "received_at", F.lit("invalid_reply").alias("reason"))
         S.write_batch(invalid, f"{out_dir}/quarantine/prediction_replies", batch_id)
         parsed.unpersist()
 
-    stream = distinct_stream(spark, source_dir, "prediction_replies", max_files_per_trigger, landing)
-    run_available(stream, handle, out_dir, "prediction_table")
+    stream = stream_table(spark, source_dir, "prediction_replies", max_files_per_trigger, landing)
+    run_available(stream, handle, out_dir, "prediction_table", once=["seq"])
 
 
 _VERSIONS_SCHEMA = T.StructType([
@@ -119,10 +119,9 @@ def _version_log(spark: SparkSession, out_dir: str) -> DataFrame:
     compacted snapshot, if any, plus every batch written after it."""
     empty = spark.createDataFrame([], _VERSIONS_SCHEMA)
     log = S.read_batches(spark, f"{out_dir}/prediction_versions", empty)
-    try:
-        snapshots = spark.read.parquet(f"{out_dir}/prediction_snapshots")
-    except Exception:
+    if not S.exists(spark, f"{out_dir}/prediction_snapshots"):
         return log
+    snapshots = spark.read.parquet(f"{out_dir}/prediction_snapshots")
     upto = snapshots.agg(F.max("upto")).first()[0]
     if upto is None:
         return log
@@ -207,8 +206,8 @@ def run_tracking(spark: SparkSession, source_dir: str, out_dir: str,
         records.unpersist()
         batch.unpersist()
 
-    stream = distinct_stream(spark, source_dir, "tracking_frames", max_files_per_trigger)
-    run_available(stream, handle, out_dir, "tracking")
+    stream = stream_table(spark, source_dir, "tracking_frames", max_files_per_trigger)
+    run_available(stream, handle, out_dir, "tracking", once=["seq"])
 
 
 def read_tracking_records(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -232,8 +231,8 @@ def run_error_feed(spark: SparkSession, source_dir: str, out_dir: str,
         S.write_batch(counts, f"{out_dir}/error_totals", batch_id)
         errors.unpersist()
 
-    stream = distinct_stream(spark, source_dir, "tracking_frames", max_files_per_trigger)
-    run_available(stream, handle, out_dir, "error_feed")
+    stream = stream_table(spark, source_dir, "tracking_frames", max_files_per_trigger)
+    run_available(stream, handle, out_dir, "error_feed", once=["seq"])
 
 
 def read_error_totals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -244,55 +243,43 @@ def read_error_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_hourly_errors(spark: SparkSession, source_dir: str, out_dir: str,
                       max_files_per_trigger: int | None = None) -> None:
-    """Errors per hour of frame time, as a windowed streaming aggregation.
+    """Errors per hour of frame time.
 
-    The watermark on frame time lets late frames (up to ``LATE_DELAY``)
-    update their own hour; updated windows are upserted into a keyed table.
+    Each batch appends its counts per window and readers add them up, so a
+    frame counts in its own hour however late it arrives.
     """
-    frames = distinct_stream(spark, source_dir, "tracking_frames", max_files_per_trigger,
-                             event_time="time", delay=LATE_DELAY)
-    errors = (frames.withColumn("reject_reason", TR.reject_reason())
-              .filter(F.col("reject_reason").isNotNull())
-              .select(F.col("time").alias("frame_time"),
-                      F.col("head.spacecraft").alias("spacecraft"),
-                      F.col("head.source").alias("source"), F.col("head.type").alias("bid")))
-    counts = (errors.groupBy(F.window("frame_time", "1 hour").alias("w"), "spacecraft", "source", "bid")
-              .agg(F.count(F.lit(1)).alias("error_count"))
-              .select(F.col("w.start").alias("window_start"), "spacecraft", "source", "bid", "error_count"))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        S.upsert(batch, f"{out_dir}/hourly_errors", batch_id)
+        errors = batch.where(TR.reject_reason().isNotNull()).select(
+            F.window("head.time", "1 hour").start.alias("window_start"), F.col("head.spacecraft").alias("spacecraft"),
+            F.col("head.source").alias("source"), F.col("head.type").alias("bid"))
+        counts = errors.groupBy("window_start", "spacecraft", "source", "bid").agg(F.count(F.lit(1)).alias("error_count"))
+        S.write_batch(counts, f"{out_dir}/hourly_errors", batch_id)
 
-    run_available(counts, handle, out_dir, "hourly_errors", output_mode="update")
+    stream = stream_table(spark, source_dir, "tracking_frames", max_files_per_trigger)
+    run_available(stream, handle, out_dir, "hourly_errors", once=["seq"])
 
 
 def read_hourly_errors(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = spark.read.parquet(f"{out_dir}/hourly_errors")
-    return S.latest_per_key(log, ["window_start", "spacecraft", "source", "bid"]).select(
-        "window_start", "spacecraft", "source", "bid", F.col("error_count").cast("bigint"))
+    return (spark.read.parquet(f"{out_dir}/hourly_errors").groupBy("window_start", "spacecraft", "source", "bid")
+            .agg(F.sum("error_count").cast("bigint").alias("error_count")))
 
 
 def run_station_traffic(spark: SparkSession, source_dir: str, out_dir: str,
                         max_files_per_trigger: int | None = None) -> None:
-    """Frames per station, output topic and hour of arrival."""
-    frames = distinct_stream(spark, source_dir, "tracking_frames", max_files_per_trigger,
-                             event_time="received_at", delay=LATE_DELAY)
-    counts = (frames.select("received_at", F.col("head.source").alias("source"),
-                            TR.out_topic().alias("out_topic"))
-              .groupBy(F.window("received_at", "1 hour").alias("w"), "source", "out_topic")
-              .agg(F.count(F.lit(1)).alias("frames"))
-              .select(F.col("w.start").alias("window_start"), "source", "out_topic", "frames"))
-
+    """Frames per station, output topic and hour of arrival, counted like :func:`run_hourly_errors`."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        S.upsert(batch, f"{out_dir}/station_traffic", batch_id)
+        counts = (batch.select(F.window("received_at", "1 hour").start.alias("window_start"),
+                               F.col("head.source").alias("source"), TR.out_topic().alias("out_topic"))
+                  .groupBy("window_start", "source", "out_topic").agg(F.count(F.lit(1)).alias("frames")))
+        S.write_batch(counts, f"{out_dir}/station_traffic", batch_id)
 
-    run_available(counts, handle, out_dir, "station_traffic", output_mode="update")
+    stream = stream_table(spark, source_dir, "tracking_frames", max_files_per_trigger)
+    run_available(stream, handle, out_dir, "station_traffic", once=["seq"])
 
 
 def read_station_traffic(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = spark.read.parquet(f"{out_dir}/station_traffic")
-    return S.latest_per_key(log, ["window_start", "source", "out_topic"]).select(
-        "window_start", "source", "out_topic", F.col("frames").cast("bigint"))
+    return (spark.read.parquet(f"{out_dir}/station_traffic").groupBy("window_start", "source", "out_topic")
+            .agg(F.sum("frames").cast("bigint").alias("frames")))
 
 
 # ------------------------------------------------------------ topics
@@ -305,8 +292,8 @@ def run_topic_sink(spark: SparkSession, source_dir: str, out_dir: str,
                                TR.record_key().alias("record_key"), "payload")
         S.write_batch(records, f"{out_dir}/topics", batch_id, ["out_topic"])
 
-    stream = distinct_stream(spark, source_dir, "tracking_frames", max_files_per_trigger)
-    run_available(stream, handle, out_dir, "topic_sink")
+    stream = stream_table(spark, source_dir, "tracking_frames", max_files_per_trigger)
+    run_available(stream, handle, out_dir, "topic_sink", once=["seq"])
 
 
 def parse_topics(topics) -> list[str]:
@@ -321,12 +308,12 @@ def run_topic_scan(spark: SparkSession, source_dir: str, out_dir: str, topics,
     """Read the given topics of a table as one stream (no de-duplication across
     topics; archive copies of one record are still one record)."""
     wanted = parse_topics(topics)
-    stream = distinct_stream(spark, source_dir, table).filter(F.col("topic").isin(wanted))
+    stream = stream_table(spark, source_dir, table).filter(F.col("topic").isin(wanted))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         S.write_batch(batch.select("seq", "topic"), f"{out_dir}/scanned", batch_id)
 
-    run_available(stream, handle, out_dir, "topic_scan")
+    run_available(stream, handle, out_dir, "topic_scan", once=["seq"])
 
 
 # ------------------------------------------------------------ telemetry
@@ -341,11 +328,14 @@ def run_telemetry(spark: SparkSession, source_dir: str, out_dir: str,
     versions each batch used are logged so a replay can be checked.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        config = read_table(spark, source_dir, "config_docs")
+        config = config_of_batch(spark, source_dir, out_dir, "telemetry", batch_id)
         formulas = read_table(spark, source_dir, "formulas")
         frames = TM.with_configuration(batch.withColumn("original_packages", F.col("packages")),
                                        config, formulas)
-        done = _persisted(TM.process_frames(frames))
+        # Only what the outputs need is kept: not the formula and limit maps that every frame was joined with.
+        done = _persisted(TM.process_frames(frames).select(
+            "seq", "received_at", "outcome", "out_topic", "n_params", "config_version", "head", "payload_type",
+            "packages", "original_packages"))
         results = done.filter(F.col("outcome").isin("processed", "forwarded")).select(
             "seq", "received_at", "outcome", "out_topic", "n_params", "config_version", "head",
             "payload_type",
@@ -360,8 +350,8 @@ def run_telemetry(spark: SparkSession, source_dir: str, out_dir: str,
         S.write_batch(used, f"{out_dir}/config_log", batch_id)
         done.unpersist()
 
-    stream = distinct_stream(spark, source_dir, "telemetry_frames", max_files_per_trigger)
-    run_available(stream, handle, out_dir, "telemetry")
+    stream = stream_table(spark, source_dir, "telemetry_frames", max_files_per_trigger)
+    run_available(stream, handle, out_dir, "telemetry", once=["seq"])
 
 
 def read_telemetry_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -377,27 +367,27 @@ def run_config_pairing(spark: SparkSession, source_dir: str, out_dir: str,
     """Pair each telemetry frame with the configuration in effect when it
     arrived, logging the versions each micro-batch used."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        config = read_table(spark, source_dir, "config_docs")
+        config = config_of_batch(spark, source_dir, out_dir, "config_pairing", batch_id)
         with_v = C.with_config_version(batch.select("seq", "received_at", "head"), config)
         sc = C.spacecraft_dim(config).select(F.col("version").alias("config_version"),
                                              F.col("spacecraft").alias("_sc"), F.lit(True).alias("configured"))
         paired = _persisted(with_v.withColumn("_sc", F.col("head.spacecraft"))
-                            .join(F.broadcast(sc), ["config_version", "_sc"], "left")
+                            .join(sc, ["config_version", "_sc"], "left")
                             .select("seq", "config_version",
                                     F.coalesce("configured", F.lit(False)).alias("configured")))
         S.write_batch(paired, f"{out_dir}/paired", batch_id)
         S.write_batch(paired.groupBy("config_version").count(), f"{out_dir}/config_log", batch_id)
         paired.unpersist()
 
-    stream = distinct_stream(spark, source_dir, "telemetry_frames", max_files_per_trigger)
-    run_available(stream, handle, out_dir, "config_pairing")
+    stream = stream_table(spark, source_dir, "telemetry_frames", max_files_per_trigger)
+    run_available(stream, handle, out_dir, "config_pairing", once=["seq"])
 
 
 def run_parameter_latest(spark: SparkSession, source_dir: str, out_dir: str,
                          max_files_per_trigger: int | None = None) -> None:
     """Upsert the latest calibrated value and health per spacecraft and code."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        config = read_table(spark, source_dir, "config_docs")
+        config = config_of_batch(spark, source_dir, out_dir, "parameter_latest", batch_id)
         formulas = read_table(spark, source_dir, "formulas")
         done = TM.process_frames(TM.with_configuration(batch, config, formulas))
         params = TM.flatten(done.withColumn("spacecraft", F.col("head.spacecraft"))
@@ -410,8 +400,8 @@ def run_parameter_latest(spark: SparkSession, source_dir: str, out_dir: str,
                   .select("spacecraft", "code", "r.*"))
         S.upsert(latest, f"{out_dir}/parameter_latest", batch_id)
 
-    stream = distinct_stream(spark, source_dir, "telemetry_frames", max_files_per_trigger)
-    run_available(stream, handle, out_dir, "parameter_latest")
+    stream = stream_table(spark, source_dir, "telemetry_frames", max_files_per_trigger)
+    run_available(stream, handle, out_dir, "parameter_latest", once=["seq"])
 
 
 def read_parameter_latest(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -425,8 +415,8 @@ def run_last_seen(spark: SparkSession, source_dir: str, out_dir: str,
     """Upsert, per spacecraft, the latest frame time and station seen in the
     tracking and telemetry streams, and the number of frames."""
     def tagged(table: str, rank: int) -> DataFrame:
-        return (distinct_stream(spark, source_dir, table, max_files_per_trigger)
-                .select("seq", F.col("head.spacecraft").alias("spacecraft"),
+        return (stream_table(spark, source_dir, table, max_files_per_trigger)
+                .select("seq", "received_at", F.col("head.spacecraft").alias("spacecraft"),
                         F.col("head.time").alias("time"), F.col("head.source").alias("source"),
                         F.lit(rank).alias("rank")))
 
@@ -441,7 +431,7 @@ def run_last_seen(spark: SparkSession, source_dir: str, out_dir: str,
                .select("spacecraft", "r.time", "r.seq", "r.rank", "r.source", "frames"))
         S.upsert(per, f"{out_dir}/last_seen", batch_id)
 
-    run_available(stream, handle, out_dir, "last_seen")
+    run_available(stream, handle, out_dir, "last_seen", once=["rank", "seq"])
 
 
 def read_last_seen(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -460,7 +450,7 @@ def run_inbound_gateway(spark: SparkSession, source_dir: str, out_dir: str,
     """Convert station packets to frames; accepted frames go to the frame
     topic, rejected packets to quarantine with their reason."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        config = read_table(spark, source_dir, "config_docs")
+        config = config_of_batch(spark, source_dir, out_dir, "inbound_gateway", batch_id)
         frames = _persisted(G.inbound_frames(batch, config))
         S.write_batch(frames.filter(F.col("reject_reason").isNull()), f"{out_dir}/frame_topic", batch_id)
         rejected = batch.join(frames.filter(F.col("reject_reason").isNotNull())
@@ -468,8 +458,8 @@ def run_inbound_gateway(spark: SparkSession, source_dir: str, out_dir: str,
         S.write_batch(rejected, f"{out_dir}/quarantine/inbound_packets", batch_id)
         frames.unpersist()
 
-    stream = distinct_stream(spark, source_dir, "inbound_packets", max_files_per_trigger)
-    run_available(stream, handle, out_dir, "inbound_gateway")
+    stream = stream_table(spark, source_dir, "inbound_packets", max_files_per_trigger)
+    run_available(stream, handle, out_dir, "inbound_gateway", once=["seq"])
 
 
 def read_inbound_gateway(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -487,7 +477,7 @@ def run_outbound_gateway(spark: SparkSession, source_dir: str, out_dir: str,
     """Turn uplink frames into station packets; packets go to the station
     topic, rejected frames to quarantine with their reason."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        config = read_table(spark, source_dir, "config_docs")
+        config = config_of_batch(spark, source_dir, out_dir, "outbound_gateway", batch_id)
         packets = _persisted(G.outbound_packets(batch, config))
         S.write_batch(packets.filter(F.col("reject_reason").isNull())
                       .select("seq", "received_at", "data_protocol", "packet"),
@@ -497,8 +487,8 @@ def run_outbound_gateway(spark: SparkSession, source_dir: str, out_dir: str,
                       f"{out_dir}/quarantine/uplink_frames", batch_id)
         packets.unpersist()
 
-    stream = distinct_stream(spark, source_dir, "uplink_frames", max_files_per_trigger)
-    run_available(stream, handle, out_dir, "outbound_gateway")
+    stream = stream_table(spark, source_dir, "uplink_frames", max_files_per_trigger)
+    run_available(stream, handle, out_dir, "outbound_gateway", once=["seq"])
 
 
 def read_outbound_gateway(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -576,7 +566,7 @@ def run_dimension_refresh(spark: SparkSession, source_dir: str, out_dir: str) ->
         tagged = _persisted(classify_changes(batch).select("seq", "received_at", "refresh"))
         S.write_batch(tagged, f"{out_dir}/refresh_log", batch_id)
         named = {r["refresh"] for r in tagged.select("refresh").distinct().collect()}
-        config = read_table(spark, source_dir, "config_docs")
+        config = config_of_batch(spark, source_dir, out_dir, "dimension_refresh", batch_id)
         if "devices" in named:
             S.write_batch(C.device_dim(config), f"{out_dir}/dims/device_ids", batch_id)
         if "spacecraft" in named:

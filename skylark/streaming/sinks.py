@@ -19,9 +19,25 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored under ``path``; a storage fault is raised, not taken for "nothing"."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> None:
-    """Write one micro-batch idempotently under ``path``."""
+    """Write one micro-batch idempotently under ``path``.
+
+    The first write also leaves an empty file with the columns, so a topic
+    that never gets a row can still be read.
+    """
+    spark = df.sparkSession
+    if not exists(spark, path):
+        kinds = dict(df.dtypes)
+        folders = [f"{c}={'none' if kinds[c] == 'string' else -1}" for c in partition_by or []] + [f"{BATCH_COL}=-1"]
+        empty = spark.createDataFrame([], df.drop(*(partition_by or [])).schema)
+        empty.write.mode("overwrite").format(fmt).save("/".join([path, *folders]))
     (df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
@@ -34,12 +50,30 @@ def read_batches(spark: SparkSession, path: str, schema_hint: DataFrame | None =
                  fmt: str = "parquet") -> DataFrame:
     """Everything written under ``path``; an empty frame shaped like
     ``schema_hint`` when nothing has been written yet."""
-    try:
+    if schema_hint is None or exists(spark, path):
         return spark.read.format(fmt).load(path)
-    except Exception:
-        if schema_hint is None:
-            raise
-        return schema_hint.limit(0).withColumn(BATCH_COL, F.lit(None).cast("bigint"))
+    return schema_hint.limit(0).withColumn(BATCH_COL, F.lit(None).cast("bigint"))
+
+
+def first_copies(batch: DataFrame, path: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """The rows of ``batch`` whose record (``keys``) no earlier batch has taken, one row each.
+
+    Copies of a record are identical, so they share the day they were received:
+    the log of taken records under ``path`` is kept by day, and a batch reads
+    only its own days of it. A replayed batch looks at earlier batches only and
+    therefore takes the same records again.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(F.datediff(F.col("received_at"), F.lit("1970-01-01")), F.lit(-1))
+    rows = batch.dropDuplicates(keys).withColumn("_day", day)
+    if exists(spark, path):
+        days = [r["_day"] for r in batch.select(day.alias("_day")).distinct().collect()]
+        taken = (spark.read.parquet(path).where(F.col("_day").isin(days) & F.col(BATCH_COL).between(0, batch_id - 1))
+                 .select("_day", *keys))
+        rows = rows.join(taken, ["_day", *keys], "left_anti")
+    rows = rows.persist()
+    write_batch(rows.select(*keys, "_day"), path, batch_id, ["_day"])
+    return rows
 
 
 def upsert(df: DataFrame, path: str, batch_id: int) -> None:
