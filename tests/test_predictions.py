@@ -112,12 +112,28 @@ def test_decode_records_marks_truncated(spark):
     assert bytes(enc.record).hex() == "00010002"
 
 
-def test_broadcast_guard(spark):
-    from skylark.operators.joins import bounded_rows
-    df = spark.range(10).withColumn("s", F.lit("x" * 100))
-    assert bounded_rows(df, limit=10)
-    assert not bounded_rows(df, limit=9)
-    assert not bounded_rows(df, limit=10, byte_limit=500)
+def test_residuals_do_not_depend_on_the_join_strategy(spark, small_dir):
+    """Large predictions are joined by shuffling; the result is that of the broadcast join."""
+    from skylark.plans import predictions
+    want = sorted(map(str, predictions.range_residuals(spark, small_dir).collect()))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert sorted(map(str, predictions.range_residuals(spark, small_dir).collect())) == want
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_one_bad_field_does_not_spoil_a_reply(spark):
+    from skylark.operators import predictions as P
+    # Made-up replies: a distance that is no number; one readable and one unreadable time.
+    xml = ("<prediction><satellite><satID>1</satID><stationName>a</stationName></satellite><data>"
+           "<point><time>{}</time><range>{}</range></point><point><time>2026-03-02T00:00:10Z</time><range>5</range></point></data></prediction>")
+    rows = [(1, xml.format("2026-03-02T00:00:00Z", "n/a")), (2, xml.format("soon", "4")), (3, "<prediction><data>")]
+    got = P.parse_replies(spark.createDataFrame(rows, "seq long, data_str string").selectExpr("*", "current_timestamp() as received_at"))
+    assert {r["seq"]: (r["valid"], r["usable"]) for r in got.collect()} == {1: (True, True), 2: (False, True), 3: (False, False)}
 
 
 def test_version_intervals_across_days(spark):
