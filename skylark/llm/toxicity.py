@@ -26,8 +26,8 @@ DECAY = 0.6
 SPREAD = 7                  # bytes that a triple may span
 PIECE, STEP = 24, 16        # longer words are scored in overlapping pieces
 LANDMARKS = 256
-LABELLED_ROWS = 4_000
-CLEAN_WORDS = 30_000        # clean words that a machine is trained on, the hardest ones and others by hash
+LABELLED_ROWS = 3_000
+CLEAN_WORDS = 20_000        # clean words that a machine is trained on, the hardest ones and others by hash
 LABELLED_CHARS = 20_000     # longer labelled texts are not used for training
 
 # Numbers of a to z, then 13 more for the last byte of letters with accents or of other scripts; other bytes are 0.
@@ -103,8 +103,8 @@ def _support_vectors(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: flo
     ridge[-1, -1] = 1e-6
     for _ in range(30):
         inside = y * (x @ w) < 1
-        xs = x[inside] * weight[inside, None]
-        new = np.linalg.solve(ridge + cost * xs.T @ x[inside], cost * xs.T @ y[inside])
+        xs = x[inside] * np.sqrt(weight[inside, None])
+        new = np.linalg.solve(ridge + cost * xs.T @ xs, cost * xs.T @ (y[inside] * np.sqrt(weight[inside])))
         if np.abs(new - w).max() < 1e-6:
             break
         w = new
@@ -144,8 +144,8 @@ def train(rows: pd.DataFrame, landmarks: int = LANDMARKS, passes: int = 3) -> Mo
     basis = _triples_of(marks)
     values, vectors = np.linalg.eigh(basis.T @ basis)
     kept = values > 1e-3
-    project = basis @ (vectors[:, kept] / np.sqrt(values[kept]))
-    project = project.astype(np.float32)
+    project = basis @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
+    del basis
     known = sorted(odds)
     raw, bounds = wb.utf8(pa.array(known, pa.string()))
     number = {w: k for k, w in enumerate(known)}
