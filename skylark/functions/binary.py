@@ -163,7 +163,10 @@ def pack_field(value: Column, letter: str, endian: str = "little") -> Column:
 
 def pack(values: list[Column], layout: str, endian: str = "little") -> Column:
     """Binary record of ``values`` in ``layout``; null when any value can't be packed
-    or when there are fewer values than fields. Surplus values are ignored."""
+    or when there are fewer values than fields. Surplus values are ignored. A
+    letter that names no type is refused: its value could not be written."""
+    if unknown := [ch for ch in layout or "" if ch.isalpha() and ch not in LETTER_WIDTHS]:
+        raise ValueError(f"layout {layout!r} has unknown letters {unknown}")
     fields = parse_layout(layout)
     if len(values) < len(fields):
         return F.lit(None).cast("binary")

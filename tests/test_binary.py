@@ -117,3 +117,8 @@ def test_bit_text_to_bytes(spark):
     df = spark.createDataFrame(rows, "bits string")
     got = [r[0] for r in df.select(B.bit_text_to_bytes(F.col("bits"))).collect()]
     assert [None if g is None else bytes(g).hex() for g in got] == ["05", "0102", "ff01", None, None, None]
+
+
+def test_unknown_letters_are_not_packed(spark):
+    with pytest.raises(ValueError, match="unknown letters"):
+        B.encode_records(spark.createDataFrame([(1, 2)], "x int, y int"), ["x", "y"], "HzH")
