@@ -163,3 +163,50 @@ def roundtrip_matches(packets: DataFrame) -> DataFrame:
             & F.col("time_ms").eqNullSafe(F.unix_millis(h["time"]))
             & body.eqNullSafe(F.coalesce(F.col("payload"), F.lit(b""))))
     return dec.select("seq", F.coalesce(same, F.lit(False)).alias("matches"))
+
+
+# ------------------------------------------------------------ other protocols
+
+def _reversed_bytes(digits: Column) -> Column:
+    return F.array_join(F.reverse(F.regexp_extract_all(digits, F.lit(".."), 0)), "")
+
+
+def relay_packets(packets: DataFrame, layouts: DataFrame, target: int) -> DataFrame:
+    """Adds ``reject_reason`` and ``packet``: each packet with the header of protocol ``target``.
+
+    ``layouts`` describes the headers, one row per (protocol, field): offset,
+    width in bytes and byte order of an unsigned number. Fields are carried over
+    by name; one that the incoming header lacks is 0, and a value too wide for
+    its field keeps its low bytes. Packets of unknown protocols and packets
+    shorter than their header are rejected. The target's few fields become
+    column expressions, so a packet is rewritten where it lies.
+    """
+    fields = layouts.dropDuplicates(["protocol", "field"])
+    known = fields.groupBy(F.col("protocol").alias("_protocol")).agg(
+        F.max(F.col("offset") + F.col("bytes")).alias("_size"),
+        F.map_from_entries(F.collect_list(F.struct("field", F.struct("offset", "bytes", "byte_order")))).alias("_fields"))
+    wanted = fields.where(F.col("protocol") == target).orderBy("offset").collect()
+    if not wanted:
+        raise ValueError(f"protocol {target} has no layout")
+
+    parts, end = [], 0
+    for field in wanted:
+        if field["offset"] < end:
+            raise ValueError(f"protocol {target}: field {field['field']} overlaps the one before it")
+        source = F.try_element_at("_fields", F.lit(field["field"]))
+        digits = F.substring(F.col("_header"), 2 * source["offset"] + 1, 2 * source["bytes"])
+        number = F.when(source["byte_order"] == "big", digits).otherwise(_reversed_bytes(digits))
+        width = 2 * field["bytes"]
+        low = F.substring(F.concat(F.lit("0" * width), F.coalesce(number, F.lit(""))), -width, width)
+        parts += [F.lit("00" * (field["offset"] - end)), low if field["byte_order"] == "big" else _reversed_bytes(low)]
+        end = field["offset"] + field["bytes"]
+
+    value = F.col("value")
+    reason = (F.when(F.col("_size").isNull(), F.lit("protocol"))
+              .when(value.isNull() | (F.length(value) < F.col("_size")), F.lit("short")))
+    body = F.substring(value, F.col("_size") + 1, F.length(value))
+    return (packets.join(known, packets["data_protocol"] == known["_protocol"], "left")
+            .withColumn("reject_reason", reason)
+            .withColumn("_header", F.hex(F.substring(value, F.lit(1), F.col("_size"))))
+            .withColumn("packet", F.when(F.col("reject_reason").isNull(), F.concat(F.unhex(F.concat(*parts)), body)))
+            .drop("_protocol", "_size", "_fields", "_header"))

@@ -248,7 +248,8 @@ def apply_handlers(frames: DataFrame, rules: DataFrame | None = None) -> DataFra
     """Post-process each parameter with its handler.
 
     ``rules`` has ``spacecraft`` (null for any), ``code``, ``action`` and
-    ``argument``. Actions: ``scale`` and ``offset`` rewrite a numeric value;
+    ``argument`` (number or text). Actions: ``scale`` and ``offset`` rewrite a
+    numeric value; ``rename`` makes the argument the parameter's code;
     ``set_flag`` and ``set_destination`` propose a new header carrying the
     value as that field. A parameter without a rule is left as it is.
     Every handler sees the original frame header.
@@ -258,6 +259,7 @@ def apply_handlers(frames: DataFrame, rules: DataFrame | None = None) -> DataFra
             "params", F.transform(p["params"], lambda x: x.withField(
                 "new_head", F.lit(None).cast(frames.schema["head"].dataType)))))).withColumn(
             "proposed_head", F.lit(None).cast(frames.schema["head"].dataType))
+    rules = rules.dropDuplicates(["spacecraft", "code"])
     keyed = (rules.groupBy("spacecraft")
              .agg(F.map_from_entries(F.collect_list(F.struct(
                  "code", F.struct("action", "argument")))).alias("_rules")))
@@ -273,7 +275,7 @@ def apply_handlers(frames: DataFrame, rules: DataFrame | None = None) -> DataFra
     def handle(x: Column) -> Column:
         rule = F.coalesce(F.try_element_at(F.col("_rules"), x["code"]),
                           F.try_element_at(F.col("_any"), x["code"]))
-        action, arg = rule["action"], rule["argument"]
+        action, arg = rule["action"], rule["argument"].try_cast("double")
         v = x["value_number"]
         new_v = (F.when(action == "scale", v * arg).when(action == "offset", v + arg).otherwise(v))
         head = F.col("head")
@@ -281,11 +283,12 @@ def apply_handlers(frames: DataFrame, rules: DataFrame | None = None) -> DataFra
                     .when(action == "set_destination", head.withField("destination", v.try_cast("bigint"))))
         return (x.withField("value_number", new_v)
                 .withField("value", F.coalesce(x["value_label"], new_v.cast("string")))
+                .withField("code", F.when(action == "rename", rule["argument"].cast("string")).otherwise(x["code"]))
                 .withField("new_head", new_head))
 
     df = df.withColumn("packages", F.transform("packages", lambda p: p.withField(
         "params", F.transform(p["params"], handle))))
-    return override_header(df.drop("_sc", "_rules", "_any"))
+    return override_header(with_code_maps(df.drop("_sc", "_rules", "_any")))
 
 
 def override_header(frames: DataFrame) -> DataFrame:

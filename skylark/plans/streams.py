@@ -70,6 +70,12 @@ def outbound_gateway_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return J.read_outbound_gateway(spark, out)
 
 
+def protocol_relay_job(spark: SparkSession, base_dir: str, target: int = 3) -> DataFrame:
+    out = run_dir(spark, "protocol_relay")
+    J.run_protocol_relay(spark, base_dir, out, target)
+    return J.read_protocol_relay(spark, out)
+
+
 def prediction_request_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "prediction_requests")
     J.run_prediction_requests(spark, base_dir, out)
@@ -126,3 +132,9 @@ def parameter_latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "parameter_latest")
     J.run_parameter_latest(spark, base_dir, out)
     return J.read_parameter_latest(spark, out)
+
+
+def parameter_hourly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = run_dir(spark, "parameter_trend")
+    J.run_parameter_trend(spark, base_dir, out)
+    return J.read_parameter_trend(spark, out)

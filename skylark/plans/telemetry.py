@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylark.functions import binary as B
+from skylark.functions.rows import rows_where
 from skylark.operators import telemetry as TM
+from skylark.operators.formulas import apply_formulas
 from skylark.sources import config as C
 from skylark.sources.tables import one_per_seq, read_table
 
@@ -34,16 +36,26 @@ def raw_parameter_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
         "seq", "pkg", "pos", B.bit_text_to_bytes(F.col("value_origin")).alias("raw"))
 
 
+def _with_configured(frames: DataFrame, config: DataFrame) -> DataFrame:
+    """Adds ``configured``: whether ``spacecraft`` was configured when the frame arrived."""
+    sc = C.spacecraft_dim(config).select(
+        F.col("version").alias("config_version"), "spacecraft", F.lit(True).alias("configured"))
+    return (C.with_config_version(frames, config).join(sc, ["config_version", "spacecraft"], "left")
+            .withColumn("configured", F.coalesce("configured", F.lit(False))))
+
+
 def configured_frames(spark: SparkSession, base_dir: str) -> DataFrame:
-    config = read_table(spark, base_dir, "config_docs")
     frames = one_per_seq(read_table(spark, base_dir, "telemetry_frames")
-                         .select("seq", "received_at", F.col("head.spacecraft").alias("_sc")))
-    with_v = C.with_config_version(frames, config)
-    sc = (C.spacecraft_dim(config).select(
-        F.col("version").alias("config_version"), F.col("spacecraft").alias("_sc"),
-        F.lit(True).alias("configured")))
-    return (with_v.join(sc, ["config_version", "_sc"], "left")
-            .select("seq", F.coalesce("configured", F.lit(False)).alias("configured")))
+                         .select("seq", "received_at", F.col("head.spacecraft").alias("spacecraft")))
+    return _with_configured(frames, read_table(spark, base_dir, "config_docs")).select("seq", "configured")
+
+
+def calibrate_user_formulas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings of configured spacecraft calibrated with the formulas that users wrote for them."""
+    frames = (distinct_frames(spark, base_dir).where(F.col("payload_type") == TM.TELEMETRY_PAYLOAD)
+              .withColumn("spacecraft", F.col("head.spacecraft")))
+    configured = _with_configured(frames, read_table(spark, base_dir, "config_docs")).where("configured")
+    return apply_formulas(TM.flatten(configured, "spacecraft"), read_table(spark, base_dir, "user_formulas"))
 
 
 def attach_limits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,6 +101,32 @@ def telemetry_health_counts(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("readings")))
 
 
+def _handled_frames(spark: SparkSession, base_dir: str) -> DataFrame:
+    frames = rows_where(processed_frames(spark, base_dir), F.col("outcome") == "processed")
+    return TM.apply_handlers(frames, read_table(spark, base_dir, "param_handlers"))
+
+
+def apply_handlers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every calibrated parameter after its handler, with the header flag the handler proposed."""
+    return TM.flatten(_handled_frames(spark, base_dir)).select(
+        "seq", "pkg", "pos", "code", "value_number", "value", F.col("new_head.flag").alias("proposed_flag"))
+
+
+def override_header(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The header flag of every processed frame, and whether a handler replaced the header."""
+    return _handled_frames(spark, base_dir).select(
+        "seq", F.col("head.flag").alias("flag"), F.col("proposed_head").isNotNull().alias("overridden"))
+
+
+def handler_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The handler that each parameter code gets, how many readings it sees, and rules that none uses."""
+    readings = _processed_params(spark, base_dir).groupBy("spacecraft", "code").agg(F.count(F.lit(1)).alias("readings"))
+    rules = read_table(spark, base_dir, "param_handlers").dropDuplicates(["spacecraft", "code"])
+    return readings.join(rules, ["spacecraft", "code"], "full").select(
+        "spacecraft", "code", F.coalesce("action", F.lit("identity")).alias("action"), "argument",
+        F.coalesce("readings", F.lit(0)).alias("readings"))
+
+
 def rebuild_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     frames = processed_frames(spark, base_dir)
     packages = F.when(F.col("outcome") == "processed", F.col("packages"))

@@ -410,6 +410,32 @@ def read_parameter_latest(spark: SparkSession, out_dir: str) -> DataFrame:
         "spacecraft", "code", "time", "value_number", "value_label", "health")
 
 
+def run_parameter_trend(spark: SparkSession, source_dir: str, out_dir: str,
+                        max_files_per_trigger: int | None = None) -> None:
+    """Hourly statistics of every calibrated parameter, added up like :func:`run_hourly_errors`."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        config = config_of_batch(spark, source_dir, out_dir, "parameter_trend", batch_id)
+        done = TM.process_frames(TM.with_configuration(batch, config, read_table(spark, source_dir, "formulas")))
+        readings = TM.flatten(done.withColumn("spacecraft", F.col("head.spacecraft"))
+                              .withColumn("hour", F.timestamp_seconds(F.floor(F.unix_seconds("head.time") / 3600) * 3600)),
+                              "spacecraft", "hour", where=F.col("outcome") == "processed")
+        value = F.col("value_number")
+        hours = readings.where(value.isNotNull()).groupBy("spacecraft", "code", "hour").agg(
+            F.count(F.lit(1)).alias("readings"), F.min(value).alias("min_value"), F.max(value).alias("max_value"),
+            F.sum(value).alias("total"), F.count_if(F.col("health").isin(TM.HEALTH_HIGH, TM.HEALTH_LOW)).alias("out_of_limits"))
+        S.write_batch(hours, f"{out_dir}/parameter_trend", batch_id)
+
+    stream = stream_table(spark, source_dir, "telemetry_frames", max_files_per_trigger)
+    run_available(stream, handle, out_dir, "parameter_trend", once=["seq"])
+
+
+def read_parameter_trend(spark: SparkSession, out_dir: str) -> DataFrame:
+    return (spark.read.parquet(f"{out_dir}/parameter_trend").groupBy("spacecraft", "code", "hour")
+            .agg(F.sum("readings").alias("readings"), F.min("min_value").alias("min_value"),
+                 F.max("max_value").alias("max_value"), (F.sum("total") / F.sum("readings")).alias("mean_value"),
+                 F.sum("out_of_limits").alias("out_of_limits")))
+
+
 def run_last_seen(spark: SparkSession, source_dir: str, out_dir: str,
                   max_files_per_trigger: int | None = None) -> None:
     """Upsert, per spacecraft, the latest frame time and station seen in the
@@ -472,6 +498,35 @@ def read_inbound_gateway(spark: SparkSession, out_dir: str) -> DataFrame:
     return accepted.unionByName(rejected)
 
 
+def run_protocol_relay(spark: SparkSession, source_dir: str, out_dir: str, target: int,
+                       topics: list[str] | str | None = None, out_topic: str = "relayed_packets",
+                       max_files_per_trigger: int | None = None) -> None:
+    """Relay station packets in the protocol ``target``.
+
+    ``topics`` are the input topics (all if None), ``out_topic`` the folder for
+    relayed packets; rejected ones go to quarantine. Header layouts are read in
+    every batch, so a new protocol needs no restart.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        relayed = _persisted(G.relay_packets(batch, read_table(spark, source_dir, "protocol_layouts"), target))
+        S.write_batch(relayed.where("reject_reason is null").select("seq", "received_at", "packet"),
+                      f"{out_dir}/{out_topic}", batch_id)
+        S.write_batch(relayed.where("reject_reason is not null").drop("packet"), f"{out_dir}/quarantine/{out_topic}", batch_id)
+        relayed.unpersist()
+
+    stream = stream_table(spark, source_dir, "inbound_packets", max_files_per_trigger)
+    if topics is not None:
+        stream = stream.where(F.col("topic").isin(parse_topics(topics)))
+    run_available(stream, handle, out_dir, "protocol_relay", once=["seq"])
+
+
+def read_protocol_relay(spark: SparkSession, out_dir: str, out_topic: str = "relayed_packets") -> DataFrame:
+    relayed = spark.read.parquet(f"{out_dir}/{out_topic}").select("seq", F.lit(None).cast("string").alias("reject_reason"), "packet")
+    rejected = spark.read.parquet(f"{out_dir}/quarantine/{out_topic}").select(
+        "seq", "reject_reason", F.lit(None).cast("binary").alias("packet"))
+    return relayed.unionByName(rejected)
+
+
 def run_outbound_gateway(spark: SparkSession, source_dir: str, out_dir: str,
                          max_files_per_trigger: int | None = None) -> None:
     """Turn uplink frames into station packets; packets go to the station
