@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 from pathlib import Path
 
 import pytest
@@ -24,8 +23,6 @@ def data_root() -> str:
 def spark():
     s = build_session("local[4]", app_name="skylark-tests", shuffle_partitions=4)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="skylark-tests-"))
     yield s
 
 
