@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -18,6 +19,9 @@ SKIPPED = {"head", "title", "script", "style", "noscript", "template", "nav", "h
 # Elements whose text belongs to the line around them; any other tag ends the line.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+# Elements that lay out text within the part of the page around them.
+LAYOUT = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "pre", "figure", "figcaption",
+          "table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Words of class, id and role values that mark an element as none of the article.
 MARKED = re.compile(
@@ -27,12 +31,15 @@ MARKED = re.compile(
 MAIN = re.compile(r"(?:^|[\s_-])(?:main|articlebody|article-body|post-content|entry-content)(?:$|[\s_-])", re.I)
 WINDOW = 3
 SURGE = 80
+# How much more the text counts that a page declares as its article.
+DECLARED = 2
 
 
 class Line(NamedTuple):
     text: str
     weight: int     # characters outside links
     main: bool      # inside an element that says it holds the article
+    part: int       # number of the element that the text is laid out in
 
 
 class _Lines(HTMLParser):
@@ -41,14 +48,15 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, skipped, main
+        self.open: list[tuple[str, bool, bool, int]] = []  # tag, skipped, main, part
+        self.elements = 0
         self.parts: list[str] = []
         self.weight = self.links = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append(Line(text, self.weight, bool(self.open) and self.open[-1][2]))
+            self.lines.append(Line(text, self.weight, *(self.open[-1][2:] if self.open else (False, 0))))
         self.parts, self.weight = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -58,21 +66,22 @@ class _Lines(HTMLParser):
             return
         if tag == "body":  # an unclosed head ends here
             self.open.clear()
-        skipped, main = self.open[-1][1:] if self.open else (False, False)
+        skipped, main, part = self.open[-1][1:] if self.open else (False, False, 0)
         about = " ".join(v for k, v in attrs if k in ("class", "id", "role", "itemprop") and v)
         within = tag in ("article", "main") or bool(MAIN.search(about))
         # A header of the article itself holds its title.
         own_header = tag == "header" and main
         leaves = tag in SKIPPED and not own_header or tag not in ("html", "body", "article", "main") and bool(MARKED.search(about))
         self.links += tag == "a"
-        self.open.append((tag, skipped or leaves, main or within))
+        self.elements += 1
+        self.open.append((tag, skipped or leaves, main or within, part if tag in INLINE or tag in LAYOUT else self.elements))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                self.links -= sum(t == "a" for t, _, _ in self.open[at:])
+                self.links -= sum(t == "a" for t, *_ in self.open[at:])
                 del self.open[at:]
                 break
 
@@ -93,20 +102,32 @@ def text_lines(html: str) -> list[Line]:
 def main_text(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
     """Text between the surge and the dive of the line-block distribution.
 
-    The text lengths of ``window`` lines are summed at every line. The article
-    surges where a sum reaches ``surge`` and dives where the sums fall to zero;
-    of several such runs the one with the most text is kept. Lines inside an
-    element that declares the article count alone if there are any, and there
-    any text at all is a surge.
+    The text lengths of ``window`` lines are summed at every line. Text surges
+    where a sum reaches ``surge`` and dives where the sums fall to zero. Runs
+    with text in the same part of the page belong to one article, and so do all
+    lines inside elements that declare it, where any text at all is a surge. The
+    article with the most text outside links is kept; declared text counts more.
     """
     lines = text_lines(html)
-    if declared := [line for line in lines if line.main]:
-        lines, surge, window = declared, 1, len(declared)
-    if not lines:
+    articles: list[tuple[set[int], list[Line]]] = []  # parts of the page, lines
+    for main, group in itertools.groupby(lines, key=lambda line: line.main):
+        for run in _runs(list(group), window, surge):
+            parts = {-1} if main else {line.part for line in run if line.weight}
+            same = [a for a in articles if a[0] & parts]
+            articles = [a for a in articles if not a[0] & parts]
+            articles.append((parts.union(*(a[0] for a in same)), [line for a in same for line in a[1]] + run))
+    if not articles:
         return ""
-    weight = np.array([len(line.text) if line.main else line.weight for line in lines])
+    best = max(articles, key=lambda a: sum(line.weight * (DECLARED if line.main else 1) for line in a[1]))[1]
+    kept = {id(line) for line in best}
+    return " ".join(line.text for line in lines if id(line) in kept)
+
+
+def _runs(lines: list[Line], window: int, surge: int) -> Iterator[list[Line]]:
+    """Lines from each surge to the dive after it."""
+    weight = np.array([len(line.text) + surge if line.main else line.weight for line in lines])
     sums = np.convolve(weight, np.ones(window, dtype=np.int64))[window - 1:]  # of a line and those after it
-    best, most, at = (0, 0), 0, 0
+    at = 0
     while at < len(lines):
         if sums[at] < surge or not weight[at]:
             at += 1
@@ -114,10 +135,8 @@ def main_text(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
         end = at
         while end < len(lines) and sums[end] > 0:
             end += 1
-        if (total := weight[at:end].sum()) > most:
-            best, most = (at, end), total
+        yield lines[at:end]
         at = end
-    return " ".join(line.text for line in lines[slice(*best)])
 
 
 def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:
