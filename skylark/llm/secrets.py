@@ -26,6 +26,14 @@ PAIR = re.compile(r"""(?x)
 SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "pass": 2, "secret": 3, "token": 2, "apikey": 3, "credential": 3,
              "credentials": 3, "private": 2, "auth": 1, "key": 1, "access": 1, "api": 1, "signature": 1, "salt": 1}
 LEAST_SCORE = 4.0
+# From this weight on the name alone decides.
+SURE_NAME = 3
+# Values that stand for a secret kept elsewhere, or for none.
+PLACEHOLDER = re.compile(
+    r"""(?xis) \s* | (.)\1* | \$\w+ | %\w+%? | %\(\w+\)s | [$#]?\{.*\} | \$\(.*\) | <.*> | \[.*\] | your[_-][\w-]+ |
+    none | null | nil | undefined | true | false | changeme | change[\s_-]me | placeholder | redacted | todo | string | required | optional""")
+# An unquoted name, path of names or small number.
+REFERENCE = re.compile(r"[A-Za-z_$][A-Za-z_$]*|[A-Za-z_$][\w$]*(?:(?:\.|->|::)[A-Za-z_$][\w$]*)+|\d{1,3}")
 
 
 class Span(NamedTuple):
@@ -48,6 +56,11 @@ def literal_weight(value: str) -> float:
     return min(3.0, bits / 2 + kinds / 4)
 
 
+def stands_alone(value: str, quoted: bool) -> bool:
+    """Whether ``value`` is itself what a sensitive name holds: no placeholder and no plain reference."""
+    return not PLACEHOLDER.fullmatch(value) and (quoted or not REFERENCE.fullmatch(value))
+
+
 def named_literals(text: str) -> list[Span]:
     """Literals whose own name, or a later name they are assigned to, is sensitive enough.
 
@@ -55,18 +68,19 @@ def named_literals(text: str) -> list[Span]:
     of an earlier pair passes its sensitivity on to that pair's literal.
     """
     found: list[Span] = []
-    constants: dict[str, tuple[int, int, str]] = {}
+    constants: dict[str, tuple[int, int, str, bool]] = {}
     at = 0
     while (sign := re.compile("[=:]").search(text, at)):
         start, end = text.rfind("\n", at, sign.start()) + 1 or at, text.find("\n", sign.start())
         end = len(text) if end < 0 else end
         for pair in PAIR.finditer(text, start, end):
             group = next(g for g in ("double", "single", "bare") if pair[g] is not None)
-            name, literal = pair["name"], (*pair.span(group), pair[group])
+            name, literal = pair["name"], (*pair.span(group), pair[group], group != "bare")
             if group == "bare" and pair[group] in constants:
                 literal = constants[pair[group]]
             constants[name] = literal
-            if (weight := name_weight(name)) > 1 and (value := literal_weight(literal[2])) and weight + value >= LEAST_SCORE:
+            weight, value = name_weight(name), literal_weight(literal[2])
+            if weight > 1 and value and weight + value >= LEAST_SCORE or weight >= SURE_NAME and stands_alone(*literal[2:]):
                 found.append(Span(literal[0], "named", literal[1]))
         at = end
         if at >= len(text):
