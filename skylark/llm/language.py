@@ -20,13 +20,25 @@ from pyspark.sql import functions as F
 
 from skylark.llm import wordbytes as wb
 
-LONGEST = 3                 # bytes of a piece; a blank before a word counts as a byte
 STRETCH = 24                # longer words are scored in stretches of this many bytes
 LABELLED_ROWS = 3_000
 LABELLED_CHARS = 20_000     # longer labelled texts are not used for training
 UNKNOWN = "und"
 
 
+# Weights of the bytes of a string, the last byte first, in its 64-bit hash.
+_WEIGHTS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(STRETCH + 1)], dtype=np.uint64)
+
+
+class Table(NamedTuple):
+    """The pieces of one length: each has a slot of its own, found by a product with ``factor``."""
+
+    factor: np.uint64
+    shift: np.uint64
+    slots: np.ndarray       # number of the piece, counted from 1
+    codes: np.ndarray       # hash of the piece in that slot
+
+
 class Model(NamedTuple):
     languages: list[str]
     pieces: list[bytes]
@@ -34,18 +46,33 @@ class Model(NamedTuple):
 
 
 def vocabulary(model_file: str) -> list[bytes]:
-    """The short pieces of a SentencePiece vocabulary, and every single byte."""
+    """The pieces of a SentencePiece vocabulary that fit in a stretch with its blank, and every single byte."""
     known = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = {known.id_to_piece(k).replace("▁", " ").lower().encode() for k in range(known.get_piece_size())
               if not (known.is_control(k) or known.is_byte(k) or known.is_unknown(k))}
-    return sorted({p for p in pieces if 1 < len(p) <= LONGEST} | {bytes([b]) for b in range(256)})
-
-
-def _tables(pieces: list[bytes]) -> list[np.ndarray]:
-    """Per length, the number of the piece with given bytes, counted from 1."""
-    tables = [np.zeros(256 ** n, np.int16) for n in range(1, LONGEST + 1)]
-    for k, piece in enumerate(pieces):
-        tables[len(piece) - 1][int.from_bytes(piece, "big")] = k + 1
+    return sorted({p for p in pieces if 1 < len(p) <= STRETCH + 1} | {bytes([b]) for b in range(256)})
+
+
+def _tables(pieces: list[bytes]) -> list[Table | None]:
+    """Per length, from one byte on, where to find the pieces of that length."""
+    tables: list[Table | None] = []
+    rng = np.random.default_rng(0)
+    for length in range(1, max(map(len, pieces)) + 1):
+        number = np.array([k + 1 for k, piece in enumerate(pieces) if len(piece) == length], dtype=np.int32)
+        if not len(number):
+            tables.append(None)
+            continue
+        text = np.frombuffer(b"".join(pieces[k - 1] for k in number), np.uint8).reshape(-1, length)
+        code = ((text[:, ::-1].astype(np.uint64) + np.uint64(1)) * _WEIGHTS[:length]).sum(axis=1, dtype=np.uint64)
+        bits = max(8, 2 * len(number).bit_length() - 2)
+        while True:
+            factor, shift = rng.integers(1 << 63, dtype=np.uint64) * np.uint64(2) + np.uint64(1), np.uint64(64 - bits)
+            slot = code * factor >> shift
+            if len(np.unique(slot)) == len(slot):
+                break
+        slots, codes = np.zeros(1 << bits, np.int32), np.zeros(1 << bits, np.uint64)
+        slots[slot], codes[slot] = number, code
+        tables.append(Table(factor, shift, slots, codes))
     return tables
 
 
@@ -61,24 +88,28 @@ def _stretches(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.
     return text, size + 1, owner
 
 
-def _numbers(text: np.ndarray, end: int, length: int, tables: list[np.ndarray]) -> np.ndarray:
-    code = text[:, end - length]
-    for k in range(end - length + 1, end):
-        code = code << 8 | text[:, k]
-    return tables[length - 1][code]
+def _ending(text: np.ndarray, end: int, tables: list[Table | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Pieces that end before byte ``end``, by length: the rows that have one, and its number."""
+    code = np.zeros(len(text), np.uint64)
+    for length, table in enumerate(tables[:end], 1):
+        code = code + (text[:, end - length].astype(np.uint64) + np.uint64(1)) * _WEIGHTS[length - 1]
+        if table:
+            slot = code * table.factor >> table.shift
+            rows = np.flatnonzero(table.codes[slot] == code)
+            yield length, rows, table.slots[slot[rows]]
 
 
-def forward(text: np.ndarray, tables: list[np.ndarray], chances: np.ndarray) -> np.ndarray:
+def forward(text: np.ndarray, tables: list[Table | None], chances: np.ndarray) -> np.ndarray:
     """Probability of the first 0, 1, 2 ... bytes of each row, per language."""
     sums = np.zeros((text.shape[1] + 1, len(text), chances.shape[1]))
     sums[0] = 1
     for end in range(1, text.shape[1] + 1):
-        for length in range(1, min(end, LONGEST) + 1):
-            sums[end] += sums[end - length] * chances[_numbers(text, end, length, tables)]
+        for length, rows, number in _ending(text, end, tables):
+            sums[end, rows] += sums[end - length, rows] * chances[number]
     return sums
 
 
-def _expected(text: np.ndarray, size: np.ndarray, weight: np.ndarray, tables: list[np.ndarray], chance: np.ndarray) -> np.ndarray:
+def _expected(text: np.ndarray, size: np.ndarray, weight: np.ndarray, tables: list[Table | None], chance: np.ndarray) -> np.ndarray:
     """How often each piece is expected in the words, over all their segmentations."""
     ahead = forward(text, tables, chance[:, None])[:, :, 0]
     rows = np.arange(len(text))
@@ -86,11 +117,10 @@ def _expected(text: np.ndarray, size: np.ndarray, weight: np.ndarray, tables: li
     back[size, rows] = weight / np.maximum(ahead[size, rows], 1e-300)
     found = np.zeros(len(chance))
     for end in range(text.shape[1], 0, -1):
-        for length in range(1, min(end, LONGEST) + 1):
-            number = _numbers(text, end, length, tables)
-            part = chance[number] * back[end]
-            found += np.bincount(number, ahead[end - length] * part, minlength=len(chance))
-            back[end - length] += part
+        for length, at, number in _ending(text, end, tables):
+            part = chance[number] * back[end, at]
+            found += np.bincount(number, ahead[end - length, at] * part, minlength=len(chance))
+            back[end - length, at] += part
     return found
 
 
@@ -124,7 +154,7 @@ def fit(docs: DataFrame, learn: Column, model_file: str, key: str = "doc_id", la
     return train(rows.orderBy(F.xxhash64(key), key).limit(labelled_rows).select("text", "lang").toPandas(), vocabulary(model_file))
 
 
-def score_texts(column: pa.Array, model: Model, tables: list[np.ndarray]) -> np.ndarray:
+def score_texts(column: pa.Array, model: Model, tables: list[Table | None]) -> np.ndarray:
     """Log probability of each text in each language."""
     raw, offsets = wb.utf8(column)
     raw = wb.LOWER[raw]
