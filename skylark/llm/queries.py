@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylark.llm import chat, contamination, html, jaccard, language, packing, passages, quality, secrets, toxicity
+from skylark.llm import chat, contamination, html, jaccard, language, packing, passages, quality, secrets, simhash, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +23,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard.near_duplicates(table(spark, folder, "documents"))
 
 
+def fingerprint_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the smallest id among those it is linked with through close fingerprints."""
+    return simhash.near_copies(table(spark, folder, "documents"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics of every document and whether the quality rules keep it."""
     found = quality.filter_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
