@@ -7,11 +7,13 @@ import os
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylark.llm import chat, contamination, html, jaccard, language, packing, passages, quality, secrets, simhash, toxicity
+from skylark.llm import alignment, chat, contamination, html, jaccard, language, packing, passages, quality, repair, secrets, simhash, toxicity
+from skylark.llm.storage import saved
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -139,3 +141,62 @@ def language_ids(spark: SparkSession, folder: str, tokenizers: str | None = None
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with another one."""
     return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers stand for each other in every document, and how usual that is in all documents."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align(table(spark, folder, "documents"), tokenizers)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every id as text, before another one of its side and before the end of its side of the group.
+        texts = [f"{i}{mark}" for marks in (",|", ",;") for mark in marks for i in range(1 << 16)]
+        for batch in batches:
+            a, b, a_group, b_group = (batch.column(c) for c in ("a_ids", "b_ids", "a_groups", "b_groups"))
+            hashes, links, n_groups = [], [], []
+            for row in range(batch.num_rows):
+                ids, group = ([column[row].values.to_numpy() for column in side] for side in ((a, b), (a_group, b_group)))
+                last = [np.diff(g, append=g[-1:] + 1) > 0 for g in group]
+                order = np.argsort(np.concatenate((2 * group[0], 2 * group[1] + 1)), kind="stable")
+                place = np.concatenate((ids[0] + (last[0] << 16), ids[1] + (last[1] << 16) + (2 << 16)))[order]
+                text = "".join(map(texts.__getitem__, place.tolist()))[:-1]
+                hashes.append(hashlib.sha256(text.encode()).hexdigest() if text else "")
+                links.append(alignment.link_numbers(ids[0][last[0]], ids[1][last[1]], tokenizers).astype(np.int32))
+                n_groups.append(len(links[-1]))
+            offsets = pa.array(np.cumsum([0, *n_groups]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), a.value_lengths().cast(pa.int64()), b.value_lengths().cast(pa.int64()), pa.array(n_groups, pa.int64()),
+                 pa.array(hashes, pa.string()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(links)))],
+                ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
+
+    kind = aligned.schema["doc_id"].dataType.simpleString()
+    rows = saved(aligned.mapInArrow(digest, f"doc_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string, links array<int>"), "token-links")
+    return alignment.with_link_counts(rows, tokenizers).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired text of every conversation in ``turns``."""
+    plans = repair.plan_repairs(turns)
+    edits = repair.repair(turns, plans)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, hashes, now, sha, separator = [], [], object(), None, b""
+        for batch in batches:
+            for key, edit, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "edit", "role", "text"))):
+                if key != now:
+                    if sha:
+                        ids.append(now)
+                        hashes.append(sha.hexdigest())
+                    now, sha, separator = key, hashlib.sha256(), b""
+                if edit != "delete":
+                    sha.update(separator + f"{role}:{text}".encode())
+                    separator = b"\n"
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(hashes, pa.string())], ["conv_id", "repaired_sha256"])
+            ids, hashes = [], []
+        if sha:
+            yield pa.RecordBatch.from_arrays([pa.array([now], pa.int64()), pa.array([sha.hexdigest()], pa.string())], ["conv_id", "repaired_sha256"])
+
+    texts = edits.mapInArrow(digest, "conv_id long, repaired_sha256 string").withColumnRenamed("conv_id", "_id")
+    return plans.join(texts, plans["conv_id"].eqNullSafe(texts["_id"])).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", "repaired_sha256")
