@@ -9,7 +9,7 @@ steps over whole arrays. Groups end where tokens of both tokenizers end.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -22,6 +22,9 @@ from skylark.llm import wordbytes as wb
 from skylark.llm.bytebpe import ByteEncoder
 
 PIECES = "piece_bpe_32k.model"
+ALIGNED = "a_ids array<int>, b_ids array<int>, a_groups array<int>, b_groups array<int>"
+# Texts that are held as tokens at once, in bytes; a longer text is taken whole.
+SLICE_BYTES = 1 << 20
 _ENDS = 1 << 20  # more than either vocabulary has ids
 
 
@@ -56,7 +59,8 @@ def last_of_group(a_end: np.ndarray, b_end: np.ndarray) -> np.ndarray:
         points_to = jumped
 
 
-def align(docs: DataFrame, tokenizers: str, key: str = "doc_id") -> DataFrame:
+def align(docs: DataFrame, tokenizers: str, key: str = "doc_id",
+          each: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, columns: str = ALIGNED) -> DataFrame:
     """Token ids of every row's text by both tokenizers, and the group of each token.
 
     Returns ``key``, ``a_ids``, ``b_ids``, ``a_groups`` and ``b_groups``; groups
@@ -64,13 +68,16 @@ def align(docs: DataFrame, tokenizers: str, key: str = "doc_id") -> DataFrame:
     second tokenizer demands. Null and empty texts, and texts whose bytes one
     of the tokenizers changes, have no tokens. Repeated rows and null keys are
     rows like any others.
+
+    ``each`` may turn these lists into other ``columns`` where they are made, so
+    that a job that only sums them up doesn't pass them on.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, a_bytes, pieces, b_bytes = _vocabularies(tokenizers)
         a_size, b_size = (np.array([len(t) for t in known]) for known in (a_bytes, b_bytes))
         none = np.zeros(0, np.int32)
         for batch in batches:
-            for rows in wb.slices(batch, "text"):
+            for rows in wb.slices(batch, "text", SLICE_BYTES):
                 a_ids, b_ids = [], []
                 for text in rows.column("text").to_pylist():
                     a = encoder.encode(" " + text) if text else none
@@ -86,17 +93,16 @@ def align(docs: DataFrame, tokenizers: str, key: str = "doc_id") -> DataFrame:
                 before = np.searchsorted(ends, b_offsets[:-1])  # groups in earlier texts
                 lists = [(a, a_offsets), (b, b_offsets), (group[:len(a)] - np.repeat(before, np.diff(a_offsets)), a_offsets),
                          (group[len(a):] - np.repeat(before, np.diff(b_offsets)), b_offsets)]
-                yield pa.RecordBatch.from_arrays(
+                found = pa.RecordBatch.from_arrays(
                     [rows.column("key")] + [pa.ListArray.from_arrays(pa.array(o.astype(np.int32)), pa.array(v.astype(np.int32))) for v, o in lists],
                     ["key", "a_ids", "b_ids", "a_groups", "b_groups"])
+                yield each(found) if each else found
 
     rows = docs.select(F.col(key).alias("key"), F.col("text").cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    return (rows.mapInArrow(run, f"key {kind}, a_ids array<int>, b_ids array<int>, a_groups array<int>, b_groups array<int>")
-            .withColumnRenamed("key", key))
+    return rows.mapInArrow(run, f"key {kind}, {columns}").withColumnRenamed("key", key)
 
 
-@cache
 def possible_links(tokenizers: str) -> np.ndarray:
     """All pairs of ids whose tokens can end together, as sorted numbers; see :func:`link_numbers`.
 
@@ -114,18 +120,17 @@ def possible_links(tokenizers: str) -> np.ndarray:
     return np.array(sorted(found), np.int64)
 
 
-def link_numbers(a: np.ndarray, b: np.ndarray, tokenizers: str) -> np.ndarray:
+def link_numbers(a: np.ndarray, b: np.ndarray, possible: np.ndarray) -> np.ndarray:
     """The place of each pair (a, b) of ids among the possible links."""
-    return np.searchsorted(possible_links(tokenizers), a.astype(np.int64) * _ENDS + b)
+    return np.searchsorted(possible, a.astype(np.int64) * _ENDS + b).astype(np.int32)
 
 
-def link_counts(rows: DataFrame, tokenizers: str) -> tuple[np.ndarray, np.ndarray]:
+def link_counts(rows: DataFrame, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each possible link occurs in the ``links`` of all rows, and whether it is its piece's most frequent one.
 
     Each task sends one count for each link it has seen, so what reaches the
     driver is bounded by the vocabularies.
     """
-    possible = possible_links(tokenizers)
     size = len(possible)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,14 +148,14 @@ def link_counts(rows: DataFrame, tokenizers: str) -> tuple[np.ndarray, np.ndarra
     return counts, counts == most[possible % _ENDS]
 
 
-def with_link_counts(rows: DataFrame, tokenizers: str) -> DataFrame:
+def with_link_counts(rows: DataFrame, possible: np.ndarray) -> DataFrame:
     """``rows`` with its ``links`` replaced by ``n_links``, ``n_best`` and ``count_sum``.
 
     ``n_best`` counts the links that are their piece's most frequent one in all
     rows, ties included; ``count_sum`` adds up how often each link occurs in
     all rows.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(link_counts(rows, tokenizers))
+    shared = rows.sparkSession.sparkContext.broadcast(link_counts(rows, possible))
     added = ["n_links", "n_best", "count_sum"]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -146,32 +146,31 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers stand for each other in every document, and how usual that is in all documents."""
     tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
-    aligned = alignment.align(table(spark, folder, "documents"), tokenizers)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Every id as text, before another one of its side and before the end of its side of the group.
-        texts = [f"{i}{mark}" for marks in (",|", ",;") for mark in marks for i in range(1 << 16)]
-        for batch in batches:
-            a, b, a_group, b_group = (batch.column(c) for c in ("a_ids", "b_ids", "a_groups", "b_groups"))
-            hashes, links, n_groups = [], [], []
-            for row in range(batch.num_rows):
-                ids, group = ([column[row].values.to_numpy() for column in side] for side in ((a, b), (a_group, b_group)))
-                last = [np.diff(g, append=g[-1:] + 1) > 0 for g in group]
-                order = np.argsort(np.concatenate((2 * group[0], 2 * group[1] + 1)), kind="stable")
-                place = np.concatenate((ids[0] + (last[0] << 16), ids[1] + (last[1] << 16) + (2 << 16)))[order]
-                text = "".join(map(texts.__getitem__, place.tolist()))[:-1]
-                hashes.append(hashlib.sha256(text.encode()).hexdigest() if text else "")
-                links.append(alignment.link_numbers(ids[0][last[0]], ids[1][last[1]], tokenizers).astype(np.int32))
-                n_groups.append(len(links[-1]))
-            offsets = pa.array(np.cumsum([0, *n_groups]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), a.value_lengths().cast(pa.int64()), b.value_lengths().cast(pa.int64()), pa.array(n_groups, pa.int64()),
-                 pa.array(hashes, pa.string()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(links)))],
-                ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
-
-    kind = aligned.schema["doc_id"].dataType.simpleString()
-    rows = saved(aligned.mapInArrow(digest, f"doc_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string, links array<int>"), "token-links")
-    return alignment.with_link_counts(rows, tokenizers).select(
+    possible = alignment.possible_links(tokenizers)
+    shared = spark.sparkContext.broadcast(possible)
+
+    def digest(rows: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, links = [], []
+        for a, b, a_group, b_group in zip(*(rows.column(c) for c in ("a_ids", "b_ids", "a_groups", "b_groups"))):
+            a, b, a_group, b_group = (x.values.to_numpy() for x in (a, b, a_group, b_group))
+            a_last, b_last = (np.diff(g, append=g[-1:] + 1) > 0 for g in (a_group, b_group))
+            # Every id with the mark after it; those of the second tokenizer follow those of the first in each group.
+            texts = [f"{i}{'|' if last else ','}" for i, last in zip(a.tolist(), a_last.tolist())]
+            texts += [f"{i}{';' if last else ','}" for i, last in zip(b.tolist(), b_last.tolist())]
+            order = np.argsort(np.concatenate((2 * a_group, 2 * b_group + 1)), kind="stable")
+            text = "".join(map(texts.__getitem__, order.tolist()))[:-1]
+            hashes.append(hashlib.sha256(text.encode()).hexdigest() if text else "")
+            links.append(alignment.link_numbers(a[a_last], b[b_last], shared.value))
+        ends = pa.array(np.cumsum([0, *map(len, links)]).astype(np.int32))
+        sizes = [rows.column(c).value_lengths().cast(pa.int64()) for c in ("a_ids", "b_ids")]
+        return pa.RecordBatch.from_arrays(
+            [rows.column("key"), *sizes, pa.array(np.diff(ends).astype(np.int64)), pa.array(hashes, pa.string()),
+             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(links)))],
+            ["key", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
+
+    rows = saved(alignment.align(table(spark, folder, "documents"), tokenizers, each=digest,
+                                 columns="n_a long, n_b long, n_groups long, groups_sha256 string, links array<int>"), "token-links")
+    return alignment.with_link_counts(rows, possible).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
