@@ -76,6 +76,10 @@ SCHEMAS = {
         T.StructField("received_at", T.TimestampType()),
         T.StructField("notice_type", T.IntegerType()),
     ]),
+    "broker_records": T.StructType(_BROKER + [
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+    ]),
     "config_docs": T.StructType([
         T.StructField("doc_id", T.LongType()),
         T.StructField("version", T.IntegerType()),

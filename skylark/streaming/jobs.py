@@ -26,6 +26,7 @@ from skylark.operators import predictions as P
 from skylark.operators import telemetry as TM
 from skylark.operators import tracking as TR
 from skylark.sources import config as C
+from skylark.sources import envelope as E
 from skylark.sources.tables import read_table, stream_table
 from skylark.streaming import sinks as S
 
@@ -556,6 +557,77 @@ def read_outbound_gateway(spark: SparkSession, out_dir: str) -> DataFrame:
     return accepted.unionByName(rejected)
 
 
+# ------------------------------------------------------------ broker records
+
+def run_broker_load(spark: SparkSession, source_dir: str, out_dir: str,
+                    max_files_per_trigger: int | None = None) -> None:
+    """Load archived broker records into tables under ``loaded/``.
+
+    Frames, notices and replies get the columns that the other jobs read;
+    records that can't be read go to quarantine with their reason.
+    """
+    broker = ["seq", "topic", "kafka_partition", "kafka_offset", "received_at"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        typed = _persisted(E.typed_records(batch))
+        good = typed.where("reject_reason is null")
+        tables = {
+            "tracking_frames": good.where("payload is not null").select(*broker, "head", "payload_type", "payload"),
+            "telemetry_frames": good.where("packages is not null").select(*broker, "head", "payload_type", "packages"),
+            "change_notices": good.where("notice_type is not null").select("seq", "received_at", "notice_type"),
+            "prediction_replies": good.where("data_str is not null").select("seq", "received_at", "data_str")}
+        for name, rows in tables.items():
+            S.write_batch(rows, f"{out_dir}/loaded/{name}", batch_id)
+        S.write_batch(typed.where("reject_reason is not null").select("seq", "received_at", "topic", "reject_reason"),
+                      f"{out_dir}/quarantine/broker_records", batch_id)
+        typed.unpersist()
+
+    stream = stream_table(spark, source_dir, "broker_records", max_files_per_trigger)
+    run_available(stream, handle, out_dir, "broker_load", once=["seq"])
+
+
+def read_broker_load(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All loaded and rejected records in one table; columns that a record lacks are null."""
+    parts = [spark.read.parquet(f"{out_dir}/{p}") for p in (
+        "loaded/tracking_frames", "loaded/telemetry_frames", "loaded/change_notices", "loaded/prediction_replies",
+        "quarantine/broker_records")]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def run_frame_replay(spark: SparkSession, source_dir: str, out_dir: str, payloads: dict[str, str],
+                     max_files_per_trigger: int | None = None) -> None:
+    """Put archived frames back on their topics as messages.
+
+    ``payloads`` names the tables and the payload type that each one holds.
+    Frames of another type go to quarantine.
+    """
+    for table, payload in payloads.items():
+        def handle(batch: DataFrame, batch_id: int, table: str = table, payload: str = payload) -> None:
+            records = _persisted(E.frame_records(batch, payload))
+            S.write_batch(records.where("reject_reason is null").drop("reject_reason"),
+                          f"{out_dir}/topics/{table}", batch_id, ["topic"])
+            S.write_batch(records.where("reject_reason is not null").select("seq", "topic", "reject_reason"),
+                          f"{out_dir}/quarantine/{table}", batch_id)
+            records.unpersist()
+
+        stream = stream_table(spark, source_dir, table, max_files_per_trigger)
+        run_available(stream, handle, out_dir, f"replay_{table}", once=["seq"])
+
+
+def read_frame_replay(spark: SparkSession, out_dir: str, tables: list[str]) -> DataFrame:
+    columns = {"seq": "bigint", "topic": "string", "record_key": "string", "value": "binary", "reject_reason": "string"}
+    out = None
+    for table in tables:
+        for part in ("topics", "quarantine"):
+            rows = spark.read.schema(", ".join(f"{c} {t}" for c, t in columns.items())).parquet(f"{out_dir}/{part}/{table}")
+            rows = rows.select(F.lit(table).alias("source_table"), *columns)
+            out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 # ------------------------------------------------------------ notices
 
 NOTICE_PARAMS = T.StructType([
