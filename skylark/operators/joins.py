@@ -69,3 +69,62 @@ def interval_join(probe: DataFrame, intervals: DataFrame, keys: list[str], probe
     elif how != "left":
         raise ValueError(f"how must be 'left' or 'inner', got {how!r}")
     return out.drop("_hit")
+
+
+# ------------------------------------------------------------ overlapping intervals
+
+# Cells are never narrower than 2**30 microseconds (18 minutes), so that most intervals share one width.
+LEAST_WIDTH = 30
+
+
+def in_cells(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """Each interval with the time cells it touches: ``width`` (cells last ``2**width`` microseconds) and ``cell``.
+
+    An interval gets cells about as long as itself, so it touches two at most,
+    however long it is.
+    """
+    width = F.greatest(F.lit(LEAST_WIDTH), F.ceil(F.log2(micros(F.col(end)) - micros(F.col(start)) + 1))).cast("int")
+    return with_cells(intervals.withColumn("width", width), start, end)
+
+
+def with_cells(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """One row for each cell of the row's own ``width`` that it touches."""
+    cells = f"sequence(shiftright(unix_micros(`{start}`), width), shiftright(unix_micros(`{end}`), width))"
+    return intervals.withColumn("cell", F.explode(F.expr(cells)))
+
+
+def widths_of(cells: DataFrame) -> list[int]:
+    """The widths in use; there are at most a few dozen."""
+    return sorted(r["width"] for r in cells.select("width").distinct().collect())
+
+
+def covering(points: DataFrame, intervals: DataFrame, keys: list[str], at: str, start: str, end: str) -> DataFrame:
+    """Every point with every interval ``[start, end]`` of its key that holds it; intervals may overlap.
+
+    Inner join. A point looks into one cell of each width in use, so it only
+    meets intervals that are near it in time.
+    """
+    cells = in_cells(intervals, start, end)
+    widths = F.array(*map(F.lit, widths_of(cells))).cast("array<int>")
+    looked = with_cells(points.withColumn("width", F.explode(widths)), at, at)
+    return (looked.join(cells, [*keys, "width", "cell"]).where(F.col(at).between(F.col(start), F.col(end)))
+            .drop("width", "cell"))
+
+
+def overlaps(intervals: DataFrame, keys: list[str], id_col: str, start: str, end: str) -> DataFrame:
+    """Each pair of intervals of one key that share more than an instant, once: the columns of both as structs ``a`` and ``b``.
+
+    The longer interval of a pair waits in its cells and the other one looks
+    for it there; the cell in which the overlap begins reports the pair.
+    """
+    rest = [c for c in intervals.columns if c not in keys]
+    cells = in_cells(intervals.where(F.col(start) < F.col(end)), start, end)
+    home = cells.select(*keys, "width", "cell", F.struct(*rest).alias("a"))
+    wider = F.filter(F.array(*map(F.lit, widths_of(cells))).cast("array<int>"), lambda w: w >= F.col("own"))
+    visits = with_cells(cells.drop("cell").distinct().withColumnRenamed("width", "own").withColumn("width", F.explode(wider)), start, end)
+    visits = visits.select(*keys, "width", "cell", "own", F.struct(*rest).alias("b"))
+    a, b = F.col("a"), F.col("b")
+    from_, to = F.greatest(a[start], b[start]), F.least(a[end], b[end])
+    met = home.join(visits, [*keys, "width", "cell"]).withColumn("_from", micros(from_))
+    once = (F.col("own") < F.col("width")) | (a[id_col] < b[id_col])
+    return met.where(once & (from_ < to) & (F.col("cell") == F.expr("shiftright(_from, width)"))).select(*keys, "a", "b")

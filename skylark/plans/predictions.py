@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylark.functions.rows import rows_where
+from skylark.operators import passes
 from skylark.operators import predictions as P
 from skylark.operators import tracking as TR
 from skylark.session import materialize
 from skylark.sources import config as C
 from skylark.sources.tables import one_per_seq, read_table
+from skylark.streaming.jobs import prediction_requests
 
 
 def _config(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,3 +190,33 @@ def pass_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("spacecraft", "source", "variant",
                     F.coalesce("samples", F.lit(0)).cast("bigint").alias("samples"),
                     F.coalesce("covered_seconds", F.lit(0)).cast("bigint").alias("covered_seconds")))
+
+
+# ------------------------------------------------------------ scheduled passes
+
+def _scheduled(spark: SparkSession, base_dir: str) -> DataFrame:
+    requests = rows_where(prediction_requests(read_table(spark, base_dir, "scheduling_notices")), F.col("valid"))
+    return passes.scheduled_passes(requests)
+
+
+def tracking_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of scheduled passes in which two stations would track one spacecraft at the same time."""
+    return passes.conflicts(_scheduled(spark, base_dir))
+
+
+def pass_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of every scheduled pass: whether it was predicted in time, and the frames and errors in it."""
+    named = _scheduled(spark, base_dir).withColumn("sat_id", F.trim("spatial_encoding")).withColumn("station_name", F.trim("device_name"))
+    known = P.resolve_ids(named, _config(spark, base_dir)).select("seq", "spacecraft", "source", "start_time", "end_time")
+    frames = one_per_seq(read_table(spark, base_dir, "tracking_frames").select(
+        "seq", F.col("head.spacecraft").alias("spacecraft"), F.col("head.source").alias("source"),
+        F.col("head.time").alias("time"), TR.reject_reason().isNotNull().alias("error")))
+    return passes.report(materialize(known), frames.drop("seq"), series_versions(spark, base_dir))
+
+
+def station_bias_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Range bias and clock offset of every station: the line that fits its residuals over the predicted range rate."""
+    df = _residual_input(spark, base_dir, TR.decode_range, {"observed_km": F.col("distance") * 1e-6})
+    samples = df.select("source", (F.col("observed_km") - F.col("pred_range")).alias("residual_km"), F.col("pred_range_rate").alias("rate"))
+    return passes.fit_line(samples, ["source"], "residual_km", "rate").select(
+        "source", "samples", F.col("offset").alias("bias_km"), F.col("slope").alias("clock_offset_s"), F.col("rms").alias("rms_km"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from skylark.session import run_dir
 from skylark.sources.tables import read_table
 from skylark.streaming import jobs as J
-from skylark.streaming import replay
+from skylark.streaming import refresh, replay
+from skylark.streaming.service import TrackingService, published
 
 
 def tracking_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,6 +24,17 @@ def tracking_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "seq", "out_topic", "record_key", "reject_reason", "decoded")
 
 
+def tracking_service_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the tracking service until it has taken up all there is, stops it and counts what it published."""
+    out = run_dir(spark, "tracking_service")
+    service = TrackingService(spark, base_dir, out, interval="1 second").start()
+    try:
+        service.catch_up()
+    finally:
+        service.stop()
+    return published(spark, out)
+
+
 def prediction_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "prediction_table")
     J.run_prediction_table(spark, base_dir, out)
@@ -89,6 +101,13 @@ def tracking_dimension_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/refresh_log").select("seq", "received_at", "refresh")
 
 
+def prediction_id_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ids of every prediction reply, from maps that change notices reloaded while the job ran."""
+    out = run_dir(spark, "prediction_ids")
+    refresh.run_prediction_ids(spark, base_dir, out)
+    return refresh.read_prediction_ids(spark, out)
+
+
 def error_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "error_feed")
     J.run_error_feed(spark, base_dir, out)

@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from skylark.operators import gateway as G
 from skylark.operators import predictions as P
@@ -35,9 +36,9 @@ def _checkpoint(out_dir: str, name: str) -> str:
     return f"{out_dir}/_checkpoints/{name}"
 
 
-def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], out_dir: str,
-                  name: str, once: list[str] | None = None) -> None:
-    """Process everything available now through ``handler`` and stop.
+def start_query(stream: DataFrame, handler: Callable[[DataFrame, int], None], out_dir: str, name: str,
+                once: list[str] | None = None, **trigger) -> StreamingQuery:
+    """Start processing through ``handler``; ``trigger`` says when, as in ``DataStreamWriter.trigger``.
 
     ``once``: the columns that identify a record; the handler then gets only
     records that no earlier batch had.
@@ -51,12 +52,17 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
         finally:
             fresh.unpersist()
 
-    query = (stream.writeStream.queryName(f"{name}_{abs(hash(out_dir)) % 10**8}")
-             .foreachBatch(handle)
-             .option("checkpointLocation", _checkpoint(out_dir, name))
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    return (stream.writeStream.queryName(f"{name}_{abs(hash(out_dir)) % 10**8}")
+            .foreachBatch(handle)
+            .option("checkpointLocation", _checkpoint(out_dir, name))
+            .trigger(**trigger)
+            .start())
+
+
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], out_dir: str,
+                  name: str, once: list[str] | None = None) -> None:
+    """Process everything available now through ``handler`` and stop."""
+    start_query(stream, handler, out_dir, name, once, availableNow=True).awaitTermination()
 
 
 def config_of_batch(spark: SparkSession, config_dir: str, out_dir: str, name: str, batch_id: int) -> DataFrame:
@@ -84,10 +90,13 @@ def _persisted(batch: DataFrame) -> DataFrame:
 
 def run_prediction_table(spark: SparkSession, source_dir: str, out_dir: str,
                          config_dir: str | None = None, max_files_per_trigger: int | None = None,
-                         landing: bool = False) -> None:
+                         landing: bool = False, run: Callable = run_available) -> StreamingQuery | None:
     """Maintain the prediction table: every valid, resolvable reply is stored
     as a new version of its key's series; invalid replies go to quarantine
-    and never touch stored series."""
+    and never touch stored series.
+
+    ``run`` processes the stream, by default what is there now; this goes for
+    all jobs that take it."""
     config_dir = config_dir or source_dir
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -101,7 +110,7 @@ def run_prediction_table(spark: SparkSession, source_dir: str, out_dir: str,
         parsed.unpersist()
 
     stream = stream_table(spark, source_dir, "prediction_replies", max_files_per_trigger, landing)
-    run_available(stream, handle, out_dir, "prediction_table", once=["seq"])
+    return run(stream, handle, out_dir, "prediction_table", once=["seq"])
 
 
 _VERSIONS_SCHEMA = T.StructType([
@@ -191,8 +200,15 @@ def run_tracking(spark: SparkSession, source_dir: str, out_dir: str,
     output topic keyed by ``record_key``, and publish one error record per
     rejected frame."""
     run_prediction_table(spark, source_dir, out_dir, max_files_per_trigger=max_files_per_trigger)
+    run_frames(spark, source_dir, out_dir, max_files_per_trigger)
+
 
+def run_frames(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
+               run: Callable = run_available, first: Callable[[], None] | None = None) -> StreamingQuery | None:
+    """The frames' part of :func:`run_tracking`; ``first`` is called at the start of every batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if first:
+            first()
         batch = batch.persist()
         lo, hi = batch.agg(F.min("received_at"), F.max("received_at")).first()
         versions = read_prediction_versions(spark, out_dir)
@@ -208,7 +224,7 @@ def run_tracking(spark: SparkSession, source_dir: str, out_dir: str,
         batch.unpersist()
 
     stream = stream_table(spark, source_dir, "tracking_frames", max_files_per_trigger)
-    run_available(stream, handle, out_dir, "tracking", once=["seq"])
+    return run(stream, handle, out_dir, "tracking", once=["seq"])
 
 
 def read_tracking_records(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -655,7 +671,8 @@ def prediction_requests(notices: DataFrame) -> DataFrame:
                      F.lit("").alias("data_str"), "param_json")
 
 
-def run_prediction_requests(spark: SparkSession, source_dir: str, out_dir: str) -> None:
+def run_prediction_requests(spark: SparkSession, source_dir: str, out_dir: str,
+                            run: Callable = run_available) -> StreamingQuery | None:
     """Publish prediction requests for the orbit program; notices with
     malformed parameters go to quarantine."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -671,7 +688,7 @@ def run_prediction_requests(spark: SparkSession, source_dir: str, out_dir: str)
         req.unpersist()
 
     stream = stream_table(spark, source_dir, "scheduling_notices")
-    run_available(stream, handle, out_dir, "prediction_requests")
+    return run(stream, handle, out_dir, "prediction_requests", once=["seq"])
 
 
 REFRESH_BY_NOTICE = {1: "devices", 2: "devices", 3: "spacecraft", 4: "spacecraft"}
@@ -686,19 +703,9 @@ def classify_changes(notices: DataFrame) -> DataFrame:
 
 
 def run_dimension_refresh(spark: SparkSession, source_dir: str, out_dir: str) -> None:
-    """Reload only the dimension each change notice names: device ids for node
-    and device notices, spacecraft ids for spacecraft notices. Stored
-    predictions keep the ids they were given."""
+    """Log which dimension each change notice asks to reload; see :mod:`skylark.streaming.refresh` for the reload itself."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = _persisted(classify_changes(batch).select("seq", "received_at", "refresh"))
-        S.write_batch(tagged, f"{out_dir}/refresh_log", batch_id)
-        named = {r["refresh"] for r in tagged.select("refresh").distinct().collect()}
-        config = config_of_batch(spark, source_dir, out_dir, "dimension_refresh", batch_id)
-        if "devices" in named:
-            S.write_batch(C.device_dim(config), f"{out_dir}/dims/device_ids", batch_id)
-        if "spacecraft" in named:
-            S.write_batch(C.satellite_catalog_dim(config), f"{out_dir}/dims/satellite_ids", batch_id)
-        tagged.unpersist()
+        S.write_batch(classify_changes(batch).select("seq", "received_at", "refresh"), f"{out_dir}/refresh_log", batch_id)
 
     stream = stream_table(spark, source_dir, "change_notices")
     run_available(stream, handle, out_dir, "dimension_refresh")
