@@ -52,15 +52,17 @@ def decode_header(packets: DataFrame, value_col: str = "value", protocol_col: st
             .select("*", *cols, body_length).drop("_hex"))
 
 
-def inbound_frames(packets: DataFrame, config_docs: DataFrame) -> DataFrame:
+def inbound_frames(packets: DataFrame, config_docs: DataFrame, keep_rejects: bool = False) -> DataFrame:
     """Convert station packets to frames, one row per packet.
 
     ``reject_reason`` is ``protocol`` for a protocol other than 1 or 2,
     ``short`` for a packet shorter than the header, ``mission`` when the
     header's spacecraft is not listed under its mission in the configuration
     in effect at ``received_at``; all other columns are null for a reject.
+    ``keep_rejects`` adds ``packet``, the columns of each rejected packet.
     """
-    df = decode_header(packets.select("seq", "received_at", "data_protocol", "value"))
+    rejected = [F.struct(*packets.columns).alias("packet")] if keep_rejects else []
+    df = decode_header(packets.select("seq", "received_at", "data_protocol", "value", *rejected))
     df = C.with_config_version(df, config_docs)
     members = (C.mission_dim(config_docs).select(
         F.col("version").alias("config_version"), "mission", "spacecraft", F.lit(True).alias("_member")))
@@ -87,7 +89,8 @@ def inbound_frames(packets: DataFrame, config_docs: DataFrame) -> DataFrame:
         # A time beyond the year 9999 or before the year 1 is no time.
         keep(F.when(F.col("time_ms").between(-62135596800000, 253402300799999),
                     F.timestamp_millis("time_ms"))).alias("head_time"),
-        keep(F.substring(F.col("value"), HEADER_SIZE + 1, F.length("value") - HEADER_SIZE)).alias("body"))
+        keep(F.substring(F.col("value"), HEADER_SIZE + 1, F.length("value") - HEADER_SIZE)).alias("body"),
+        *([F.when(~ok, F.col("packet")).alias("packet")] if keep_rejects else []))
 
 
 def uplink_kind() -> Column:

@@ -209,16 +209,6 @@ def version_intervals(versions: DataFrame) -> DataFrame:
             .filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
 
 
-def versions_for_window(versions: DataFrame, start, end) -> DataFrame:
-    """The series versions that can be current for records received in
-    ``[start, end]``: a key's version in effect at ``start`` and those received
-    after it up to ``end``. Choosing them reads only the narrow head columns
-    of the version log; the points of other versions are never read."""
-    heads = version_intervals(versions).filter(
-        (F.col("valid_from") <= F.lit(end)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(start))))
-    return versions.join(heads.select("version"), "version", "left_semi")
-
-
 def attach_series(frames: DataFrame, versions: DataFrame, ts_col: str = "received_at") -> DataFrame:
     """Adds ``series_version``: the series current for the frame's key when it arrived.
 

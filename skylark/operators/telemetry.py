@@ -53,8 +53,8 @@ def with_configuration(frames: DataFrame, config_docs: DataFrame, formulas: Data
     """Adds ``config_version``, ``configured``, the spacecraft's formula map and
     the limit map of the configuration in effect at ``received_at``.
 
-    All three lookups are broadcast joins after a size check; the frames are
-    never shuffled for them.
+    How the lookups are joined is left to Spark, which knows their sizes when
+    they are done.
     """
     df = C.with_config_version(frames, config_docs)
     sc = (C.spacecraft_dim(config_docs)
@@ -107,8 +107,8 @@ def _calibrated_stage(x: Column) -> Column:
 
     poly = c(0) + c(1) * value + c(2) * value * value
     kind = formula["kind"]
-    exact = F.when(value < 9.0e15, value.cast("bigint"))
-    label = F.try_element_at(formula["labels"], exact)
+    # The number may be too large for a double to hold exactly, so labels are found by the bytes.
+    label = F.when(kind == "enumeration", F.try_element_at(formula["labels"], C.hex_to_long(F.hex(x["raw"]))))
     number = (F.when(kind == "unsigned", value)
               .when(kind == "signed", signed)
               .when(kind == "polynomial", poly)
@@ -116,7 +116,7 @@ def _calibrated_stage(x: Column) -> Column:
     known_kind = kind.isin("unsigned", "signed", "polynomial", "enumeration")
     failed = formula.isNull() | x["raw"].isNull() | ~F.coalesce(known_kind, F.lit(False))
     return (x.withField("value_number", number)
-            .withField("value_label", F.when(kind == "enumeration", label))
+            .withField("value_label", label)
             .withField("failed", failed))
 
 

@@ -168,15 +168,9 @@ def pass_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     spans = (table.groupBy("spacecraft", "source")
              .agg(F.min("epoch").alias("first_epoch"), F.max("epoch").alias("last_epoch")))
     frames = read_table(spark, base_dir, "tracking_frames")
-    keep = ["seq", "head"]
-    samples = None
-    for name, decoder in (("range", TR.decode_range), ("range_rate", TR.decode_range_rate),
-                          ("angle", TR.decode_angle)):
-        part = decoder(frames, keep=keep).select(
-            "seq", "sample_time", F.col("head.spacecraft").alias("spacecraft"),
-            F.col("head.source").alias("source"), F.lit(name).alias("variant"))
-        samples = part if samples is None else samples.unionByName(part)
-    samples = one_per_seq(samples)
+    samples = one_per_seq(TR.with_sample_time(frames).select(
+        "seq", "sample_time", F.col("head.spacecraft").alias("spacecraft"), F.col("head.source").alias("source"),
+        TR.variant().alias("variant")).where("variant != 'raw'"))
     # Spans are closed intervals; the join treats its end as open, so extend it by 1 µs.
     iv = spans.withColumn("span_end", F.col("last_epoch") + F.expr("INTERVAL 1 MICROSECOND"))
     inside = interval_join(samples, iv, ["spacecraft", "source"], "sample_time",

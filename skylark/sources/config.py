@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skylark.operators.joins import interval_join
-
 HEX = r"^[0-9A-Fa-f]+$"
 
 SPACECRAFT_LIST = T.StructType([T.StructField("data", T.StructType([
@@ -88,9 +86,14 @@ def config_versions(config_docs: DataFrame) -> DataFrame:
 
 def with_config_version(df: DataFrame, config_docs: DataFrame, ts_col: str = "received_at",
                         out: str = "config_version") -> DataFrame:
-    """Attach the configuration version in effect at ``ts_col``."""
+    """Attach the configuration version in effect at ``ts_col``.
+
+    There is one row per snapshot, so every task gets all of them.
+    """
     versions = config_versions(config_docs).withColumnRenamed("version", out)
-    return interval_join(df, versions, [], ts_col, "valid_from", "valid_to").drop("valid_from", "valid_to")
+    start, end, at = F.col("valid_from"), F.col("valid_to"), F.col(ts_col)
+    holds = (start.isNull() | (at >= start)) & (end.isNull() | (at < end))
+    return df.join(F.broadcast(versions), holds, "left").drop("valid_from", "valid_to")
 
 
 # ---------------------------------------------------------------- dimensions

@@ -114,6 +114,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+# A job that starts on a long archive takes it in slices of about this size.
+MAX_BYTES_PER_TRIGGER = 100 * 2**30
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None, landing: bool = False) -> DataFrame:
     """The same table as a file stream.
@@ -125,6 +129,8 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(MAX_BYTES_PER_TRIGGER))
     return reader.parquet(f"{base_dir.rstrip('/')}/{name}" + ("" if landing else "*.parquet"))
 
 

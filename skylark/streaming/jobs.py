@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -103,7 +103,9 @@ def run_prediction_table(spark: SparkSession, source_dir: str, out_dir: str,
         config = config_of_batch(spark, config_dir, out_dir, "prediction_table", batch_id)
         parsed = _persisted(P.parse_replies(batch))
         resolved = P.resolve_ids(parsed, config)
-        S.write_batch(P.series_versions(resolved), f"{out_dir}/prediction_versions", batch_id)
+        versions = P.series_versions(resolved).withColumn("day", _day(F.col("received_at")))
+        S.write_batch(versions, f"{out_dir}/prediction_versions", batch_id, ["day"])
+        _write_day_starts(spark, out_dir, batch_id)
         invalid = parsed.filter(~F.col("usable")).select(
             "seq", "received_at", F.lit("invalid_reply").alias("reason"))
         S.write_batch(invalid, f"{out_dir}/quarantine/prediction_replies", batch_id)
@@ -121,7 +123,65 @@ _VERSIONS_SCHEMA = T.StructType([
         T.StructField("range", T.DoubleType()), T.StructField("range_rate", T.DoubleType()),
         T.StructField("azimuth", T.DoubleType()), T.StructField("elevation", T.DoubleType()),
         T.StructField("time_text", T.StringType())]))),
+    T.StructField("day", T.IntegerType()),
 ])
+_HEAD = ["spacecraft", "source", "version", "received_at", "day"]
+
+
+def _day(ts: Column) -> Column:
+    """The UTC day as a number."""
+    return F.floor(F.unix_seconds(ts) / 86400).cast("int")
+
+
+def _write_day_starts(spark: SparkSession, out_dir: str, batch_id: int) -> None:
+    """Keep, for every day with replies, which version of each key was current when the day began.
+
+    Frames of some day then need no replies of earlier days. A day that is new
+    takes up from the last one known; a late reply is added to the days after
+    it, and readers take the latest version per key.
+    """
+    heads = _version_log(spark, out_dir).where(F.col(S.BATCH_COL) <= batch_id)
+    new = heads.where(F.col(S.BATCH_COL) == batch_id).select(*_HEAD)
+    path = f"{out_dir}/prediction_starts"
+    starts = spark.read.parquet(path).where(F.col(S.BATCH_COL).between(0, batch_id - 1)) if S.exists(spark, path) else None
+    known = sorted(r["start_day"] for r in starts.select("start_day").distinct().collect()) if starts else []
+    days = sorted(r["day"] for r in new.select("day").distinct().collect())
+    last = known[-1] if known else None
+    fresh = [d for d in days if last is None or d > last]
+
+    def on_days(rows: DataFrame, among: list[int], holds: Callable[[Column], Column]) -> DataFrame:
+        return rows.withColumn("start_day", F.explode(F.filter(F.array(*map(F.lit, among)).cast("array<int>"), holds)))
+
+    since = heads.select(*_HEAD) if last is None else heads.where(F.col("day") >= last).select(*_HEAD).unionByName(
+        starts.where(F.col("start_day") == last).select(*_HEAD)).unionByName(new)
+    current = P.version_intervals(since.distinct()).withColumn("day", _day(F.col("valid_from")))
+    rows = on_days(current, fresh, lambda d: (F.col("day") < d) & (F.col("valid_to").isNull() | (_day(F.col("valid_to")) >= d)))
+    rows = rows.withColumnRenamed("valid_from", "received_at").select(*_HEAD, "start_day")
+    late = on_days(new, known, lambda d: F.col("day") < d).select(*_HEAD, "start_day")
+    S.write_batch(rows.unionByName(late), path, batch_id, ["start_day"])
+
+
+def versions_between(spark: SparkSession, out_dir: str, start, end) -> DataFrame:
+    """The series versions that can be current for records received in ``[start, end]``.
+
+    Reads what was current when the first day began and the replies since, so
+    the cost doesn't grow with the history before.
+    """
+    log = _version_log(spark, out_dir).drop(S.BATCH_COL)
+    if not S.exists(spark, f"{out_dir}/prediction_starts"):
+        return log.drop("day")
+    first, last = (_day(F.lit(t)) for t in (start, end))
+    starts = spark.read.parquet(f"{out_dir}/prediction_starts").where("start_day >= 0")
+    base = starts.where(F.col("start_day") <= first).agg(F.max("start_day")).first()[0]
+    heads = log.where(F.col("day") <= last).select(*_HEAD)
+    if base is not None:
+        current = starts.where(F.col("start_day") == base).groupBy("spacecraft", "source").agg(
+            F.max_by(F.struct("version", "received_at", "day"), F.struct("received_at", "version")).alias("v"))
+        heads = heads.where(F.col("day") >= base).unionByName(current.select("spacecraft", "source", "v.*"))
+    needed = P.version_intervals(heads).where((F.col("valid_from") <= F.lit(end)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(start))))
+    needed = needed.select("version", _day(F.col("valid_from")).alias("day"))
+    days = [r["day"] for r in needed.select("day").distinct().collect()]
+    return log.where(F.col("day").isin(days)).join(needed.select("version"), "version", "left_semi").drop("day")
 
 
 def _version_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -142,7 +202,7 @@ def _version_log(spark: SparkSession, out_dir: str) -> DataFrame:
 def read_prediction_versions(spark: SparkSession, out_dir: str) -> DataFrame:
     """All stored series versions that can still matter (the restartable state
     of the table)."""
-    return _version_log(spark, out_dir).drop(S.BATCH_COL)
+    return _version_log(spark, out_dir).drop(S.BATCH_COL, "day")
 
 
 def compact_prediction_versions(spark: SparkSession, out_dir: str, keep_after) -> None:
@@ -155,7 +215,7 @@ def compact_prediction_versions(spark: SparkSession, out_dir: str, keep_after) -
     upto = log.agg(F.max(S.BATCH_COL)).first()[0]
     if upto is None:
         return
-    heads = P.version_intervals(log.drop(S.BATCH_COL)).filter(
+    heads = P.version_intervals(log.drop(S.BATCH_COL, "day")).filter(
         F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(keep_after)))
     keep = log.join(heads.select("version"), "version", "left_semi")
     (keep.write.mode("overwrite").parquet(f"{out_dir}/prediction_snapshots/upto={upto}"))
@@ -211,9 +271,7 @@ def run_frames(spark: SparkSession, source_dir: str, out_dir: str, max_files_per
             first()
         batch = batch.persist()
         lo, hi = batch.agg(F.min("received_at"), F.max("received_at")).first()
-        versions = read_prediction_versions(spark, out_dir)
-        if lo is not None:
-            versions = P.versions_for_window(versions, lo, hi)
+        versions = read_prediction_versions(spark, out_dir) if lo is None else versions_between(spark, out_dir, lo, hi)
         records = _persisted(tracking_records(batch, versions))
         S.write_batch(records, f"{out_dir}/records", batch_id, ["out_topic"])
         errors = records.filter(F.col("reject_reason").isNotNull()).select(
@@ -494,10 +552,9 @@ def run_inbound_gateway(spark: SparkSession, source_dir: str, out_dir: str,
     topic, rejected packets to quarantine with their reason."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         config = config_of_batch(spark, source_dir, out_dir, "inbound_gateway", batch_id)
-        frames = _persisted(G.inbound_frames(batch, config))
-        S.write_batch(frames.filter(F.col("reject_reason").isNull()), f"{out_dir}/frame_topic", batch_id)
-        rejected = batch.join(frames.filter(F.col("reject_reason").isNotNull())
-                              .select("seq", "reject_reason"), "seq")
+        frames = _persisted(G.inbound_frames(batch, config, keep_rejects=True))
+        S.write_batch(frames.filter(F.col("reject_reason").isNull()).drop("packet"), f"{out_dir}/frame_topic", batch_id)
+        rejected = frames.filter(F.col("reject_reason").isNotNull()).select("packet.*", "reject_reason")
         S.write_batch(rejected, f"{out_dir}/quarantine/inbound_packets", batch_id)
         frames.unpersist()
 

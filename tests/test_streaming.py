@@ -195,3 +195,28 @@ def test_telemetry_and_gateway_jobs_resume_after_restart(spark, small_dir, scrat
                          lambda s, o: J.run_outbound_gateway(spark, s, o))
     assert rows_of(J.read_outbound_gateway(spark, out), "seq", "reject_reason", "data_protocol", "packet") == \
         rows_of(gateway.outbound_packets(spark, small_dir), "seq", "reject_reason", "data_protocol", "packet")
+
+
+def test_a_batch_needs_only_the_days_around_it(spark, scratch):
+    """Versions chosen from day starts equal those chosen from the whole history, also after late replies."""
+    import random
+
+    from skylark.operators import predictions as P
+    rng, out = random.Random(6), f"{scratch}/out"
+    start = dt.datetime(2026, 3, 2)
+    schema = "spacecraft long, source long, version long, received_at timestamp"
+    seen = []
+    for batch in range(5):
+        # Made-up replies of a few keys; each batch brings new days and some late replies.
+        rows = [(rng.randrange(3), 1, 100 * batch + i, start + dt.timedelta(hours=rng.randrange(max(0, 72 * batch - 90), 72 * (batch + 1))))
+                for i in range(6)]
+        seen += rows
+        versions = spark.createDataFrame(rows, schema).withColumn("points", F.lit(None).cast(J._VERSIONS_SCHEMA["points"].dataType))
+        S.write_batch(versions.withColumn("day", J._day(F.col("received_at"))), f"{out}/prediction_versions", batch, ["day"])
+        J._write_day_starts(spark, out, batch)
+        heads = P.version_intervals(spark.createDataFrame(seen, schema)).collect()
+        for _ in range(4):
+            lo = start + dt.timedelta(hours=rng.randrange(72 * (batch + 2)))
+            hi = lo + dt.timedelta(hours=rng.randrange(40))
+            want = {r["version"] for r in heads if r["valid_from"] <= hi and (r["valid_to"] is None or r["valid_to"] > lo)}
+            assert {r["version"] for r in J.versions_between(spark, out, lo, hi).collect()} == want

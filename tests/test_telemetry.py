@@ -41,7 +41,8 @@ def _with_lookups(df):
         F.lit(3), F.struct(F.lit("polynomial").alias("kind"), F.array(F.lit(1.0), F.lit(0.5)).alias("coefficients"),
                            F.lit(None).cast("map<bigint,string>").alias("labels")),
         F.lit(4), F.struct(F.lit("enumeration").alias("kind"), F.lit(None).cast("array<double>").alias("coefficients"),
-                           F.create_map(F.lit(1).cast("bigint"), F.lit("ON")).alias("labels")))
+                           F.create_map(F.lit(1).cast("bigint"), F.lit("ON"), F.lit(2**53 + 1).cast("bigint"), F.lit("ODD"),
+                                        F.lit(2**63 - 1).cast("bigint"), F.lit("LAST")).alias("labels")))
     limits = F.create_map(F.lit("A"), F.struct(F.lit(0.0).alias("lower_limit"), F.lit(10.0).alias("upper_limit")))
     return (df.withColumn("formulas", formulas).withColumn("limits", limits)
             .withColumn("configured", F.lit(True)))
@@ -72,6 +73,13 @@ def test_calibration_kinds_and_frame_failure(spark):
     assert pk[0].col.params_map["D"].value_number == 2.0
 
 
+def test_labels_of_large_numbers_are_exact(spark):
+    values = [2**53, 2**53 + 1, 2**53 + 2, 2**63 - 1, 2**63, 2**64 - 1, 2**70 + 1, 1]
+    frames = _frames(spark, {i: [([(4, "D", f"{v:080b}", None, None)],)] for i, v in enumerate(values)})
+    got = {r.seq: r.value_label for r in TM.flatten(TM.process_frames(_with_lookups(frames))).collect()}
+    assert [got[i] for i in range(len(values))] == [None, "ODD", None, "LAST", None, None, None, "ON"]
+
+
 def test_episodes_match_brute_force(spark):
     import random
     rnd = random.Random(7)
