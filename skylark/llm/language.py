@@ -18,11 +18,11 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skylark.llm import samples
 from skylark.llm import wordbytes as wb
 
 STRETCH = 24                # longer words are scored in stretches of this many bytes
 LABELLED_ROWS = 3_000
-LABELLED_CHARS = 20_000     # longer labelled texts are not used for training
 UNKNOWN = "und"
 
 
@@ -150,7 +150,9 @@ def train(rows: pd.DataFrame, pieces: list[bytes], passes: int = 4) -> Model:
 
 def fit(docs: DataFrame, learn: Column, model_file: str, key: str = "doc_id", labelled_rows: int = LABELLED_ROWS) -> Model:
     """Learns from at most ``labelled_rows`` documents with a language, chosen by hash among those where ``learn`` holds."""
-    rows = docs.where(learn & F.col("lang").isNotNull() & (F.length("text") <= LABELLED_CHARS))
+    named = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    chosen = samples.by_hash(named.select(key, "lang"), key, labelled_rows).distinct()
+    rows = samples.with_texts(docs, chosen, key)
     return train(rows.orderBy(F.xxhash64(key), key).limit(labelled_rows).select("text", "lang").toPandas(), vocabulary(model_file))
 
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skylark.llm import samples
 from skylark.llm import wordbytes as wb
 
 DECAY = 0.6
@@ -28,7 +29,6 @@ PIECE, STEP = 24, 16        # longer words are scored in overlapping pieces
 LANDMARKS = 256
 LABELLED_ROWS = 3_000
 CLEAN_WORDS = 20_000        # clean words that a machine is trained on, the hardest ones and others by hash
-LABELLED_CHARS = 20_000     # longer labelled texts are not used for training
 
 # Numbers of a to z, then 13 more for the last byte of letters with accents or of other scripts; other bytes are 0.
 LETTER = np.array([b - 96 if 97 <= b <= 122 else 27 + b % 13 if 0x80 <= b < 0xC0 else 0 for b in range(256)], dtype=np.int64)
@@ -216,10 +216,14 @@ def score_texts(column: pa.Array, model: Model) -> np.ndarray:
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", labelled_rows: int = LABELLED_ROWS) -> Model:
-    """Trains on at most ``labelled_rows`` labelled documents, chosen by hash among those where ``learn`` holds."""
+    """Trains on at most ``labelled_rows`` labelled documents, chosen by hash among those where ``learn`` holds.
+
+    ``learn`` is a condition on ``_key``, the document's key.
+    """
     marked = labels.where(F.col("toxic").isNotNull()).select(F.col(key).alias("_key"), F.col("toxic").cast("int").alias("toxic"))
-    chosen = docs.select(F.col(key).alias("_key"), "text").where(learn & (F.length("text") <= LABELLED_CHARS)).join(marked, "_key")
-    return train(chosen.orderBy(F.xxhash64("_key"), "_key", "toxic").limit(labelled_rows).select("text", "toxic").toPandas())
+    chosen = samples.by_hash(marked.where(learn), "_key", labelled_rows)
+    rows = samples.with_texts(docs.select(F.col(key).alias("_key"), "text"), chosen, "_key")
+    return train(rows.orderBy(F.xxhash64("_key"), "_key", "toxic").limit(labelled_rows).select("text", "toxic").toPandas())
 
 
 def with_toxicity(docs: DataFrame, model: Model, name: str = "toxicity") -> DataFrame:
