@@ -208,7 +208,7 @@ def likely_pairs(blocks: DataFrame, first_only: bool) -> DataFrame:
         if waiting is not None and waiting.num_rows:
             yield pairs(waiting)
 
-    dealt = (blocks.withColumn("block_id", F.xxhash64("block")).repartition("block_id")
+    dealt = (blocks.withColumnRenamed("block", "block_id").repartition("block_id")
              .sortWithinPartitions("block_id", "n", "set_id").select("block_id", "set_id", "n", "label", "bits"))
     return dealt.mapInArrow(compare, "a long, b long").distinct()
 
@@ -277,13 +277,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     docs = docs.select(F.col(key).alias("key"), F.col("text").cast("string").alias("text"))
     signed = saved(signatures(docs, common_shingles(docs)), "signatures")
     bits = signed.where("n > 0").select("set_id", "bits").dropDuplicates(["set_id"])
-    blocks = saved(in_blocks(buckets(signed)).join(bits, "set_id"), "blocks")
+    blocks = saved(in_blocks(buckets(signed)).withColumn("block", F.xxhash64("block")), "blocks")
     nodes = signed.where("n > 0").groupBy(F.col("set_id").alias("node")).agg(F.min("key").alias("label"))
-    first = saved(likely_pairs(blocks.withColumn("label", F.col("set_id")), first_only=True), "pairs")
+    first = saved(likely_pairs(blocks.withColumn("label", F.col("set_id")).join(bits, "set_id"), first_only=True), "pairs")
     links = saved(verified(docs, signed, first), "links")
     roots = connected(blocks.select(F.col("set_id").alias("node"), F.col("set_id").alias("label")).distinct(), links)
+    # Most blocks now hold one component and have nothing more to tell.
     labelled = blocks.join(roots.select(F.col("node").alias("set_id"), "label"), "set_id")
-    rest = saved(likely_pairs(labelled, first_only=False), "pairs")
+    open_blocks = labelled.groupBy("block").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("block")
+    rest = saved(likely_pairs(labelled.join(open_blocks, "block").join(bits, "set_id"), first_only=False), "pairs")
     links = links.unionByName(verified(docs, signed, rest))
     found = connected(nodes, links)
     return (signed.join(found, (signed["set_id"] == found["node"]) & (signed["n"] > 0), "left")
