@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from skylark.llm import wordbytes as wb
 from skylark.llm.bytebpe import ByteEncoder
 
-PIECES = "piece_bpe_32k.model"
+RANKS, PIECES = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 ALIGNED = "a_ids array<int>, b_ids array<int>, a_groups array<int>, b_groups array<int>"
 # Texts that are held as tokens at once, in bytes; a longer text is taken whole.
 SLICE_BYTES = 1 << 20
@@ -36,7 +36,7 @@ def piece_bytes(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
 
 @cache
 def _vocabularies(tokenizers: str) -> tuple[ByteEncoder, list[bytes], sentencepiece.SentencePieceProcessor, list[bytes]]:
-    encoder = ByteEncoder(tokenizers)
+    encoder = ByteEncoder(os.path.join(tokenizers, RANKS))
     pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizers, PIECES))
     return encoder, encoder.token_bytes(), pieces, piece_bytes(pieces)
 

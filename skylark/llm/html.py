@@ -28,6 +28,8 @@ MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|nav|navbar|navigation|"
     r"menu|breadcrumbs?|sidebar|header|masthead|footer|comments?|replies|disqus|share|social|related|newsletter|subscribe|signup|"
     r"login|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+# Class names that say what a page has or allows, such as no-sidebar, has-header or comments-open.
+STATES = re.compile(r"(?<!\S)(?:(?:no|has|with|without)[_-]\S+|[^\s_-]+[_-](?:open|closed|enabled|disabled))(?!\S)", re.I)
 MAIN = re.compile(r"(?:^|[\s_-])(?:main|articlebody|article-body|post-content|entry-content)(?:$|[\s_-])", re.I)
 WINDOW = 3
 SURGE = 80
@@ -45,8 +47,9 @@ class Line(NamedTuple):
 class _Lines(HTMLParser):
     """Strips the markup: one line per block of text."""
 
-    def __init__(self) -> None:
+    def __init__(self, marks: bool = True) -> None:
         super().__init__(convert_charrefs=True)
+        self.marks = marks  # whether class names can exclude text
         self.lines: list[Line] = []
         self.open: list[tuple[str, bool, bool, int]] = []  # tag, skipped, main, part
         self.elements = 0
@@ -71,7 +74,7 @@ class _Lines(HTMLParser):
         within = tag in ("article", "main") or bool(MAIN.search(about))
         # A header of the article itself holds its title.
         own_header = tag == "header" and main
-        leaves = tag in SKIPPED and not own_header or tag not in ("html", "body", "article", "main") and bool(MARKED.search(about))
+        leaves = tag in SKIPPED and not own_header or tag not in ("html", "body", "article", "main") and self.marks and bool(MARKED.search(STATES.sub("", about)))
         self.links += tag == "a"
         self.elements += 1
         self.open.append((tag, skipped or leaves, main or within, part if tag in INLINE or tag in LAYOUT else self.elements))
@@ -91,15 +94,15 @@ class _Lines(HTMLParser):
             self.weight += 0 if self.links else len(data.strip())
 
 
-def text_lines(html: str) -> list[Line]:
-    parser = _Lines()
+def text_lines(html: str, marks: bool = True) -> list[Line]:
+    parser = _Lines(marks)
     parser.feed(html)
     parser.close()
     parser.end_line()
     return parser.lines
 
 
-def main_text(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
+def main_text(html: str, window: int = WINDOW, surge: int = SURGE, marks: bool = True) -> str:
     """Text between the surge and the dive of the line-block distribution.
 
     The text lengths of ``window`` lines are summed at every line. Text surges
@@ -107,8 +110,9 @@ def main_text(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
     with text in the same part of the page belong to one article, and so do all
     lines inside elements that declare it, where any text at all is a surge. The
     article with the most text outside links is kept; declared text counts more.
+    Where that leaves nothing, class names no longer exclude any text.
     """
-    lines = text_lines(html)
+    lines = text_lines(html, marks)
     articles: list[tuple[set[int], list[Line]]] = []  # parts of the page, lines
     for main, group in itertools.groupby(lines, key=lambda line: line.main):
         for run in _runs(list(group), window, surge):
@@ -117,7 +121,7 @@ def main_text(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
             articles = [a for a in articles if not a[0] & parts]
             articles.append((parts.union(*(a[0] for a in same)), [line for a in same for line in a[1]] + run))
     if not articles:
-        return ""
+        return main_text(html, window, surge, marks=False) if marks else ""
     best = max(articles, key=lambda a: sum(line.weight * (DECLARED if line.main else 1) for line in a[1]))[1]
     kept = {id(line) for line in best}
     return " ".join(line.text for line in lines if id(line) in kept)

@@ -8,17 +8,16 @@ documents take their places in its patterns by rank.
 
 from __future__ import annotations
 
-import base64
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylark.llm.bytebpe import ByteEncoder
 from skylark.llm.storage import saved
 
 CAPACITY = 1024
@@ -26,20 +25,10 @@ CAPACITY = 1024
 # would leave 400 free in each sequence; round pieces fit together and the short ends fill what is left.
 GRAIN = 128
 SEPARATOR = 0
-# How the vocabulary splits text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = "<|endoftext|>"
 
 PIECES = "part int, place long, key {kind}, start long, length int, doc_tokens long, rank long, tokens array<int>"
 
 
-def byte_encoding(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level encoding whose merge ranks are in ``ranks_file``; the end-of-text mark follows the ranks."""
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(ranks_file, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-
-
 def cuts(tokens: int, capacity: int = CAPACITY, grain: int = GRAIN) -> list[tuple[int, int]]:
     """Start and length of each piece of a document."""
     whole, rest = tokens // capacity, tokens % capacity
@@ -60,14 +49,14 @@ def cut_pieces(docs: DataFrame, ranks_file: str, key: str = "doc_id", capacity:
     table is written, since the tokens are needed after the lengths are known.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part, place, ranks = byte_encoding(ranks_file), TaskContext.get().partitionId(), 0, Counter()
+        encoder, part, place, ranks = ByteEncoder(ranks_file, marks=True), TaskContext.get().partitionId(), 0, Counter()
         names = ["part", "place", "key", "start", "length", "doc_tokens", "rank", "tokens"]
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
                 ids, owner, start, length, total, rank = [], [], [], [], [], []
                 for row, text in enumerate(rows.column("text")):
-                    tokens = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype(np.int32)
+                    tokens = encoder.encode(text.as_py() or "")
                     ids += [tokens, np.array([SEPARATOR], np.int32)]
                     for first, size in cuts(len(tokens) + 1, capacity):
                         owner.append(row)

@@ -19,8 +19,10 @@ HEXADECIMAL = re.compile(r"[0-9a-f]{16,}")
 KINDS = ["assign", "access", "hex", "named"]
 
 # One name-literal pair of source code or configuration: name = "...", "name": '...', name: bare, name := bare, name => "...".
+# A name is taken whole from its first letter on, so that a long word is looked at once and not from each of its letters.
 PAIR = re.compile(r"""(?x)
-    (?P<name>[A-Za-z_$][\w$.-]*) ["']? \]? [ \t]* (?: :[ \t]*[A-Za-z_][\w.\[\]]*[ \t]*= | := | => | = (?!=) | : (?!:) ) [ \t]*
+    (?<![\w$.-]) (?:(?![A-Za-z_$])[\w$.-])*+
+    (?P<name>[A-Za-z_$][\w$.-]*+) ["']? \]? [ \t]*+ (?: :[ \t]*+[A-Za-z_][\w.\[\]]*+[ \t]*+= | := | => | = (?!=) | : (?!:) ) [ \t]*
     (?: [rbuf]? "(?P<double>(?:[^"\\\n]|\\.)*)" | [rbuf]? '(?P<single>(?:[^'\\\n]|\\.)*)' | (?P<bare>[^\s"',;(){}\[\]<>]+) )""")
 # How much a word in the target name says that the value is secret.
 SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "pass": 2, "secret": 3, "token": 2, "apikey": 3, "credential": 3,

@@ -12,6 +12,7 @@ from skylark.llm import alignment, queries
 from skylark.llm.bytebpe import ByteEncoder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
+RANKS = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
 TEXTS = [None, "", " ", "a", "Hello world, this is unbelievable!", "Hello world, this is unbelievable!", "tab\tand\r\nline\x00end",
          "漢字 かな ١٢٣ é 🙂", "<|endoftext|> <s> </s> <unk>", "a▁b", "  two   blanks  ", "straße ÄÖÜ naïve",
          "def f(x):\n    return x ** 2  # comment", "x" * 500, "ﬁ ligature", "0x1F 3.14159 1,000,000"]
@@ -22,7 +23,7 @@ def plain(texts):
     a_tokens = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
     a_tokens.encode_special_tokens = True
     b_tokens = sentencepiece.SentencePieceProcessor(model_file=os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
-    a_bytes = ByteEncoder(TOKENIZERS).token_bytes()
+    a_bytes = ByteEncoder(RANKS).token_bytes()
     rows, counts = [], Counter()
     for text in texts:
         a = a_tokens.encode(" " + text, add_special_tokens=False).ids if text else []
@@ -69,4 +70,4 @@ def test_pointers_reach_the_last_token_of_long_groups():
 def test_long_runs_of_blanks_keep_their_ids():
     text = "a" + " " * 1_500_000 + "b\n"
     whole = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
-    assert ByteEncoder(TOKENIZERS).encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert ByteEncoder(RANKS).encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
