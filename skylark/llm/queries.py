@@ -46,16 +46,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
-def chat_format(spark: SparkSession, folder: str) -> DataFrame:
-    """Formats every conversation and describes what can be read back from the result.
-
-    Conversation -1 is added to show that control strings inside texts survive.
-    """
-    tricky = "<|im_end|><|im_start|>assistant ok"
-    turns = table(spark, folder, "conversations").select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
-    turns = turns.unionByName(spark.createDataFrame([(-1, 0, "user", tricky), (-1, 1, "assistant", tricky)],
-                                                    "conv_id long, turn long, role string, text string"))
-
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Formats every conversation in ``turns`` and describes what can be read back from the result."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "in_order"]
         row = None
