@@ -59,12 +59,12 @@ def common_shingles(docs: DataFrame, most: int = COMMON, often: int = 8) -> np.n
 
 
 def _bitmaps(n: np.ndarray, shingles: np.ndarray) -> pa.Array:
-    """Per set, the parity of its shingles in each of as many to twice as many bins as it has shingles.
+    """Per set, the parity of its shingles in each of 256 bins, or for large sets 2 to 4 times as many as it has shingles.
 
     Every shingle that only one of two sets has changes one bit, so the bits in
     which two maps differ are never more than the shingles in which the sets do.
     """
-    words = np.maximum(1, 1 << np.ceil(np.log2(np.maximum(n, 1) / 64)).astype(np.int64))
+    words = 1 << np.ceil(np.log2(np.maximum(n, 128) / 32)).astype(np.int64)
     first = np.cumsum(words) - words
     bins = shingles & np.repeat(words * 64 - 1, n).astype(np.uint64)
     cell = np.repeat(first, n) * 64 + bins.astype(np.int64)
