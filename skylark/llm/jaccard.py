@@ -112,24 +112,36 @@ def buckets(signed: DataFrame) -> DataFrame:
     """Sets that must be compared: (bucket, set_id, n), where ``bucket`` is a struct.
 
     Groups of like size that share a shingle among their first ones meet in the
-    bucket of the smallest group that has this shingle. Near copies share many
-    shingles but few such smallest groups, so a set is in few buckets.
+    bucket of the smallest group that has this shingle, unless their sizes and
+    the places of the shingle rule a link out. Near copies share many shingles
+    but few such smallest groups, so a set is in few buckets.
     """
     grouped = signed.where("n > 0").withColumn("group", F.xxhash64("n", "prefix"))
     members = grouped.select("group", "set_id", "n").distinct()
-    shingles = grouped.dropDuplicates(["group"]).select("group", "n", F.explode("prefix").alias("shingle"))
-    repeated = shingles.groupBy("shingle").count().where("count > 1").select("shingle")
+    # If a shingle is the first that two linked sets share, all they share is in the rest of either set.
+    # ``both`` is how large the two sets can then be together.
+    both = F.floor((100 + PERCENT) * (F.col("n") - F.col("place")) / PERCENT)
+    shingles = (grouped.dropDuplicates(["group"]).select("group", "n", F.posexplode("prefix").alias("place", "shingle"))
+                .select("shingle", "group", "n", both.alias("both")))
+    in_reach = "(groups > 2 or groups = 2 and total <= low)"
+    repeated = (shingles.groupBy("shingle").agg(F.count("*").alias("groups"), F.sum("n").alias("total"), F.min("both").alias("low"))
+                .where(in_reach).select("shingle"))
     # Linked sets differ in size by a quarter at most: they are in one size class or in neighbouring
-    # ones. Each group is at home in its class and visits the next.
-    size = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / PERCENT + 1e-9))).cast("int")
+    # ones. Each group is at home in its class and visits the next where sets of that size are in reach.
+    ratio = 100 / PERCENT + 1e-9
+    size = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(ratio))).cast("int")
     places = F.explode(F.array(F.struct(size.alias("size"), F.lit(1).alias("home")),
                                F.struct((size + 1).alias("size"), F.lit(0).alias("home"))))
-    shared = saved(shingles.join(repeated, "shingle").select("shingle", "group", places.alias("at"))
-                   .select("shingle", "group", "at.*"), "shared-shingles")
-    meeting = (shared.groupBy("shingle", "size").agg(F.min("group").alias("first"), F.count("*").alias("groups"),
-                                                     F.sum("home").alias("at_home"))
-               .where("groups > 1 and at_home > 0").select("shingle", "size", "first"))
-    pairs = shared.join(meeting, ["shingle", "size"]).select("first", "size", "group").distinct()
+    shared = saved(shingles.join(repeated, "shingle").select("shingle", "group", "n", "both", places.alias("at"))
+                   .select("shingle", "group", "n", "both", "at.*")
+                   .where((F.col("home") == 1) | (F.col("n") + F.pow(F.lit(ratio), "size") - 1 <= F.col("both"))), "shared-shingles")
+    meeting = (shared.groupBy("shingle", "size")
+               .agg(F.min("group").alias("first"), F.count("*").alias("groups"), F.sum("home").alias("at_home"), F.sum("n").alias("total"),
+                    F.min("both").alias("low"), F.min("n").alias("smallest"), F.max(F.col("both") - F.col("n")).alias("reach"))
+               .where(f"at_home > 0 and {in_reach}")
+               .select("shingle", "size", "first", "smallest", "reach"))
+    pairs = (shared.join(meeting, ["shingle", "size"]).where("n + smallest <= both and n <= reach")
+             .select("first", "size", "group").distinct())
     alone = members.groupBy("group").count().where("count > 1").select(F.col("group").alias("first"), F.lit(-1).alias("size"), "group")
     return (pairs.unionByName(alone).join(members, "group")
             .select(F.struct("first", "size").alias("bucket"), "set_id", "n"))
