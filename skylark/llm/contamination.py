@@ -165,18 +165,18 @@ def find_matches(column: pa.Array, benchmark: Benchmark) -> tuple[np.ndarray, li
     pairs = np.unique(np.stack((shard.text[word], benchmark.item[suffix])), axis=1)
     for text, item in pairs.T:
         items[text].append(benchmark.names[item])
-    # The longest common prefix of a benchmark suffix is with a neighbour of its place in the order.
-    suffix = benchmark.suffix[found]
-    rest = np.full(len(suffix), len(benchmark.words))
-    place = _search(shard, benchmark, suffix, rest, after=False)
-    for shift in (-1, 0):
-        entry = shard.suffixes[np.clip(place + shift, 0, len(shard.suffixes) - 1)]
-        common, _ = _agree(shard, benchmark, entry, suffix, rest)
-        for e, s, n in zip(entry, suffix, common):
-            text = shard.text[shard.at[e]]
-            if n and (longest[text] is None or n > longest[text]["length"]):
-                longest[text] = {"item": benchmark.names[benchmark.item[s]], "item_start": int(benchmark.place[s]),
-                                 "start": int(shard.place[shard.at[e]]), "length": int(n)}
+    # Every match of a window is part of a longer one, which begins where the words before it differ.
+    entry = shard.suffixes[entry]
+    before = shard.words[entry - 1]
+    begins = (before != benchmark.words[suffix - 1]) | (before == 0)
+    entry, suffix = entry[begins], suffix[begins]
+    common, _ = _agree(shard, benchmark, entry, suffix, np.full(len(suffix), len(benchmark.words)))
+    word = shard.at[entry]
+    order = np.lexsort((suffix, word, -common, shard.text[word]))
+    for k in order[np.unique(shard.text[word][order], return_index=True)[1]]:
+        longest[shard.text[word[k]]] = {
+            "item": benchmark.names[benchmark.item[suffix[k]]], "item_start": int(benchmark.place[suffix[k]]),
+            "start": int(shard.place[word[k]]), "length": int(common[k])}
     return n_words, hits, items, longest
 
 
@@ -225,7 +225,7 @@ def contamination_report(docs: DataFrame, items: DataFrame, key: str = "doc_id",
     Words are runs of letters and digits, case aside. A passage is ten words in
     a row of one item, or a whole item of fewer words. Returns ``key``,
     ``n_words``, ``hits`` (spans of words inside passages), ``items`` (ids of
-    the items they come from, sorted) and one ``longest`` match. Null and empty
+    the items they come from, sorted) and the first of its ``longest`` matches. Null and empty
     texts have no words and no hits, empty items match nothing, and an item
     without an id counts in ``hits`` only.
     """

@@ -307,10 +307,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 def keep_first(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``docs`` with one row of each component of near copies, the one with the smallest key.
 
-    Rows without words are kept unless another row has the same key. Of rows
-    that repeat a key, one stays; rows without a key all stay.
+    Rows are told apart by key and text, so different texts that repeat a key
+    all stay unless they are near copies. Of rows that repeat both, one stays.
+    Rows without a key come last in a component. Rows without words are near
+    copies of nothing.
     """
-    found = near_duplicates(docs, key)
-    first = found.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    named = docs.join(first, key, "left_semi").dropDuplicates([key])
-    return named.select(*docs.columns).unionByName(docs.where(F.col(key).isNull()))
+    name = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    # One struct beside the columns of ``docs``, whatever their names are.
+    rows = docs.select(name.alias("name"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    found = near_duplicates(rows.select("name", F.col("row.text").alias("text")), "name")
+    first = found.where(F.col("name") == F.col("component_id")).select("name").distinct()
+    return rows.join(first, "name", "left_semi").dropDuplicates(["name"]).select("row.*")
