@@ -157,10 +157,10 @@ def in_blocks(members: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
             .select("set_id", "n", F.struct("bucket", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")).alias("block")))
 
 
-def _likely(block: np.ndarray, n: np.ndarray, label: np.ndarray, maps: pa.Array, first_only: bool) -> tuple[np.ndarray, np.ndarray]:
+def _likely(block: np.ndarray, n: np.ndarray, label: np.ndarray, maps: pa.Array, partner: str) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of one block, of different labels, whose bit maps allow a link. Rows come sorted by block and size.
 
-    ``first_only``: for each row only the first other row it may be linked with.
+    ``partner``: for each row "all" rows before it that it may be linked with, or only the "first" or the "nearest" one.
     """
     words = (np.diff(np.frombuffer(maps.buffers()[1], np.int32)[maps.offset:maps.offset + len(maps) + 1]) // 8).astype(np.int64)
     least = np.minimum.reduceat(words, np.flatnonzero(np.diff(block, prepend=-1)))[block]
@@ -190,21 +190,21 @@ def _likely(block: np.ndarray, n: np.ndarray, label: np.ndarray, maps: pa.Array,
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     a, b = np.concatenate([x for x, _ in found]), np.concatenate([y for _, y in found])
-    if first_only and len(b):
-        order = np.lexsort((a, b))
+    if partner != "all" and len(b):
+        order = np.lexsort((a if partner == "first" else -a, b))
         keep = np.diff(b[order], prepend=-1) > 0
         a, b = a[order][keep], b[order][keep]
     return a, b
 
 
-def likely_pairs(blocks: DataFrame, first_only: bool) -> DataFrame:
+def likely_pairs(blocks: DataFrame, partner: str) -> DataFrame:
     """Pairs (a, b) of sets that may be linked, from rows (block, set_id, n, label, bits)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(rows: pa.Table) -> pa.RecordBatch:
             rows = rows.combine_chunks()
             ids, n, label = (rows.column(c).to_numpy() for c in ("set_id", "n", "label"))
             block = np.cumsum(np.diff(rows.column("block_id").to_numpy(), prepend=-1) != 0) - 1
-            a, b = _likely(block, n, label, rows.column("bits").chunk(0), first_only)
+            a, b = _likely(block, n, label, rows.column("bits").chunk(0), partner)
             return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
         waiting = None
@@ -280,25 +280,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     their component is their own key. Repeated rows are copies of each other; a
     null key never names a component unless all its members' keys are null.
 
-    Copies of one set count once. A first pass links each set with one likely
-    partner per bucket, which joins up families of near copies; a second pass
-    checks every likely pair that is still in two components. So every link
-    between different components is found without listing all pairs of a
-    family.
+    Copies of one set count once. The first passes link each set with one likely
+    partner per bucket that is in another component, which joins up families of
+    near copies; the last pass checks every likely pair that is still in two
+    components. So every link between different components is found without
+    listing all pairs of a family.
     """
     docs = docs.select(F.col(key).alias("key"), F.col("text").cast("string").alias("text"))
     signed = saved(signatures(docs, common_shingles(docs)), "signatures")
     bits = signed.where("n > 0").select("set_id", "bits").dropDuplicates(["set_id"])
     blocks = saved(in_blocks(buckets(signed)).withColumn("block", F.xxhash64("block")), "blocks")
     nodes = signed.where("n > 0").groupBy(F.col("set_id").alias("node")).agg(F.min("key").alias("label"))
-    first = saved(likely_pairs(blocks.withColumn("label", F.col("set_id")).join(bits, "set_id"), first_only=True), "pairs")
-    links = saved(verified(docs, signed, first), "links")
-    roots = connected(blocks.select(F.col("set_id").alias("node"), F.col("set_id").alias("label")).distinct(), links)
-    # Most blocks now hold one component and have nothing more to tell.
-    labelled = blocks.join(roots.select(F.col("node").alias("set_id"), "label"), "set_id")
-    open_blocks = labelled.groupBy("block").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("block")
-    rest = saved(likely_pairs(labelled.join(open_blocks, "block").join(bits, "set_id"), first_only=False), "pairs")
-    links = links.unionByName(verified(docs, signed, rest))
+    links = saved(verified(docs, signed, saved(likely_pairs(
+        blocks.withColumn("label", F.col("set_id")).join(bits, "set_id"), "first"), "pairs")), "links")
+    sets = blocks.select(F.col("set_id").alias("node"), F.col("set_id").alias("label")).distinct()
+    for partner in ("nearest", "first", "all"):
+        labelled = blocks.join(connected(sets, links).select(F.col("node").alias("set_id"), "label"), "set_id")
+        # Most blocks now hold one component and have nothing more to tell.
+        open_blocks = labelled.groupBy("block").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("block")
+        blocks = saved(labelled.join(open_blocks, "block").select("block", "set_id", "n", "label"), "blocks")
+        pairs = saved(likely_pairs(blocks.join(bits, "set_id"), partner), "pairs")
+        links = links.unionByName(saved(verified(docs, signed, pairs), "links"))
+        blocks = blocks.drop("label")
     found = connected(nodes, links)
     return (signed.join(found, (signed["set_id"] == found["node"]) & (signed["n"] > 0), "left")
             .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("label", "key").alias("component_id")))
