@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skylark.session import run_dir
 from skylark.sources.tables import read_table
 from skylark.streaming import jobs as J
-from skylark.streaming import refresh, replay
+from skylark.streaming import contacts, refresh, replay
 from skylark.streaming.service import TrackingService, published
 
 
@@ -141,6 +141,13 @@ def scan_tracking_topics(spark: SparkSession, base_dir: str, topics=None) -> Dat
     return spark.read.parquet(f"{out}/scanned").select("seq", "topic")
 
 
+def contact_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every contact between a station and a spacecraft, with the number of its frames."""
+    out = run_dir(spark, "contact_log")
+    contacts.run_contact_log(spark, base_dir, out)
+    return contacts.read_contact_log(spark, out)
+
+
 def spacecraft_last_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "last_seen")
     J.run_last_seen(spark, base_dir, out)
