@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylark.functions.rows import rows_where
-from skylark.operators import passes
+from skylark.operators import outliers, passes
 from skylark.operators import predictions as P
 from skylark.operators import tracking as TR
-from skylark.session import materialize
+from skylark.session import materialize, run_dir
 from skylark.sources import config as C
 from skylark.sources.tables import one_per_seq, read_table
-from skylark.streaming.jobs import prediction_requests
+from skylark.streaming.jobs import prediction_requests, tracking_records
 
 
 def _config(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,6 +186,37 @@ def pass_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("covered_seconds", F.lit(0)).cast("bigint").alias("covered_seconds")))
 
 
+def residual_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Residuals of all measures in one table, from one pass over the frames: (seq, spacecraft, source, series_version, measure, residual)."""
+    frames = one_per_seq(read_table(spark, base_dir, "tracking_frames"))
+    columns = {"range": "range_residual_km", "range_rate": "range_rate_residual", "azimuth": "az_residual", "elevation": "el_residual"}
+    measures = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(c).alias("residual")) for m, c in columns.items()))
+    known = F.filter(measures, lambda m: m["residual"].isNotNull())
+    return tracking_records(frames, series_versions(spark, base_dir)).select(
+        "seq", F.col("head.spacecraft").alias("spacecraft"), F.col("head.source").alias("source"), "series_version", F.inline(known))
+
+
+def measurement_outliers_job(spark: SparkSession, base_dir: str, deviations: float = 3.0) -> DataFrame:
+    """Every residual with the round that removed it as an outlier of its pass, if any.
+
+    Those that stay are written to ``measurements`` in the job's folder, for orbit determination.
+    """
+    samples = residual_samples(spark, base_dir)
+    judged = materialize(outliers.removal_rounds(samples, ["measure", "spacecraft", "source", "series_version"], "residual", deviations))
+    judged.where("removed_in_round is null").drop("removed_in_round").write.parquet(f"{run_dir(spark, 'measurement_outliers')}/measurements")
+    return judged.select("seq", "measure", "removed_in_round")
+
+
+def residual_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mean range residual of every pass and its change since the pass before, to spot predictions that drift."""
+    rows = range_residual_rows(spark, base_dir).where("residual_km is not null")
+    means = rows.groupBy("spacecraft", "source", "series_version").agg(
+        F.min("sample_time").alias("pass_start"), F.count(F.lit(1)).alias("samples"), F.avg("residual_km").alias("mean_km"))
+    order = Window.partitionBy("spacecraft", "source").orderBy("pass_start", "series_version")
+    return means.select("spacecraft", "source", "series_version", F.row_number().over(order).cast("bigint").alias("pass_no"), "pass_start",
+                        "samples", "mean_km", (F.col("mean_km") - F.lag("mean_km").over(order)).alias("change_km"))
+
+
 # ------------------------------------------------------------ scheduled passes
 
 def _scheduled(spark: SparkSession, base_dir: str) -> DataFrame:
