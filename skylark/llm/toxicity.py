@@ -91,7 +91,7 @@ def triple_sums(letters: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def word_scores(raw: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarray) -> np.ndarray:
-    step = 1 << 16
+    step = (1 << 20) // max(16, table[0].size)  # a wide table takes fewer words at once
     return np.concatenate([triple_sums(letters_of(raw, start[k:k + step], end[k:k + step]), table)
                            for k in range(0, len(start), step)] or [np.zeros((0, *table.shape[1:]))])
 
@@ -103,7 +103,8 @@ def _support_vectors(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: flo
     ridge[-1, -1] = 1e-6
     for _ in range(30):
         inside = y * (x @ w) < 1
-        xs = x[inside] * np.sqrt(weight[inside, None])
+        xs = x[inside]
+        xs *= np.sqrt(weight[inside, None])
         new = np.linalg.solve(ridge + cost * xs.T @ xs, cost * xs.T @ (y[inside] * np.sqrt(weight[inside])))
         if np.abs(new - w).max() < 1e-6:
             break
@@ -120,7 +121,9 @@ def _triples_of(words: list[str]) -> np.ndarray:
             for i, j in GAPS:
                 if row[at] and row[at + i] and row[at + j]:
                     codes[(row[at] * KINDS + row[at + i]) * KINDS + row[at + j], k] += DECAY ** (j - 2)
-    return codes / np.maximum(np.linalg.norm(codes, axis=0), 1e-12)
+    for k in range(0, len(words), 16):  # in place, as the table is large
+        codes[:, k:k + 16] /= np.maximum(np.linalg.norm(codes[:, k:k + 16], axis=0), 1e-12)
+    return codes
 
 
 def train(rows: pd.DataFrame, landmarks: int = LANDMARKS, passes: int = 3) -> Model:
@@ -162,14 +165,15 @@ def train(rows: pd.DataFrame, landmarks: int = LANDMARKS, passes: int = 3) -> Mo
         # Each word enters once, with the weight of all the sentences it stands for.
         worst, times = np.unique(worst, return_counts=True)
         chosen = np.concatenate((worst, others))
-        x = word_scores(raw, bounds[chosen], bounds[chosen + 1], project).astype(float)
-        x = np.hstack((x, np.ones((len(x), 1))))
+        x = np.ones((len(chosen), project.shape[1] + 1))
+        x[:, :-1] = word_scores(raw, bounds[chosen], bounds[chosen + 1], project)
         y = np.concatenate((np.ones(len(worst)), -np.ones(len(others))))
         # There are far more clean words, and one mistaken for an insult spoils a document: they weigh more in all.
         w = _support_vectors(x, y, np.concatenate((times / times.sum(), np.full(len(others), 30 / len(others)))) * 1000)
         score = word_scores(raw, bounds[:-1], bounds[1:], project @ w[:-1]) + w[-1]
     model = Model(project @ w[:-1], float(w[-1]), np.zeros(4))
-    x = text_features(pa.array(rows["text"], pa.string()), model)
+    texts = pa.RecordBatch.from_arrays([pa.array(rows["text"], pa.string())], ["text"])
+    x = np.concatenate([text_features(part.column("text"), model) for part in wb.slices(texts, "text", 1 << 20)])
     return model._replace(verdict=_logistic(x, toxic.astype(float)))
 
 
