@@ -24,6 +24,8 @@ from skylark.llm.storage import saved
 
 SHINGLE = 5
 PERCENT = 80
+# Bytes of text that are cut into words at once.
+READ_BYTES = 1 << 19
 # Sets that one comparison holds; larger buckets are compared block by block.
 BLOCK_SETS = 4096
 # Pairs whose bit maps are compared at once.
@@ -35,8 +37,15 @@ COMMON = 500_000
 
 
 def _sets(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    raw, offsets = wb.utf8(part.column("text"))
-    return wb.shingle_sets(wb.find_words(wb.LOWER[raw], offsets), part.num_rows, SHINGLE)
+    """The shingle sets of all texts; words are found in less text at once, as that takes 30 times its size."""
+    owners, shingles, first = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    for texts in wb.slices(part, "text", READ_BYTES):
+        raw, offsets = wb.utf8(texts.column("text"))
+        owner, found = wb.shingle_sets(wb.find_words(wb.LOWER[raw], offsets), texts.num_rows, SHINGLE)
+        owners.append(owner + first)
+        shingles.append(found)
+        first += texts.num_rows
+    return np.concatenate(owners), np.concatenate(shingles)
 
 
 def common_shingles(docs: DataFrame, most: int = COMMON, often: int = 8) -> np.ndarray:
