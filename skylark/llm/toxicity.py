@@ -70,8 +70,11 @@ def letters_of(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
     return letters
 
 
-def triple_sums(letters: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Sum of ``table`` over each row's triples, weighted by spread, over the length of its weights."""
+def triple_sums(letters: np.ndarray, table: np.ndarray, row_of: np.ndarray | None = None) -> np.ndarray:
+    """Sum of ``table`` over each row's triples, weighted by spread, over the length of its weights.
+
+    ``row_of``: the row of each triple, for a table that does not have them all.
+    """
     total, square = np.zeros((len(letters), *table.shape[1:]), table.dtype), np.zeros(len(letters), table.dtype)
     for at in range(PIECE - 1):
         first = letters[:, at]
@@ -84,15 +87,15 @@ def triple_sums(letters: np.ndarray, table: np.ndarray) -> np.ndarray:
             here = rows[full]
             weight = DECAY ** (j - 2)
             code = (first[here] * KINDS + second[full]) * KINDS + third[full]
-            total[here] += weight * table[code]
+            total[here] += weight * table[code if row_of is None else row_of[code]]
             square[here] += weight * weight
     scale = np.sqrt(np.maximum(square, 1e-12))
     return total / (scale[:, None] if total.ndim > 1 else scale)
 
 
-def word_scores(raw: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarray) -> np.ndarray:
+def word_scores(raw: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarray, row_of: np.ndarray | None = None) -> np.ndarray:
     step = (1 << 20) // max(16, table[0].size)  # a wide table takes fewer words at once
-    return np.concatenate([triple_sums(letters_of(raw, start[k:k + step], end[k:k + step]), table)
+    return np.concatenate([triple_sums(letters_of(raw, start[k:k + step], end[k:k + step]), table, row_of)
                            for k in range(0, len(start), step)] or [np.zeros((0, *table.shape[1:]))])
 
 
@@ -103,27 +106,37 @@ def _support_vectors(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: flo
     ridge[-1, -1] = 1e-6
     for _ in range(30):
         inside = y * (x @ w) < 1
-        xs = x[inside]
-        xs *= np.sqrt(weight[inside, None])
-        new = np.linalg.solve(ridge + cost * xs.T @ xs, cost * xs.T @ (y[inside] * np.sqrt(weight[inside])))
+        left, right = ridge.copy(), np.zeros(len(w))
+        for k in range(0, len(x), 2048):  # in portions, as the table is large
+            here = inside[k:k + 2048]
+            xs = x[k:k + 2048][here]
+            weighted = cost * weight[k:k + 2048][here, None] * xs
+            left += weighted.T @ xs
+            right += weighted.T @ y[k:k + 2048][here]
+        new = np.linalg.solve(left, right)
         if np.abs(new - w).max() < 1e-6:
             break
         w = new
     return w
 
 
-def _triples_of(words: list[str]) -> np.ndarray:
-    """Normalised triple vectors, one column per word."""
-    codes = np.zeros((KINDS ** 3, len(words)), np.float32)
+def _triples_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Normalised triple vectors, one column per word, and the row of each triple; those in no word share the last row."""
+    found: dict[tuple[int, int], float] = {}
     for k, word in enumerate(words):
         row = letters_of(np.frombuffer(word.encode(), np.uint8), np.array([0]), np.array([len(word.encode())]))[0]
         for at in range(PIECE - 1):
             for i, j in GAPS:
                 if row[at] and row[at + i] and row[at + j]:
-                    codes[(row[at] * KINDS + row[at + i]) * KINDS + row[at + j], k] += DECAY ** (j - 2)
-    for k in range(0, len(words), 16):  # in place, as the table is large
-        codes[:, k:k + 16] /= np.maximum(np.linalg.norm(codes[:, k:k + 16], axis=0), 1e-12)
-    return codes
+                    place = int((row[at] * KINDS + row[at + i]) * KINDS + row[at + j]), k
+                    found[place] = found.get(place, 0.0) + DECAY ** (j - 2)
+    code, column = np.array(list(found), dtype=np.int64).reshape(-1, 2).T
+    used = np.unique(code)
+    row_of = np.full(KINDS ** 3, len(used))
+    row_of[used] = np.arange(len(used))
+    table = np.zeros((len(used) + 1, len(words)), np.float32)
+    table[row_of[code], column] = list(found.values())
+    return table / np.maximum(np.linalg.norm(table, axis=0), 1e-12), row_of
 
 
 def train(rows: pd.DataFrame, landmarks: int = LANDMARKS, passes: int = 3) -> Model:
@@ -144,7 +157,7 @@ def train(rows: pd.DataFrame, landmarks: int = LANDMARKS, passes: int = 3) -> Mo
     worth = {w: odds[w] * bad[w] for w in bad if bad[w] > 1}
     marks = sorted(worth, key=lambda w: (-worth[w], w))[:landmarks // 2]
     marks += [w for w, _ in sorted(good.items(), key=lambda x: (-x[1], x[0])) if w not in set(marks)][:landmarks - len(marks)]
-    basis = _triples_of(marks)
+    basis, row_of = _triples_of(marks)
     values, vectors = np.linalg.eigh(basis.T @ basis)
     kept = values > 1e-3
     project = basis @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
@@ -166,12 +179,12 @@ def train(rows: pd.DataFrame, landmarks: int = LANDMARKS, passes: int = 3) -> Mo
         worst, times = np.unique(worst, return_counts=True)
         chosen = np.concatenate((worst, others))
         x = np.ones((len(chosen), project.shape[1] + 1))
-        x[:, :-1] = word_scores(raw, bounds[chosen], bounds[chosen + 1], project)
+        x[:, :-1] = word_scores(raw, bounds[chosen], bounds[chosen + 1], project, row_of)
         y = np.concatenate((np.ones(len(worst)), -np.ones(len(others))))
         # There are far more clean words, and one mistaken for an insult spoils a document: they weigh more in all.
         w = _support_vectors(x, y, np.concatenate((times / times.sum(), np.full(len(others), 30 / len(others)))) * 1000)
-        score = word_scores(raw, bounds[:-1], bounds[1:], project @ w[:-1]) + w[-1]
-    model = Model(project @ w[:-1], float(w[-1]), np.zeros(4))
+        score = word_scores(raw, bounds[:-1], bounds[1:], (project @ w[:-1])[row_of]) + w[-1]
+    model = Model((project @ w[:-1])[row_of], float(w[-1]), np.zeros(4))
     texts = pa.RecordBatch.from_arrays([pa.array(rows["text"], pa.string())], ["text"])
     x = np.concatenate([text_features(part.column("text"), model) for part in wb.slices(texts, "text", 1 << 20)])
     return model._replace(verdict=_logistic(x, toxic.astype(float)))
