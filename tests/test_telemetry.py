@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skylark.operators import telemetry as TM
 from skylark.operators.episodes import violation_episodes
+from skylark.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2026, 3, 2, 1, 0, 0)
 
@@ -145,3 +146,24 @@ def test_handlers_rewrite_values_and_last_header_wins(spark):
     assert heads[2].proposed_head is None and heads[2].head.destination == 257 + 511
     identity = TM.apply_handlers(done)
     assert identity.filter(F.col("proposed_head").isNotNull()).count() == 0
+
+
+def test_frames_of_one_spacecraft_are_joined_in_several_tasks(spark):
+    head = "named_struct('spacecraft', {}, 'source', 257L, 'destination', 768L, 'type', 1L, 'flag', 0, 'transfer_type', 0, 'time', timestamp'2026-03-02')"
+    frames = spark.range(90_000).selectExpr(
+        "id as seq", "timestamp'2026-03-02' as received_at",
+        f"if(id < 80000, {head.format('7L')}, {head.format('cast(null as bigint)')}) as head")
+    formulas = spark.createDataFrame([(7, 1, "unsigned", None, None)], SCHEMAS["formulas"])
+    before = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = TM.with_configuration(frames, spark.createDataFrame([], SCHEMAS["config_docs"]), formulas)
+        tasks = joined.groupBy(F.spark_partition_id().alias("task")).agg(
+            F.count("*").alias("frames"), F.count("formulas").alias("found"), F.count_distinct("seq").alias("distinct")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+    assert sum(t.frames for t in tasks) == sum(t.distinct for t in tasks) == 90_000
+    assert sum(t.found for t in tasks) == 80_000
+    assert max(t.found for t in tasks) < 60_000
