@@ -103,6 +103,37 @@ def align(docs: DataFrame, tokenizers: str, key: str = "doc_id",
     return rows.mapInArrow(run, f"key {kind}, {columns}").withColumnRenamed("key", key)
 
 
+@cache
+def _decimals(bits: int) -> np.ndarray:
+    """The numbers of up to ``bits`` bits in digits, a row of bytes each, with room for a mark behind them."""
+    width = len(str(1 << bits)) + 1
+    return np.array([str(i) for i in range(1 << bits)], f"S{width}").view(np.uint8).reshape(-1, width)
+
+
+def written_groups(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray,
+                   n_a: np.ndarray, n_b: np.ndarray) -> tuple[bytes, list[int], tuple[np.ndarray, np.ndarray]]:
+    """All groups as ``a1,a2|b1;a3|b2,b3;``, where each text's part ends, and groups counted through all texts.
+
+    ``a`` to ``b_group`` are the lists of :func:`align` joined up, ``n_a`` and ``n_b`` their lengths.
+    """
+    per_text = np.zeros(len(n_a), np.int64)
+    per_text[n_a > 0] = a_group[np.cumsum(n_a)[n_a > 0] - 1] + 1
+    first = np.cumsum(per_text) - per_text
+    a_group, b_group = a_group + np.repeat(first, n_a), b_group + np.repeat(first, n_b)
+    # In each group the tokens of the first tokenizer come first; the others wait for them.
+    up_to = [np.concatenate(([0], np.cumsum(np.bincount(g, minlength=int(per_text.sum()))))) for g in (a_group, b_group)]
+    at_a, at_b = np.arange(len(a)) + up_to[1][a_group], np.arange(len(b)) + up_to[0][b_group + 1]
+    ids, marks = np.empty(len(a) + len(b), np.int64), np.empty(len(a) + len(b), np.uint8)
+    for at, of, group, end in ((at_a, a, a_group, "|"), (at_b, b, b_group, ";")):
+        ids[at] = of
+        marks[at] = np.where(np.diff(group, append=-1) != 0, ord(end), ord(","))
+    written = _decimals(int(ids.max(initial=0)).bit_length())[ids]
+    size = np.count_nonzero(written, axis=1)
+    written[np.arange(len(ids)), size] = marks
+    ends = np.concatenate(([0], np.cumsum(size + 1)))[np.cumsum(n_a + n_b)]
+    return written[written > 0].tobytes(), ends.tolist(), (a_group, b_group)
+
+
 def possible_links(tokenizers: str) -> np.ndarray:
     """All pairs of ids whose tokens can end together, as sorted numbers; see :func:`link_numbers`.
 

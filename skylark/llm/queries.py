@@ -142,22 +142,16 @@ def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None
     shared = spark.sparkContext.broadcast(possible)
 
     def digest(rows: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, links = [], []
-        for a, b, a_group, b_group in zip(*(rows.column(c) for c in ("a_ids", "b_ids", "a_groups", "b_groups"))):
-            a, b, a_group, b_group = (x.values.to_numpy() for x in (a, b, a_group, b_group))
-            a_last, b_last = (np.diff(g, append=g[-1:] + 1) > 0 for g in (a_group, b_group))
-            # Every id with the mark after it; those of the second tokenizer follow those of the first in each group.
-            texts = [f"{i}{'|' if last else ','}" for i, last in zip(a.tolist(), a_last.tolist())]
-            texts += [f"{i}{';' if last else ','}" for i, last in zip(b.tolist(), b_last.tolist())]
-            order = np.argsort(np.concatenate((2 * a_group, 2 * b_group + 1)), kind="stable")
-            text = "".join(map(texts.__getitem__, order.tolist()))[:-1]
-            hashes.append(hashlib.sha256(text.encode()).hexdigest() if text else "")
-            links.append(alignment.link_numbers(a[a_last], b[b_last], shared.value))
-        ends = pa.array(np.cumsum([0, *map(len, links)]).astype(np.int32))
-        sizes = [rows.column(c).value_lengths().cast(pa.int64()) for c in ("a_ids", "b_ids")]
+        a, b, a_group, b_group = (rows.column(c).flatten().to_numpy() for c in ("a_ids", "b_ids", "a_groups", "b_groups"))
+        n_a, n_b = (rows.column(c).value_lengths().to_numpy() for c in ("a_ids", "b_ids"))
+        text, ends, groups = alignment.written_groups(a, b, a_group, b_group, n_a, n_b)
+        hashes = [hashlib.sha256(text[i:j - 1]).hexdigest() if j > i else "" for i, j in zip([0, *ends], ends)]
+        a_last, b_last = (np.diff(g, append=-1) != 0 for g in groups)
+        links = alignment.link_numbers(a[a_last], b[b_last], shared.value)
+        n_groups = np.diff(np.concatenate(([0], np.cumsum(a_last)))[np.cumsum(n_a)], prepend=0)
         return pa.RecordBatch.from_arrays(
-            [rows.column("key"), *sizes, pa.array(np.diff(ends).astype(np.int64)), pa.array(hashes, pa.string()),
-             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(links)))],
+            [rows.column("key"), *(pa.array(n.astype(np.int64)) for n in (n_a, n_b, n_groups)), pa.array(hashes, pa.string()),
+             pa.ListArray.from_arrays(pa.array(np.cumsum([0, *n_groups]).astype(np.int32)), pa.array(links))],
             ["key", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
     rows = saved(alignment.align(table(spark, folder, "documents"), tokenizers, each=digest,

@@ -67,6 +67,15 @@ def test_pointers_reach_the_last_token_of_long_groups():
     assert set(alignment.last_of_group(a, b)) == {len(a) + len(b) - 1}
 
 
+def test_groups_of_many_texts_are_written_at_once():
+    # Made-up token ids: a text with two groups, one without tokens, one with a single group.
+    text, ends, (a_group, b_group) = alignment.written_groups(
+        np.array([7, 40_000, 5, 0]), np.array([12, 3, 31_999, 10]), np.array([0, 0, 1, 0]), np.array([0, 1, 1, 0]),
+        np.array([3, 0, 1]), np.array([3, 0, 1]))
+    assert text == b"7,40000|12;5|3,31999;0|10;" and ends == [21, 21, 26]
+    assert a_group.tolist() == [0, 0, 1, 2] and b_group.tolist() == [0, 1, 1, 2]
+
+
 def test_long_runs_of_blanks_keep_their_ids():
     text = "a" + " " * 1_500_000 + "b\n"
     whole = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
