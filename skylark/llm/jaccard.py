@@ -26,6 +26,8 @@ SHINGLE = 5
 PERCENT = 80
 # Bytes of text that are cut into words at once.
 READ_BYTES = 1 << 19
+# Bytes of text whose shingle sets are sorted and passed on at once.
+SET_BYTES = 1 << 20
 # Sets that one comparison holds; larger buckets are compared block by block.
 BLOCK_SETS = 4096
 # Pairs whose bit maps are compared at once.
@@ -98,7 +100,7 @@ def signatures(docs: DataFrame, common: np.ndarray) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, ranks = shared.value
         for batch in batches:
-            for part in wb.slices(batch, "text"):
+            for part in wb.slices(batch, "text", SET_BYTES):
                 owner, shingles = _sets(part)
                 n = np.bincount(owner, minlength=part.num_rows)
                 late = np.zeros(len(shingles), dtype=np.int64)
@@ -258,7 +260,7 @@ def verified(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
         for batch in batches:
             bit = batch.column("hash").to_numpy() % FILTER_BITS
             here = (chosen.value[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1)
-            for part in wb.slices(batch.filter(pa.array(here.astype(bool))), "text"):
+            for part in wb.slices(batch.filter(pa.array(here.astype(bool))), "text", SET_BYTES):
                 owner, shingles = _sets(part)
                 n = np.bincount(owner, minlength=part.num_rows)
                 yield pa.RecordBatch.from_arrays(

@@ -28,6 +28,7 @@ SPREAD = 7                  # bytes that a triple may span
 PIECE, STEP = 24, 16        # longer words are scored in overlapping pieces
 LANDMARKS = 256
 LABELLED_ROWS = 3_000
+SCORED_BYTES = 1 << 20      # text that is scored at once; its words take about 40 times as much memory
 CLEAN_WORDS = 20_000        # clean words that a machine is trained on, the hardest ones and others by hash
 
 # Numbers of a to z, then 13 more for the last byte of letters with accents or of other scripts; other bytes are 0.
@@ -94,7 +95,7 @@ def triple_sums(letters: np.ndarray, table: np.ndarray, row_of: np.ndarray | Non
 
 
 def word_scores(raw: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarray, row_of: np.ndarray | None = None) -> np.ndarray:
-    step = (1 << 20) // max(16, table[0].size)  # a wide table takes fewer words at once
+    step = (1 << 18) // max(16, table[0].size)  # a wide table takes fewer words at once
     return np.concatenate([triple_sums(letters_of(raw, start[k:k + step], end[k:k + step]), table, row_of)
                            for k in range(0, len(start), step)] or [np.zeros((0, *table.shape[1:]))])
 
@@ -249,7 +250,7 @@ def with_toxicity(docs: DataFrame, model: Model, name: str = "toxicity") -> Data
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in wb.slices(batch, "text"):
+            for part in wb.slices(batch, "text", SCORED_BYTES):
                 found = score_texts(part.column("text"), Model(*shared.value))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found)], [*part.schema.names, name])
 
@@ -262,7 +263,7 @@ def remove_toxic(docs: DataFrame, model: Model, threshold: float = 0.7) -> DataF
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in wb.slices(batch, "text"):
+            for part in wb.slices(batch, "text", SCORED_BYTES):
                 yield part.filter(pa.array(score_texts(part.column("text"), Model(*shared.value)) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
