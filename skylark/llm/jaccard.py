@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylark.llm import wordbytes as wb
-from skylark.llm.components import connected
+from skylark.llm.components import connected, rooted
 from skylark.llm.storage import saved
 
 SHINGLE = 5
@@ -304,13 +304,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     nodes = signed.where("n > 0").groupBy(F.col("set_id").alias("node")).agg(F.min("key").alias("label"))
     links = saved(verified(docs, signed, saved(likely_pairs(
         blocks.withColumn("label", F.col("set_id")).join(bits, "set_id"), "first"), "pairs")), "links")
-    sets = blocks.select(F.col("set_id").alias("node"), F.col("set_id").alias("label")).distinct()
     for partner in ("nearest", "first", "all"):
-        labelled = blocks.join(connected(sets, links).select(F.col("node").alias("set_id"), "label"), "set_id")
+        # What is joined up already stays so: the next pass adds its links to these.
+        roots = rooted(links)
+        labelled = (blocks.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+                    .select("block", "set_id", "n", F.coalesce("root", "set_id").alias("label")))
         # Most blocks now hold one component and have nothing more to tell.
         open_blocks = labelled.groupBy("block").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("block")
         blocks = saved(labelled.join(open_blocks, "block").select("block", "set_id", "n", "label"), "blocks")
         pairs = saved(likely_pairs(blocks.join(bits, "set_id"), partner), "pairs")
+        links = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        if pairs.isEmpty():  # no set has a likely partner in another component, whichever is asked for
+            break
         links = links.unionByName(saved(verified(docs, signed, pairs), "links"))
         blocks = blocks.drop("label")
     found = connected(nodes, links)

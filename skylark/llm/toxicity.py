@@ -241,7 +241,9 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id",
     marked = labels.where(F.col("toxic").isNotNull()).select(F.col(key).alias("_key"), F.col("toxic").cast("int").alias("toxic"))
     chosen = samples.by_hash(marked.where(learn), "_key", labelled_rows)
     rows = samples.with_texts(docs.select(F.col(key).alias("_key"), "text"), chosen, "_key")
-    return train(rows.orderBy(F.xxhash64("_key"), "_key", "toxic").limit(labelled_rows).select("text", "toxic").toPandas())
+    model = train(rows.orderBy(F.xxhash64("_key"), "_key", "toxic").limit(labelled_rows).select("text", "toxic").toPandas())
+    pa.default_memory_pool().release_unused()  # or the driver holds the memory of the texts as long as the session lasts
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: Model, name: str = "toxicity") -> DataFrame:
