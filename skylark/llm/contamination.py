@@ -22,6 +22,8 @@ from skylark.llm.storage import saved
 WINDOW = 10
 # Benchmark text that is sent to every task at once; a larger benchmark takes several passes.
 BLOCK_BYTES = 32 << 20
+# Text that is searched at once; the search takes about 30 times as much memory.
+SEARCHED_BYTES = 1 << 20
 
 REPORT = ("key {kind}, n_words long, hits array<struct<start: int, length: int>>, items array<string>, "
           "longest struct<item: string, item_start: int, start: int, length: int>")
@@ -234,7 +236,7 @@ def contamination_report(docs: DataFrame, items: DataFrame, key: str = "doc_id",
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in wb.slices(batch, "text"):
+                for part in wb.slices(batch, "text", SEARCHED_BYTES):
                     n_words, hits, names, longest = find_matches(part.column("text"), Benchmark(*shared.value))
                     before = part.select(["hits", "items", "longest"]).to_pylist()
                     hits = [_merge(b["hits"], h) for b, h in zip(before, hits)]
@@ -255,6 +257,13 @@ def contamination_report(docs: DataFrame, items: DataFrame, key: str = "doc_id",
     return _each_block(start, items, item_key, block_bytes, step).drop("text").withColumnRenamed("key", key)
 
 
+def clean_rows(batch: pa.RecordBatch, benchmark: Benchmark) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` without a benchmark passage."""
+    for part in wb.slices(batch, "text", SEARCHED_BYTES):
+        _, hits, _, _ = find_matches(part.column("text"), benchmark)
+        yield part.filter(pa.array([not h for h in hits], pa.bool_()))
+
+
 def remove_contaminated(docs: DataFrame, items: DataFrame, item_key: str = "item_id",
                         block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` without the rows that hold a benchmark passage; all columns stay as they are."""
@@ -263,9 +272,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, item_key: str = "item
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in wb.slices(batch, "text"):
-                    _, hits, _, _ = find_matches(part.column("text"), Benchmark(*shared.value))
-                    yield part.filter(pa.array([not h for h in hits], pa.bool_()))
+                yield from clean_rows(batch, Benchmark(*shared.value))
 
         return df.mapInArrow(search, df.schema)
 
